@@ -82,8 +82,8 @@ def recode_audit(raw: DataFrame, codebook: Codebook) -> DataFrame:
     counts = _count_by_column(
         raw,
         list(hits),
-        n_to_null=[f"count_if({hit.to_null})" for hit in hits.values()],
-        n_to_zero=[f"count_if({hit.to_zero})" for hit in hits.values()],
+        n_to_null=[f"count(IF({hit.to_null}, 1, NULL))" for hit in hits.values()],
+        n_to_zero=[f"count(IF({hit.to_zero}, 1, NULL))" for hit in hits.values()],
     )
     return counts.where("n_to_null + n_to_zero > 0").selectExpr("column_name AS var_name", "n_to_null", "n_to_zero")
 

@@ -18,7 +18,7 @@ from tallywave.operators.pooling import POOLED_WEIGHT
 from tallywave.operators.quality import value_counts
 from tallywave.operators.ranking import ranked
 from tallywave.plans.inputs import pooled_rows
-from tallywave.runtime import output_dir
+from tallywave.runtime import cached, output_dir
 from tallywave.sources.tables import read_table, write_tables
 from tallywave.study import CODEBOOK, EMPLOYMENT_GROUPS, REFUSAL_RULES
 
@@ -32,79 +32,98 @@ EDUCATION_COLUMNS = {
 }
 
 
-def _all_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*REQUIRED, "_age_g", "_sex", "_imprace", *OUTCOMES]
-    return pooled_rows(spark, data_dir, columns, CODEBOOK.extended(rules=REFUSAL_RULES))
+    return pooled_rows(spark, data_dir, columns, CODEBOOK.extended(rules=REFUSAL_RULES)).select(*columns, POOLED_WEIGHT)
 
 
 def _respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_cases(_all_respondents(spark, data_dir), REQUIRED)
+    return complete_cases(_everyone(spark, data_dir), REQUIRED)
 
 
-def demographic_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who the analysis loses: value counts of the four required answers before and after incomplete rows are dropped."""
-    rows = _all_respondents(spark, data_dir).withColumn("is_kept", count_present(REQUIRED) == len(REQUIRED))
+def _attrition(everyone: DataFrame) -> DataFrame:
     return (
-        value_counts(rows, REQUIRED, ["is_kept"])
+        value_counts(everyone.withColumn("is_kept", count_present(REQUIRED) == len(REQUIRED)), REQUIRED, ["is_kept"])
         .groupBy("var_name", "code_value")
         .agg(F.sum("n_rows").alias("n_before"), F.expr("sum(IF(is_kept, n_rows, 0)) AS n_after"))
     )
 
 
-def answer_shares_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How answers divide within groups, unweighted: checkups by age and flu shots by sex."""
-    answers = _respondents(spark, data_dir).selectExpr(
+def _answer_shares(rows: DataFrame) -> DataFrame:
+    answers = rows.selectExpr(
         "stack(2, 'checkup_by_age', _age_g, recent_checkup, 'flushot_by_sex', _sex, got_flushot)"
         " AS (breakdown, group_code, answer)"
     )
     return answer_shares(answers, ["breakdown", "group_code"], "answer", {"no": 0, "yes": 1})
 
 
-def checkup_share_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent checkups by age and sex: unweighted, weighted among those who answered, and weighted among all."""
-    return group_shares(_respondents(spark, data_dir), ["_age_g", "_sex"], "recent_checkup", POOLED_WEIGHT)
+def _checkups(rows: DataFrame) -> DataFrame:
+    return group_shares(rows, ["_age_g", "_sex"], "recent_checkup", POOLED_WEIGHT)
 
 
-def exercise_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employment groups from least to most active, with non-responders in the denominator."""
-    rows = _respondents(spark, data_dir).withColumn("employment", map_labels("employ1", EMPLOYMENT_GROUPS, "Missing"))
-    shares = group_shares(rows, ["employment"], "has_exercise", POOLED_WEIGHT)
+def _exercise_ranking(rows: DataFrame) -> DataFrame:
+    labelled = rows.withColumn("employment", map_labels("employ1", EMPLOYMENT_GROUPS, "Missing"))
+    shares = group_shares(labelled, ["employment"], "has_exercise", POOLED_WEIGHT)
     shares = shares.selectExpr("employment", "n_rows", "share_of_all AS active_share")
     return ranked(shares, "active_share", "employment", ascending=True)
 
 
-def exercise_means_by_education_employment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unweighted exercise rates by the codebook's labels of education and employment, most educated first."""
-    answers = read_table(spark, data_dir, "codebook").where(F.col("treatment") == "answer")
-
+def _exercise_means(rows: DataFrame, codebook: DataFrame) -> DataFrame:
     def labels(variable: str, name: str) -> DataFrame:
-        return answers.where(F.col("var_name") == variable).selectExpr(f"code_value AS {variable}", f"code_label AS {name}")
+        answers = codebook.where((F.col("var_name") == variable) & (F.col("treatment") == "answer"))
+        return answers.select(F.col("code_value").alias(variable), F.col("code_label").alias(name))
 
     education = labels("_educag", "education")
     order = education.groupBy("education").agg(
         F.row_number().over(Window.orderBy(F.max("_educag").desc())).alias("education_no")
     )
-    rows = (
-        _respondents(spark, data_dir)
-        .join(education, "_educag")
-        .join(labels("employ1", "employment"), "employ1", "left")
-        .fillna({"employment": "Missing"})
-    )
-    means = group_means(rows, ["education", "employment"], "has_exercise", "exercise_mean")
-    return means.join(order, "education").select("education", "employment", "education_no", "n_rows", "exercise_mean")
+    labelled = rows.join(education, "_educag").join(labels("employ1", "employment"), "employ1", "left")
+    pair = ["education", "employment"]
+    means = group_means(labelled.fillna({"employment": "Missing"}), pair, "has_exercise", "exercise_mean")
+    return means.join(order, "education").select(*pair, "education_no", "n_rows", "exercise_mean")
+
+
+def _rates_by_race_and_education(rows: DataFrame) -> DataFrame:
+    weighted = valid_weight_rows(rows, POOLED_WEIGHT)
+    answers = melt(weighted, ["_imprace", "_educag", POOLED_WEIGHT], OUTCOMES, "outcome", "answer")
+    return weighted_crosstab(answers, ["outcome", "_imprace"], "_educag", EDUCATION_COLUMNS, "answer", POOLED_WEIGHT)
+
+
+def demographic_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who the analysis loses: counts of the four required answers before and after incomplete rows are dropped."""
+    return _attrition(_everyone(spark, data_dir))
+
+
+def answer_shares_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How answers divide within groups, unweighted: checkups by age and flu shots by sex."""
+    return _answer_shares(_respondents(spark, data_dir))
+
+
+def checkup_share_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent checkups by age and sex: unweighted, weighted among those who answered, and weighted among all."""
+    return _checkups(_respondents(spark, data_dir))
+
+
+def exercise_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employment groups from least to most active, with non-responders in the denominator."""
+    return _exercise_ranking(_respondents(spark, data_dir))
+
+
+def exercise_means_by_education_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted exercise rates by the codebook's labels of education and employment, most educated first."""
+    return _exercise_means(_respondents(spark, data_dir), read_table(spark, data_dir, "codebook"))
 
 
 def demographic_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all tables of the analysis and return the main one: weighted rates by race and education."""
-    rows = valid_weight_rows(_respondents(spark, data_dir), POOLED_WEIGHT)
-    answers = melt(rows, ["_imprace", "_educag", POOLED_WEIGHT], OUTCOMES, "outcome", "answer")
-    rates = weighted_crosstab(answers, ["outcome", "_imprace"], "_educag", EDUCATION_COLUMNS, "answer", POOLED_WEIGHT)
-    side_jobs = (
-        demographic_attrition,
-        answer_shares_within_group,
-        checkup_share_by_age_sex,
-        exercise_by_employment,
-        exercise_means_by_education_employment,
-    )
-    tables = {"rates_by_race_education": rates} | {job.__name__: partial(job, spark, data_dir) for job in side_jobs}
-    return write_tables(spark, tables, output_dir(spark, "demographics", out_dir))["rates_by_race_education"]
+    """Write all tables of the analysis from one scan, and return the weighted rates by race and education."""
+    with cached(_everyone(spark, data_dir)) as everyone:
+        rows = complete_cases(everyone, REQUIRED)
+        tables = {
+            "rates_by_race_education": partial(_rates_by_race_and_education, rows),
+            "attrition": partial(_attrition, everyone),
+            "answer_shares": partial(_answer_shares, rows),
+            "checkups_by_age_sex": partial(_checkups, rows),
+            "exercise_by_employment": partial(_exercise_ranking, rows),
+            "exercise_by_education_employment": partial(_exercise_means, rows, read_table(spark, data_dir, "codebook")),
+        }
+        return write_tables(spark, tables, output_dir(spark, "demographics", out_dir))["rates_by_race_education"]

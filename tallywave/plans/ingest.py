@@ -29,8 +29,9 @@ from tallywave.sources.deliveries import (
     unreadable_deliveries,
     variable_kinds,
 )
+from tallywave.sources.files import Versions
 from tallywave.sources.record_store import RecordStore
-from tallywave.sources.tables import read_table, write_table
+from tallywave.sources.tables import MissingWaveError, read_table, write_table
 from tallywave.study import DESIGN
 
 MAX_YEARS = 1_000
@@ -80,43 +81,48 @@ def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _decode_current(deliveries: DataFrame, folder: str) -> tuple[dict[int, DataFrame], DataFrame]:
+    """Store the records of the current deliveries. Returns them as raw waves, and the ledger with is_superseded.
+
+    Each year's wave has just the variables that its own files have, as a wave delivered in one piece would.
+    """
+    ledger, kinds = _write_ledger(deliveries, folder)
+    superseded = broadcast_if_small(superseded_ids(ledger))
+    current = decode_deliveries(deliveries.join(superseded, "file_id", "left_anti"), kinds, ["file_id", WAVE])
+    ledger = ledger.join(superseded.withColumn("is_superseded", F.lit(True)), "file_id", "left")
+    in_use = ledger.select(WAVE, F.explode_outer(F.when(F.col("is_superseded").isNull(), F.col("variables"))))
+    records, variables = together(
+        deliveries.sparkSession,
+        lambda: write_table(current, f"{folder}/records", WAVE),
+        lambda: collect_bounded(in_use.groupBy(WAVE).agg(F.collect_set("key")), MAX_YEARS, "survey years"),
+    )
+    waves = {}
+    for year, names in sorted(variables):
+        columns = dict.fromkeys(["file_id", "record_no", *sorted(names)])
+        waves[year] = records.where(F.col(WAVE) == year).selectExpr(*map(quote, columns))
+    return waves, ledger
+
+
 def clean_transport_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Clean the current delivery of every file into a wave store, for `years` or all, and summarise each year."""
-    out_dir = output_dir(spark, "waves", out_dir)
+    store = WaveStore(spark, output_dir(spark, "waves", out_dir))
     deliveries = read_table(spark, data_dir, "transport_files")
     if years is not None:
         deliveries = deliveries.where(F.col(WAVE).isin(*years))
-    ledger, kinds = _write_ledger(deliveries, out_dir)
-    superseded = broadcast_if_small(superseded_ids(ledger))
-    current = decode_deliveries(deliveries.join(superseded, "file_id", "left_anti"), kinds, ["file_id", WAVE])
-    kept = ledger.join(superseded, "file_id", "left_anti")
-    file_counts = kept.groupBy(WAVE).agg(F.count("n_records"), F.count("problem"))
-    variables = kept.select(WAVE, F.explode("variables")).groupBy(WAVE).agg(F.array_sort(F.collect_set("key")))
-    records, file_counts, variables = together(
-        spark,
-        lambda: write_table(current, f"{out_dir}/records", WAVE),
-        lambda: {year: counts for year, *counts in collect_bounded(file_counts, MAX_YEARS, "survey years")},
-        lambda: dict(collect_bounded(variables, MAX_YEARS, "survey years")),
-    )
-
-    def raw_wave(year: int) -> DataFrame:
-        names = dict.fromkeys(["file_id", "record_no", *variables.get(year, ())])
-        return records.where(F.col(WAVE) == year).selectExpr(*map(quote, names))
-
-    store = WaveStore(spark, out_dir)
+    with Versions(spark, f"{store.root}/deliveries").publish() as folder:
+        waves, ledger = _decode_current(deliveries, folder)
+    if not waves:
+        raise MissingWaveError("There are no deliveries to clean.")
+    outcomes = store.run(waves.get, list(waves))
+    if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
+        raise RuntimeError(f"Some waves could not be cleaned: {errors}")
 
     def summarise(outcome: dict) -> DataFrame:
-        if outcome["status"] == "failed":
-            raise RuntimeError(f"Wave {outcome['step']} could not be cleaned: {outcome['error']}")
-        year = int(outcome["step"])
-        n_files, n_unreadable = file_counts[year]
-        analysis = store.table(year, "analysis")
+        analysis = store.table(outcome["step"], "analysis")
         return with_absent_as_null(analysis, [DESIGN.weight, "recent_checkup", "has_personal_doctor"]).agg(
-            F.lit(year).alias(WAVE),
-            F.lit(n_files).cast("bigint").alias("n_files"),
-            F.lit(n_unreadable).cast("bigint").alias("n_unreadable"),
+            F.lit(int(outcome["step"])).alias(WAVE),
             F.count("*").alias("n_rows"),
             F.lit(outcome["n_recoded"]).cast("bigint").alias("n_recoded"),
             F.sum(DESIGN.weight).alias("weight_sum"),
@@ -125,7 +131,10 @@ def clean_transport_files(
             weighted_mean("has_personal_doctor", DESIGN.weight).alias("doctor_rate"),
         )
 
-    return union_all(in_parallel(spark, summarise, store.run(raw_wave, sorted(file_counts))))
+    files = ledger.groupBy(WAVE).agg(
+        (F.count("n_records") - F.count("is_superseded")).alias("n_files"), F.count("problem").alias("n_unreadable")
+    )
+    return files.join(union_all(in_parallel(spark, summarise, outcomes)), WAVE)
 
 
 def merge_redelivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2) -> DataFrame:

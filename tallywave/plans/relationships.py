@@ -18,7 +18,7 @@ from tallywave.operators.cleaning import complete_cases
 from tallywave.operators.describe import group_density
 from tallywave.operators.pooling import POOLED_WEIGHT
 from tallywave.plans.inputs import pooled_rows
-from tallywave.runtime import output_dir
+from tallywave.runtime import cached, output_dir
 from tallywave.sources.tables import write_tables
 from tallywave.study import BMI
 
@@ -29,10 +29,33 @@ PREDICTORS = ("has_exercise", BMI, "recent_checkup", "ever_smoked")
 
 
 def _respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = complete_cases(pooled_rows(spark, data_dir, [*FLAGS, *MEASURES]), [*FLAGS, *MEASURES, POOLED_WEIGHT])
+    return complete_cases(pooled_rows(spark, data_dir, [*FLAGS, *MEASURES]).select(*FLAGS, *MEASURES, POOLED_WEIGHT))
+
+
+def _with_activity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("activity", map_labels("has_exercise", {1: "Active"}, "Inactive"))
 
 
+def _unhealthy_days(rows: DataFrame) -> DataFrame:
+    density = group_density(_with_activity(rows), ["activity"], "physhlth", range(31))
+    return density.withColumnRenamed("grid_point", "grid_day")
+
+
+def _good_health(rows: DataFrame) -> DataFrame:
+    return (
+        _with_activity(rows)
+        .withColumn("depression", map_labels("has_depression", {1: "Diagnosed"}, "Not Diagnosed"))
+        .groupingSets([["activity", "depression"], ["activity"]], "activity", "depression")
+        .agg(F.count("*").alias("n_rows"), (100 * weighted_mean("good_health", POOLED_WEIGHT)).alias("good_health_pct"))
+        .fillna({"depression": "All"})
+    )
+
+
+def _regression(rows: DataFrame) -> DataFrame:
+    model = WeightedLogit(PREDICTORS, "good_health", POOLED_WEIGHT).fit(rows)
+    return model.coefficients(rows.sparkSession, with_dropped=True).drop("direction")
+
+
 def weighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What weighting changes: each flag's unweighted and weighted rate in percent."""
     return estimates.weighting_effect(_respondents(spark, data_dir), FLAGS, POOLED_WEIGHT)
@@ -40,8 +63,7 @@ def weighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unhealthy_days_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and a smooth density of physically unhealthy days among active and inactive adults."""
-    density = group_density(_respondents(spark, data_dir), ["activity"], "physhlth", range(31))
-    return density.withColumnRenamed("grid_point", "grid_day")
+    return _unhealthy_days(_respondents(spark, data_dir))
 
 
 def weighted_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,26 +73,20 @@ def weighted_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_health_by_depression_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted percentage in good health by activity, overall ('All') and by depression diagnosis."""
-    diagnosis = map_labels("has_depression", {1: "Diagnosed"}, "Not Diagnosed")
-    return (
-        _respondents(spark, data_dir)
-        .withColumn("depression", diagnosis)
-        .groupingSets([["activity", "depression"], ["activity"]], "activity", "depression")
-        .agg(F.count("*").alias("n_rows"), (100 * weighted_mean("good_health", POOLED_WEIGHT)).alias("good_health_pct"))
-        .fillna({"depression": "All"})
-    )
+    return _good_health(_respondents(spark, data_dir))
 
 
 def health_relationship_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all tables of the analysis and return the main one: the logistic regression of good health.
+    """Write all tables of the analysis from one scan, and return the logistic regression of good health.
 
     The pooled weights count as frequencies, so the standard errors are those of a census of all adults.
     """
-
-    def regression() -> DataFrame:
-        model = WeightedLogit(PREDICTORS, "good_health", POOLED_WEIGHT).fit(_respondents(spark, data_dir))
-        return model.coefficients(spark, with_dropped=True).drop("direction")
-
-    side_jobs = (weighting_effect, unhealthy_days_density, weighted_correlations, good_health_by_depression_activity)
-    tables = {"regression": regression} | {job.__name__: partial(job, spark, data_dir) for job in side_jobs}
-    return write_tables(spark, tables, output_dir(spark, "relationships", out_dir))["regression"]
+    with cached(_respondents(spark, data_dir)) as rows:
+        tables = {
+            "regression": partial(_regression, rows),
+            "weighting_effect": partial(estimates.weighting_effect, rows, FLAGS, POOLED_WEIGHT),
+            "unhealthy_days": partial(_unhealthy_days, rows),
+            "correlations": partial(estimates.weighted_correlations, rows, CORRELATED, POOLED_WEIGHT),
+            "good_health": partial(_good_health, rows),
+        }
+        return write_tables(spark, tables, output_dir(spark, "relationships", out_dir))["regression"]

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,18 +20,29 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
 
+_LONGEST_COMPILED_METHOD = 8000
 _SETUP_LOCK = threading.Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` win over spark-submit options, which win over the defaults here."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    conf.setIfMissing("spark.app.name", "tallywave")
-    conf.setIfMissing("spark.ui.enabled", "false")
-    conf.setIfMissing("spark.ui.showConsoleProgress", "false")
-    conf.setIfMissing("spark.sql.session.timeZone", "UTC")
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session for the jobs. `settings` add to or replace the few that are made here."""
+    defaults = {
+        "spark.app.name": "tallywave",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Unless the session says otherwise, stop fusing a stage once its code is too long for the JVM to compile.
+
+    Expressions over a hundred columns pass that limit, and would be interpreted, ten times slower.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE, without_nan
 from tallywave.functions.sqltext import quote
-from tallywave.runtime import in_parallel
+from tallywave.runtime import in_parallel, prepare_for_wide_rows
 from tallywave.sources.files import exists
 from tallywave.sources.xport_source import read_xport
 
@@ -31,6 +31,7 @@ def read_wave(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 
     A transport file has no ids, so its records get a respondent_id made of year and position.
     """
+    prepare_for_wide_rows(spark)
     stem = f"{data_dir}/wave_{year}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
