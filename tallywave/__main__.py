@@ -12,10 +12,12 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tallywave.plans.stored_trees import stored_ensembles
 from tallywave.plans.wave_store import WaveStore
 from tallywave.runtime import build_session, in_parallel
 from tallywave.sources.record_store import RecordStore
-from tallywave.sources.tables import MissingWaveError, read_wave, write_table
+from tallywave.sources.tables import MissingWaveError, read_table, read_wave, write_table
+from tallywave.streaming import deliveries, interviews
 from tallywave.study import YEARS
 
 
@@ -52,6 +54,31 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    output = (args.out_dir, args.every)
+    if args.kind == "deliveries":
+        files = spark.readStream.schema(deliveries.DELIVERY_SCHEMA).parquet(args.landing)
+        # The ledger has to exist, and in a single run to be complete, before the second stream reads it.
+        deliveries.start_ledger(files, args.out_dir).awaitTermination()
+        queries = [deliveries.start_outcomes(spark, *output)]
+        if args.every:
+            queries.append(deliveries.start_ledger(files, *output))
+    else:
+        raw = spark.readStream.schema(read_wave(spark, args.data_dir, args.year).schema).parquet(args.landing)
+        starts = {
+            "cleaning": lambda: interviews.start_cleaning(raw, args.year, *output),
+            "quality": lambda: interviews.start_monthly_quality(raw, *output),
+            "rates": lambda: interviews.start_state_rates(raw, read_table(spark, args.data_dir, "states"), *output),
+            "scoring": lambda: interviews.start_scoring(
+                raw, args.year, stored_ensembles(spark, args.data_dir)["boosted"], *output
+            ),
+        }
+        queries = [starts[args.kind]()]
+    while not any(query.awaitTermination(1) for query in queries):
+        pass
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     accepted = inspect.signature(args.job).parameters
     options = {name: getattr(args, name) for name in ("out_dir", "model_dir") if name in accepted}
@@ -91,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     add_wave = command("add-wave", _add_wave, "add or replace one year of a store's pool", "data_dir", "store")
     add_wave.add_argument("year", type=int)
     command("merge", _merge, "merge a Parquet table of deliveries into a record store", "deliveries", "store")
+    stream = command("stream", _stream, "process Parquet files as they land", "data_dir", "landing", "out_dir")
+    stream.add_argument("kind", choices=["cleaning", "quality", "rates", "scoring", "deliveries"])
+    stream.add_argument("--year", type=int, default=YEARS[-1], help="the wave in data_dir whose schema the files have")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     run = command("run", _run, "run a job of tallywave.plans and show its result")
     run.add_argument("job", type=_job, help="module and function, such as regional.state_summary")
     run.add_argument("data_dir")

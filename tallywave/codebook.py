@@ -110,7 +110,7 @@ def without_nan(column: StructField) -> str:
     """SQL for a column with NaN read as null. Spark orders NaN above every number, so none may stay."""
     name = quote(column.name)
     is_floating = isinstance(column.dataType, (DoubleType, FloatType))
-    return f"IF(isnan({name}), NULL, {name})" if is_floating else name
+    return f"nanvl({name}, NULL)" if is_floating else name
 
 
 @dataclass(frozen=True)
@@ -121,6 +121,9 @@ class Codebook:
     be defined more than once, and the first definition that applies wins. `admin` columns are left
     out of modelling tables. `key_variables` get a distribution in quality reports, and values
     outside `ranges` or equal to one of the `top_codes` are counted there.
+
+    Set `mixed_schemas` for a wave that was put together from files with schemas of their own. Each row
+    then takes the first source that it has a value for.
     """
 
     rules: Sequence[Rule] = ()
@@ -130,6 +133,7 @@ class Codebook:
     key_variables: Sequence[str] = ()
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     top_codes: Mapping[str, float] = field(default_factory=dict)
+    mixed_schemas: bool = False
 
     @classmethod
     def from_table(cls, entries: DataFrame) -> Codebook:
@@ -177,5 +181,7 @@ class Codebook:
         for variable in self.derived:
             for source in variable.sources:
                 if source in cleaned:
-                    derived.setdefault(variable.name, variable.sql(cleaned[source]))
-        return cleaned | derived
+                    derived.setdefault(variable.name, []).append(variable.sql(cleaned[source]))
+        for name, candidates in derived.items():
+            cleaned[name] = f"coalesce({', '.join(candidates)})" if self.mixed_schemas else candidates[0]
+        return cleaned

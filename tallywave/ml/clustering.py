@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywave.functions.codes import order_levels
@@ -82,6 +82,11 @@ def cluster_quality(clusterings: DataFrame, keys: Sequence[str], names: Sequence
     return inertia.join(scores.groupBy("n_clusters").agg(F.avg("silhouette").alias("silhouette")), "n_clusters")
 
 
+def cluster_members(clustered: DataFrame, name: str | Column) -> DataFrame:
+    """Each cluster's member_names, sorted and joined by '; '. This is for a handful of members, such as states."""
+    return clustered.groupBy(CLUSTER).agg(F.array_join(F.array_sort(F.collect_list(name)), "; ").alias("member_names"))
+
+
 def cluster_profile(clustered: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each cluster's n_members and mean rates in percent (to one decimal), beside the mean over all members."""
     sums = (

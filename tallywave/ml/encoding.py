@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallywave.functions.sqltext import number, quote
 from tallywave.ml.base import SavableModel
-from tallywave.operators.describe import exact_quantiles, melt
+from tallywave.operators.describe import describe_columns, melt
 from tallywave.runtime import collect_bounded, together
 
 MAX_LEVELS = 100_000
@@ -279,16 +279,10 @@ def _profile_levels(train: DataFrame, columns: Sequence[str], label: str | None)
 def _profile_spreads(train: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:
     profiles = {name: Spread() for name in columns}
     if columns:
-        values = melt(train, [], columns)
-        moments = values.groupBy("var_name").agg(
-            F.count_if(F.col("value").isNull()), F.count("value"), F.avg("value"), F.var_pop("value")
-        )
-        moments, medians = together(
-            train.sparkSession,
-            moments.collect,
-            lambda: dict(exact_quantiles(values, ["var_name"], "value", {"median": 0.5}).collect()),
-        )
-        profiles |= {name: Spread(*figures, medians.get(name)) for name, *figures in moments}
+        for row in describe_columns(train, columns).collect():
+            variance = (row.std_value or 0) ** 2 * (1 - 1 / row.n_values) if row.n_values else None
+            n_null = row.n_rows - row.n_values
+            profiles[row.var_name] = Spread(n_null, row.n_values, row.mean_value, variance, row.median_value)
     return profiles
 
 

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE, Codebook, Design
 from tallywave.functions.codes import column

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywave.runtime import parallelism
+from tallywave.runtime import checkpointed, parallelism
 
 BUCKETS_PER_TASK = 4
 
@@ -46,15 +46,19 @@ def cumulative_by_value(
 ) -> DataFrame:
     """One row per group and distinct value of a double column, with `aggregates` and their running totals.
 
-    Ties collapse before the shuffle, so a value that holds most rows costs nothing. The buckets come
-    from a quantile sketch, which decides how evenly the work is spread but never the result.
+    The input is read once, and ties collapse before the shuffle, so a value that holds most rows costs
+    nothing. Null and NaN form one lowest value. The buckets come from a quantile sketch of the distinct
+    values, which decides how evenly the work is spread but never the result.
     """
+    distinct = checkpointed(
+        df.groupBy(*by, F.nanvl(F.col(value).cast("double"), F.lit(None)).alias(value)).agg(
+            *(total.alias(name) for name, total in aggregates.items())
+        )
+    )
     n_buckets = BUCKETS_PER_TASK * parallelism(df.sparkSession)
-    present = df.where(F.col(value).isNotNull() & ~F.isnan(value))
-    cuts = present.approxQuantile(value, [step / n_buckets for step in range(1, n_buckets)], 0.5 / n_buckets)
+    cuts = distinct.approxQuantile(value, [step / n_buckets for step in range(1, n_buckets)], 0.5 / n_buckets)
     bucketizer = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol="_range")
-    distinct = present.groupBy(*by, value).agg(*(total.alias(name) for name, total in aggregates.items()))
-    bucket = F.col("_range").cast("int")
+    bucket = F.coalesce(F.col("_range").cast("int"), F.lit(-1))
     return running_totals(
         bucketizer.transform(distinct),
         by,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywave.functions.codes import column
 from tallywave.functions.sqltext import quote, text
 from tallywave.operators.cumulative import cumulative_by_value
+from tallywave.runtime import broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -18,8 +19,8 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 def melt(
     df: DataFrame, ids: Sequence[str], names: Sequence[str], name: str = "var_name", value: str = "value"
 ) -> DataFrame:
-    """One row per input row and numeric column, holding the column's name and its value as a double."""
-    pairs = ", ".join(f"{text(each)}, double({quote(each)})" for each in names)
+    """One row per input row and numeric column, with the column's name and its value as a double, never NaN."""
+    pairs = ", ".join(f"{text(each)}, nanvl(double({quote(each)}), NULL)" for each in names)
     return df.selectExpr(*map(quote, ids), f"stack({len(names)}, {pairs}) AS ({quote(name)}, {quote(value)})")
 
 
@@ -38,30 +39,35 @@ def _quantile(value: str, share: float) -> Column:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, shares: dict[str, float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a double column, one column per entry of `shares`.
+    """Exact, linearly interpolated quantiles of a numeric column, one column per entry of `shares`.
 
     The built-in `percentile` holds all distinct values of a group in one task; this holds none.
     """
-    counts = cumulative_by_value(df, by, value, {"n": F.count("*")})
+    counts = cumulative_by_value(df.dropna(subset=value), by, value, {"n": F.count("*")})
     return counts.groupBy(*by).agg(*(_quantile(value, share).alias(name) for name, share in shares.items()))
 
 
-def describe_groups(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of a column for non-null groups."""
-    moments = df.groupBy(*by).agg(
-        F.count(value).alias("n_values"),
-        F.avg(value).alias("mean_value"),
-        F.stddev_samp(value).alias("std_value"),
+def _distribution(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    return cumulative_by_value(df, by, value, {"rows": F.count("*"), "n": F.count(value), "sum": F.sum(value)})
+
+
+def _describe(distribution: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    deviation = F.col(value) - F.try_divide("total_sum", "total_n")
+    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum(F.col("n") * deviation * deviation))
+    return distribution.groupBy(*by).agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("n").alias("n_values"),
+        F.try_divide(F.sum("sum"), F.sum("n")).alias("mean_value"),
+        F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std_value"),
         F.min(value).alias("min_value"),
+        *(_quantile(value, share).alias(name) for name, share in QUARTILES.items()),
         F.max(value).alias("max_value"),
     )
-    described = moments.join(exact_quantiles(df, by, value, QUARTILES), list(by), "left")
-    return described.select(*by, "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def describe_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`describe_groups` with one row per column, each over its own non-null values."""
-    return describe_groups(melt(df, [], names), ["var_name"], "value")
+    """Per column: n_rows, and count, mean, sample deviation, extremes and exact quartiles of its non-null values."""
+    return _describe(_distribution(melt(df, [], names), ["var_name"], "value"), ["var_name"], "value")
 
 
 def group_density(df: DataFrame, by: Sequence[str], value: str, grid: Sequence[float]) -> DataFrame:
@@ -69,17 +75,13 @@ def group_density(df: DataFrame, by: Sequence[str], value: str, grid: Sequence[f
 
     The bandwidth follows Scott's rule. Kernels are evaluated once per distinct value, not per row.
     """
-    shape = describe_groups(df, by, value).select(
-        *by,
-        F.col("n_values").alias("n_rows"),
-        *QUARTILES,
-        (F.col("std_value") * F.pow("n_values", -0.2)).alias("bandwidth"),
-    )
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n_equal"))
+    distribution = _distribution(df.dropna(subset=[*by, value]), by, value)
+    bandwidth = F.col("std_value") * F.pow("n_rows", -0.2)
+    shapes = _describe(distribution, by, value).select(*by, "n_rows", *QUARTILES, bandwidth.alias("bandwidth"))
     distance = F.try_divide(F.col("grid_point") - F.col(value), F.col("bandwidth"))
-    mass = F.sum(F.col("n_equal") * F.exp(-distance * distance / 2))
+    mass = F.sum(F.col("n") * F.exp(-distance * distance / 2))
     return (
-        counts.join(shape, list(by))
+        distribution.join(broadcast_if_small(shapes), list(by))
         .withColumn("grid_point", F.explode(F.lit(list(grid))))
         .groupBy(*by, "grid_point", "n_rows", *QUARTILES, "bandwidth")
         .agg(F.try_divide(mass, F.col("n_rows") * F.col("bandwidth") * math.sqrt(2 * math.pi)).alias("density"))

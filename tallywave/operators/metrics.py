@@ -41,7 +41,7 @@ def _steps(scores: DataFrame, by: Sequence[str], weight: str | None = None) -> D
         "pos": F.sum(F.when(_is_positive(), mass).otherwise(0)),
         "neg": F.sum(F.when(_is_positive(), 0).otherwise(mass)),
     }
-    return cumulative_by_value(scores, by, PROBABILITY, aggregates, descending=True)
+    return cumulative_by_value(_scored(scores), by, PROBABILITY, aggregates, descending=True)
 
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -50,7 +50,7 @@ def release_checks(
     A wave must keep its rows, have a valid design and no codes left to replace, and stand for a
     `population` within the given range. The pool's weights must be rescaled and normalised.
     """
-    checks = {str(year): _wave_checks(raw, cleaned_waves[year], codebook, population) for year, raw in raw_waves.items()}
+    checks = {str(year): _wave_checks(raw_waves[year], cleaned_waves[year], codebook, population) for year in raw_waves}
     checks[POOLED] = _pool_checks(pooled, codebook.design.weight, len(raw_waves))
     return union_all(
         rows.select("check_name", F.lit(name).alias("wave_name"), "observed", "passed") for name, rows in checks.items()

@@ -13,7 +13,14 @@ from tallywave.functions.sqltext import quote, text
 from tallywave.operators.cleaning import with_absent_as_null
 from tallywave.operators.describe import melt
 from tallywave.operators.pooling import POOLED_WEIGHT
-from tallywave.operators.quality import design_check, most_missing, null_counts, range_audit, value_counts, weight_profile
+from tallywave.operators.quality import (
+    design_check,
+    most_missing,
+    null_counts,
+    range_audit,
+    value_counts,
+    weight_profile,
+)
 from tallywave.runtime import small_table, union_all
 
 POOLED = "pooled"
@@ -65,6 +72,14 @@ def wave_report(cleaned: DataFrame, raw_columns: Sequence[str], codebook: Codebo
     return union_all(sections)
 
 
+def recoding_report(raw: DataFrame, codebook: Codebook) -> DataFrame:
+    """A raw wave's own sections: its rows (raw), and the codes that cleaning replaces in each variable (recoded)."""
+    tallies = {("raw", "all", "rows"): "count(*)"}
+    for name, hit in codebook.hits(raw.schema).items():
+        tallies["recoded", name, "n_recoded"] = f"count(IF({hit.to_null} OR {hit.to_zero}, 1, NULL))"
+    return _as_rows(raw, tallies).where("section = 'raw' OR metric_value > 0")
+
+
 def validation_report(cleaned: DataFrame, codebook: Codebook) -> DataFrame:
     """A cleaned wave's design and range sections, which hold what the cleaning job warns of."""
     design = design_check(cleaned, codebook.design)

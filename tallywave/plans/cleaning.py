@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE, Codebook
 from tallywave.functions.codes import count_present
-from tallywave.operators.cleaning import apply_codebook, count_recodes, with_absent_as_null
-from tallywave.operators.pooling import POOLED_WEIGHT, SAMPLE_WEIGHT, absent_variables, per_wave, stack_waves
+from tallywave.operators.cleaning import count_recodes, with_absent_as_null
+from tallywave.operators.pooling import POOLED_WEIGHT, SAMPLE_WEIGHT, absent_variables, stack_waves
 from tallywave.operators.quality import value_counts
 from tallywave.plans.inputs import study_rows
 from tallywave.plans.wave_store import POOL, WaveStore
@@ -32,7 +32,9 @@ def _cleaned_store(spark: SparkSession, data_dir: str, out_dir: str | None, year
     return store
 
 
-def clean_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS) -> DataFrame:
+def clean_waves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Clean and store each wave, and return the key answers, flags and weight of every stored respondent.
 
     A wave that fails is reported in the log and the run summary, and the others go on.
@@ -74,7 +76,9 @@ def cleaning_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     return small_table(spark, rows, schema)
 
 
-def pool_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS) -> DataFrame:
+def pool_waves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Clean the waves, store their pool, and return each respondent's weights from the two pooled tables.
 
     n_filled counts a respondent's values among the raw columns that survive pooling.
@@ -124,9 +128,8 @@ def recode_by_codebook(
     """Recode the waves by the codebook table alone; returns `columns` and each row's number of replacements."""
     codebook = Codebook.from_table(read_table(spark, data_dir, "codebook"))
     kept = [*columns, "n_to_null", "n_to_zero"]
-    return per_wave(
-        read_waves(spark, data_dir, YEARS), lambda raw: apply_codebook(count_recodes(raw, codebook), codebook, [ID, *kept])
-    ).select(ID, WAVE, *kept)
+    counted = {year: count_recodes(raw, codebook) for year, raw in read_waves(spark, data_dir, YEARS).items()}
+    return stack_waves(counted, codebook, [ID, *kept]).select(ID, WAVE, *kept)
 
 
 def stack_renamed_variables(spark: SparkSession, data_dir: str) -> DataFrame:

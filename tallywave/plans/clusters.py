@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.ml.clustering import CLUSTER, cluster_profile, cluster_quality, kmeans, standardize
+from tallywave.ml.clustering import CLUSTER, cluster_members, cluster_profile, cluster_quality, kmeans, standardize
 from tallywave.ml.projection import finite_vectors, project_pca
 from tallywave.ml.silhouette import approx_mean_silhouette, silhouettes
 from tallywave.operators.cleaning import complete_cases
@@ -40,8 +40,7 @@ def _sweep(clusterings: DataFrame) -> DataFrame:
 
 
 def _describe_clusters(states: DataFrame) -> DataFrame:
-    name = F.coalesce("state_name", F.col(STATE).cast("string"))
-    members = states.groupBy(CLUSTER).agg(F.array_join(F.array_sort(F.collect_list(name)), "; ").alias("member_names"))
+    members = cluster_members(states, F.coalesce("state_name", F.col(STATE).cast("string")))
     return (
         cluster_profile(states, INDICATORS)
         .join(members, CLUSTER)

@@ -1,10 +1,12 @@
 """The review of handed-over predictions and attributions in DuckDB's SQL."""
 
-_SCORED = """
+from tallywave.plans.inputs_sql import no_nan
+
+_SCORED = f"""
 WITH scored AS (
-    SELECT model_name, state_fips, if(isnan(sample_weight), NULL, sample_weight) AS w, (y_true = 1)::INT AS y,
+    SELECT model_name, state_fips, {no_nan("sample_weight")} AS w, (y_true = 1)::INT AS y,
         y_prob AS p, (y_prob >= 0.5)::INT AS guess
-    FROM model_scores WHERE NOT isnan(y_prob)
+    FROM model_scores WHERE {no_nan("y_prob")} IS NOT NULL
 ),
 points AS (
     SELECT model_name, row_number() OVER down AS point_no, p AS threshold,
@@ -71,15 +73,15 @@ SELECT model_name,
     count(*) AS n_rows, avg(p) AS mean_predicted, avg(y) AS observed_rate
 FROM scored GROUP BY ALL"""
 
-MEAN_ABS_ATTRIBUTION = """
+MEAN_ABS_ATTRIBUTION = f"""
 SELECT model_name, feature, count(*) AS n_rows, avg(abs(phi)) AS mean_abs_phi,
     (row_number() OVER (PARTITION BY model_name ORDER BY round(avg(abs(phi)), 9) DESC, feature))::INT AS rank_no
-FROM attributions WHERE NOT isnan(phi) GROUP BY model_name, feature"""
+FROM attributions WHERE {no_nan("phi")} IS NOT NULL GROUP BY model_name, feature"""
 
-CONSENSUS_RANKING = """
+CONSENSUS_RANKING = f"""
 WITH means AS (
     SELECT parent_feature, model_name, feature, avg(abs(phi)) AS size
-    FROM attributions WHERE NOT isnan(phi) AND parent_feature IS NOT NULL GROUP BY ALL
+    FROM attributions WHERE {no_nan("phi")} IS NOT NULL AND parent_feature IS NOT NULL GROUP BY ALL
 ),
 pairs AS (
     SELECT DISTINCT parent_feature, unnest((SELECT list(DISTINCT model_name) FROM means)) AS model_name FROM means

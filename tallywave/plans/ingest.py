@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from tallywave.sources.deliveries import (
 from tallywave.sources.files import Versions
 from tallywave.sources.record_store import RecordStore
 from tallywave.sources.tables import MissingWaveError, read_table, write_table
-from tallywave.study import DESIGN
+from tallywave.study import CODEBOOK, DESIGN
 
 MAX_YEARS = 1_000
 
@@ -107,7 +108,7 @@ def clean_transport_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Clean the current delivery of every file into a wave store, for `years` or all, and summarise each year."""
-    store = WaveStore(spark, output_dir(spark, "waves", out_dir))
+    store = WaveStore(spark, output_dir(spark, "waves", out_dir), replace(CODEBOOK, mixed_schemas=True))
     deliveries = read_table(spark, data_dir, "transport_files")
     if years is not None:
         deliveries = deliveries.where(F.col(WAVE).isin(*years))
@@ -137,7 +138,9 @@ def clean_transport_files(
     return files.join(union_all(in_parallel(spark, summarise, outcomes)), WAVE)
 
 
-def merge_redelivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2) -> DataFrame:
+def merge_redelivered_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2
+) -> DataFrame:
     """Merge the deliveries into a record store in `n_loads` loads by order of arrival, and return its records.
 
     The last load is offered a second time, as after a lost acknowledgement, which changes nothing.

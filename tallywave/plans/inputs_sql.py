@@ -3,6 +3,28 @@
 Each constant opens a WITH clause that a statement goes on with.
 """
 
+
+def each(columns: str, template: str) -> str:
+    """`template` once for every name in a comma-separated list, with the name in place of '#'."""
+    return ", ".join(template.replace("#", name) for name in columns.split(", "))
+
+
+def melted(columns: str, name: str = "var_name", value: str = "x") -> str:
+    """Select items that give a row per column, with its name and its value, nulls included."""
+    names = each(columns, "'#'")
+    return f"unnest([{names}]) AS {name}, unnest([{columns}]::DOUBLE[]) AS {value}"
+
+
+def rate(value: str, weight: str = "pooled_weight") -> str:
+    """The weighted mean over the rows that have both a value and a weight."""
+    return f"sum({value} * {weight}) / nullif(sum({weight}) FILTER ({value} IS NOT NULL), 0)"
+
+
+def no_nan(value: str) -> str:
+    """A double with NaN as null. The test is on text because DuckDB can optimise `isnan` away on Parquet columns."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
+
+
 RAW = """
 WITH raw AS (
     SELECT 2020 AS survey_year, * FROM wave_2020
@@ -17,7 +39,7 @@ _DOUBLES = "COLUMNS(* EXCLUDE (survey_year, respondent_id, _state, _ststr, _psu,
 POOLED = f"""{RAW},
 numbers AS (
     SELECT survey_year, respondent_id, _state AS state_fips, _ststr, _psu, idate,
-        if(isnan({_DOUBLES}), NULL, {_DOUBLES})
+        {no_nan(_DOUBLES)}
     FROM raw
 ),
 cleaned AS (
@@ -78,25 +100,8 @@ model_rows AS (
     FROM study WHERE prev_health_high IS NOT NULL
 )"""
 
-
-def each(columns: str, template: str) -> str:
-    """`template` once for every name in a comma-separated list, with the name in place of '#'."""
-    return ", ".join(template.replace("#", name) for name in columns.split(", "))
-
-
-def melted(columns: str, name: str = "var_name", value: str = "x") -> str:
-    """Select items that give a row per column, with its name and its value, nulls included."""
-    names = each(columns, "'#'")
-    return f"unnest([{names}]) AS {name}, unnest([{columns}]::DOUBLE[]) AS {value}"
-
-
-def rate(value: str, weight: str = "pooled_weight") -> str:
-    """The weighted mean over the rows that have both a value and a weight."""
-    return f"sum({value} * {weight}) / nullif(sum({weight}) FILTER ({value} IS NOT NULL), 0)"
-
-
 _WAVE_CELLS = """
-    SELECT {year} AS survey_year, respondent_id, column_name, if(isnan(x), NULL, x) AS raw_value
+    SELECT {year} AS survey_year, respondent_id, column_name, {value} AS raw_value
     FROM (
         SELECT respondent_id, respondent_id AS id, length(COLUMNS('^(seqno|idate|imonth|iday|iyear)$')),
             * EXCLUDE (respondent_id, seqno, idate, imonth, iday, iyear)
@@ -105,7 +110,7 @@ _WAVE_CELLS = """
 
 # Every value of every raw column, cleaned by the codebook table. Text stands in by its length.
 CELLS = f"""{POOLED},
-raw_cells AS ({" UNION ALL ".join(_WAVE_CELLS.format(year=year) for year in range(2020, 2025))}),
+raw_cells AS ({" UNION ALL ".join(_WAVE_CELLS.format(year=year, value=no_nan("x")) for year in range(2020, 2025))}),
 cells AS (
     SELECT survey_year, respondent_id, if(column_name = 'id', 'respondent_id', column_name) AS column_name,
         raw_value, treatment,

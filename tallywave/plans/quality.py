@@ -121,7 +121,7 @@ def pooling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the pooled numeric measures and the pooled weight."""
-    return describe_columns(pooled_rows(spark, data_dir, MEASURES), [*MEASURES, POOLED_WEIGHT])
+    return describe_columns(pooled_rows(spark, data_dir, MEASURES), [*MEASURES, POOLED_WEIGHT]).drop("n_rows")
 
 
 def weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +142,14 @@ def approx_weight_quantiles(
 ) -> DataFrame:
     """Percentiles of the survey weights per wave and overall from a sketch, their ranks off by about n / `accuracy`."""
     weights = pooled_rows(spark, data_dir, []).where(F.col(DESIGN.weight).isNotNull()).select(WAVE, DESIGN.weight)
+    shares = [point / 100 for point in percent_points]
     sketches = (
         for_waves_and_pool(weights)
         .groupBy("wave_name")
         .agg(
             F.count("*").alias("n_weights"),
             F.lit(list(percent_points)).alias("percent_point"),
-            F.percentile_approx(DESIGN.weight, [point / 100 for point in percent_points], accuracy).alias("weight_value"),
+            F.percentile_approx(DESIGN.weight, shares, accuracy).alias("weight_value"),
         )
     )
     points = sketches.select("wave_name", "n_weights", F.inline(F.arrays_zip("percent_point", "weight_value")))
@@ -163,13 +164,8 @@ def approx_design_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_cluster_numbers": F.when(cluster.isNotNull(), F.xxhash64(cluster)),
         "n_clusters": F.when(stratum.isNotNull() & cluster.isNotNull(), F.xxhash64(stratum, cluster)),
     }
-    sketches = (
-        pooled_rows(spark, data_dir, [DESIGN.stratum, DESIGN.cluster])
-        .groupBy(WAVE)
-        .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()))
-    )
-    return (
-        for_waves_and_pool(reports.with_every_wave(sketches, YEARS))
-        .groupBy("wave_name")
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
-    )
+    rows = pooled_rows(spark, data_dir, [DESIGN.stratum, DESIGN.cluster])
+    sketches = (F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items())
+    by_wave = reports.with_every_wave(rows.groupBy(WAVE).agg(F.count("*").alias("n_rows"), *sketches), YEARS)
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return for_waves_and_pool(by_wave).groupBy("wave_name").agg(F.sum("n_rows").alias("n_rows"), *estimates)

@@ -14,7 +14,6 @@ from tallywave.operators.joins import attach_columns
 from tallywave.operators.pooling import POOLED_WEIGHT, stack_waves
 from tallywave.operators.ranking import top_bottom
 from tallywave.plans.inputs import pooled_rows
-from tallywave.runtime import checkpointed
 from tallywave.sources.tables import read_table, read_waves
 from tallywave.study import CODEBOOK, DESIGN, INDICATORS, KEY_INDICATORS, STATE
 
@@ -48,7 +47,7 @@ def state_top_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each indicator varies between states, every state counting equally."""
-    spread = describe_columns(checkpointed(health_profiles(spark, data_dir, [STATE])), INDICATORS)
+    spread = describe_columns(health_profiles(spark, data_dir, [STATE]), INDICATORS).drop("n_rows")
     return spread.withColumnsRenamed({"var_name": "indicator_name", "n_values": "n_states"})
 
 

@@ -14,14 +14,14 @@ import math
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.codebook import Codebook
-from tallywave.operators.cleaning import clean_wave, count_recodes, with_absent_as_null
+from tallywave.operators.cleaning import clean_wave, with_absent_as_null
 from tallywave.operators.pooling import POOLED_WEIGHT, modelling_table, pool_waves
-from tallywave.operators.reports import POOLED, pool_report, validation_report, wave_report
-from tallywave.runtime import collect_bounded, in_parallel, together
+from tallywave.operators.reports import POOLED, pool_report, recoding_report, validation_report, wave_report
+from tallywave.runtime import collect_bounded, in_parallel, together, union_all
 from tallywave.sources.files import Versions, read_json, size_in_bytes, write_json
 from tallywave.sources.tables import MissingWaveError, write_by_wave, write_table
 from tallywave.study import CODEBOOK
@@ -33,7 +33,8 @@ POOL = "pool"
 Step = int | str
 WaveSource = Callable[[int], DataFrame]
 
-_MAX_SUMMARY_FIGURES = 10_000
+_SUMMARY_SECTIONS = ("raw", "recoded", "overview", "weight", "weight_shape", "design", "range")
+_MAX_SUMMARY_FIGURES = 100_000
 
 
 def _figures(report: DataFrame, sections: Sequence[str]) -> dict[str, dict[str, dict[str, float]]]:
@@ -51,7 +52,8 @@ def _warnings(design: dict, ranges: dict) -> list[str]:
         if not check["is_present"]:
             found.append(f"{name} is absent")
         elif not check["passed"]:
-            found.append("{} has {n_null:.0f} null, {n_zero:.0f} zero and {n_negative:.0f} negative values".format(name, **check))
+            counts = (f"{check[f'n_{kind}']:.0f} {kind}" for kind in ("null", "zero", "negative"))
+            found.append(f"{name} has bad values: {', '.join(counts)}")
     for metric, count in ranges.items():
         if count and metric.endswith(("_low", "_high")):
             found.append(f"{count:.0f} values are out of range ({metric})")
@@ -86,33 +88,29 @@ class WaveStore:
         return None if folder is None else read_json(self.spark, f"{folder}/summary.json")
 
     def _shape(self, table: DataFrame, path: str, n_rows: float) -> dict:
-        return {"path": path, "rows": int(n_rows), "columns": len(table.columns), "bytes": size_in_bytes(self.spark, path)}
+        size = size_in_bytes(self.spark, path)
+        return {"path": path, "rows": int(n_rows), "columns": len(table.columns), "bytes": size}
 
     def clean_year(self, year: int, raw: DataFrame) -> dict:
-        """Clean and store one wave, replacing that year's earlier outputs, and return its summary.
-
-        The raw wave is scanned once. Everything else is derived from the stored analysis table.
-        """
+        """Clean and store one wave, replacing that year's earlier outputs, and return its summary."""
         started, codebook, weight = time.monotonic(), self.codebook, self.codebook.design.weight
-        scanned = Observation()
-        counted = count_recodes(raw, codebook).observe(
-            scanned, F.count("*").alias("rows"), F.expr("coalesce(sum(n_to_null + n_to_zero), 0) AS recoded")
-        )
         with self._versions(year).publish() as folder:
-            cleaned = clean_wave(counted.drop("n_to_null", "n_to_zero"), year, codebook)
-            analysis = write_table(cleaned, f"{folder}/analysis")
+            analysis = write_table(clean_wave(raw, year, codebook), f"{folder}/analysis")
             modelling = modelling_table(with_absent_as_null(analysis, [weight]), codebook, weight)
 
             def write_report() -> dict:
-                report = wave_report(analysis, raw.columns, codebook).union(validation_report(analysis, codebook))
-                stored = write_table(report, f"{folder}/quality")
-                return _figures(stored, ["overview", "weight", "weight_shape", "design", "range"])
+                parts = (
+                    recoding_report(raw, codebook),
+                    validation_report(analysis, codebook),
+                    wave_report(analysis, raw.columns, codebook),
+                )
+                return _figures(write_table(union_all(parts), f"{folder}/quality"), _SUMMARY_SECTIONS)
 
             figures, _ = together(self.spark, write_report, lambda: modelling.write.parquet(f"{folder}/modelling"))
             n_rows = figures["overview"]["all"]["rows"]
             summary = {
-                "raw": {"rows": scanned.get["rows"], "columns": len(raw.columns)},
-                "n_recoded": scanned.get["recoded"],
+                "raw": {"rows": int(figures["raw"]["all"]["rows"]), "columns": len(raw.columns)},
+                "n_recoded": int(sum(variable["n_recoded"] for variable in figures["recoded"].values())),
                 "analysis": self._shape(analysis, f"{folder}/analysis", n_rows),
                 "modelling": self._shape(modelling, f"{folder}/modelling", n_rows),
                 "weights": figures["weight"][weight] | figures["weight_shape"][weight],
@@ -172,7 +170,7 @@ class WaveStore:
 
     def _attempt_pool(self, years: Sequence[int], outcomes: Sequence[dict], resume: bool) -> dict:
         if failed := [outcome["step"] for outcome in outcomes if outcome["status"] == "failed"]:
-            return {"step": POOL, "status": "refused", "error": f"Cannot pool: no cleaned wave for {', '.join(failed)}."}
+            return {"step": POOL, "status": "refused", "error": f"Cannot pool without {', '.join(failed)}."}
         finished = self.summary(POOL)
         if resume and finished and finished["sources"] == {str(year): self.folder(year) for year in years}:
             return {"step": POOL, "status": "kept", **finished}

@@ -31,6 +31,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()

@@ -23,7 +23,7 @@ from tallywave.sources.xport import (
 )
 
 SPLIT_BYTES = 64 << 20
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def _open(path: str) -> pa.NativeFile:

@@ -25,6 +25,9 @@ from tallywave.study import BMI, CODEBOOK, DESIGN, HABITS, ID, KEY_INDICATORS, L
 
 MONTH = "interview_month"
 
+# Rows combine map-side into a few dozen states or months, however many arrive.
+_STATE_PARTITIONS = 4
+
 
 def start_cleaning(raw: DataFrame, year: int, folder: str, every: str | None = None) -> StreamingQuery:
     """Append every interview to the analysis table, cleaned and flagged; design_ok marks the usable ones."""
@@ -56,7 +59,7 @@ def start_state_rates(raw: DataFrame, states: DataFrame, folder: str, every: str
         )
     )
     named = attach_columns(rates, states.select(STATE, "state_name"), STATE)
-    return UpsertedTable(raw.sparkSession, folder, [STATE]).start(named, every)
+    return UpsertedTable(raw.sparkSession, folder, [STATE]).start(named, every, _STATE_PARTITIONS)
 
 
 def current_state_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +77,7 @@ def start_monthly_quality(raw: DataFrame, folder: str, every: str | None = None)
         F.count_if(~F.col(BMI).between(*CODEBOOK.ranges[BMI])).alias("n_bmi_extreme"),
         F.count_if(F.col(LABEL).isNull()).alias("n_unlabelled"),
     )
-    return UpsertedTable(raw.sparkSession, folder, [MONTH]).start(counts, every)
+    return UpsertedTable(raw.sparkSession, folder, [MONTH]).start(counts, every, _STATE_PARTITIONS)
 
 
 def current_monthly_quality(spark: SparkSession, folder: str) -> DataFrame:

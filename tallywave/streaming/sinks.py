@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywave.sources.files import Versions
 
 _BATCH = "batch_id"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
@@ -66,8 +67,16 @@ class UpsertedTable:
         with self.batches.publish(batch_id, is_snapshot) as batch:
             rows.write.parquet(f"{batch}/rows")
 
-    def start(self, aggregates: DataFrame, every: str | None = None) -> StreamingQuery:
-        return _writer(aggregates, self.folder, every).outputMode("update").foreachBatch(self.upsert).start()
+    def start(self, aggregates: DataFrame, every: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
+        """Start the aggregation. One with few keys should name `n_partitions`, as every batch commits each of them."""
+        writer = _writer(aggregates, self.folder, every).outputMode("update").foreachBatch(self.upsert)
+        # A stream copies the session's settings as it starts, and keeps this one for good in its checkpoint.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, n_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
     def read(self) -> DataFrame:
         batches = self.batches.since_snapshot()

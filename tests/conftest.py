@@ -67,10 +67,9 @@ def rough_dir(tiny_dir, tmp_path_factory):
     for name in (*WAVES, *REPEATABLE, *FIXED):
         table = pq.read_table(Path(tiny_dir, f"{name}.parquet"))
         if name not in FIXED:
-            columns = {column: table[column] for column in table.column_names}
-            table = pa.table(
-                {key: values if key in NEVER_NULL else _roughen(key, values, generator) for key, values in columns.items()}
-            )
+            for place, column in enumerate(table.column_names):
+                if column not in NEVER_NULL:
+                    table = table.set_column(place, column, _roughen(column, table[column], generator))
         if name in REPEATABLE:
             table = pa.concat_tables([table, table[: len(table) // 10]])
         pq.write_table(table.take(generator.permutation(len(table))), folder / f"{name}.parquet")

@@ -35,7 +35,7 @@ def _sorted(table):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types, nulls and, in any order, rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert [column.null_count for column in actual.columns] == [column.null_count for column in expected.columns]
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-10)
 

@@ -1,5 +1,7 @@
 """Codebooks, cleaning and pooling on rows built for each case."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ def test_the_first_source_in_the_schema_wins_for_every_row(spark):
     raw = spark.createDataFrame([(None, 1.0), (2.0, 1.0), (1.0, 2.0)], "persdoc3 double, persdoc2 double")
     assert values(cleaning.apply_codebook(raw, CODEBOOK), "has_personal_doctor") == [None, 0, 1]
     assert values(cleaning.apply_codebook(raw.drop("persdoc3"), CODEBOOK), "has_personal_doctor") == [1, 1, 0]
+    row_by_row = replace(CODEBOOK, mixed_schemas=True)
+    assert values(cleaning.apply_codebook(raw, row_by_row), "has_personal_doctor") == [1, 0, 1]
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,8 @@ def test_one_class_has_no_auc(spark):
 
 def test_edges_belong_to_the_lower_bin_and_one_half_predicts_positive(spark):
     scores = scored(spark, [1] * 6, [0.0, 0.2, 0.5, 0.6, 0.6000000000000001, 1.0])
-    assert rows(metrics.calibration_curve(scores).select("bin_no", "n_rows"), "bin_no") == [(1, 2), (3, 2), (4, 1), (5, 1)]
+    bins = metrics.calibration_curve(scores).select("bin_no", "n_rows")
+    assert rows(bins, "bin_no") == [(1, 2), (3, 2), (4, 1), (5, 1)]
     assert metrics.evaluate(scores).first().accuracy == pytest.approx(4 / 6)
 
 

@@ -23,10 +23,8 @@ DESIGN = Design("w", "stratum", "cluster")
 
 
 def test_the_two_weighted_shares_differ_in_who_is_counted(spark):
-    df = spark.createDataFrame(
-        [("a", 1, 1.0), ("a", 0, 3.0), ("a", None, 4.0), ("a", 1, None), ("b", 1, 2.0), ("b", 0, -2.0), ("c", None, 1.0)],
-        "g string, x int, w double",
-    )
+    usual = [("a", 1, 1.0), ("a", 0, 3.0), ("a", None, 4.0), ("a", 1, None)]
+    df = spark.createDataFrame([*usual, ("b", 1, 2.0), ("b", 0, -2.0), ("c", None, 1.0)], "g string, x int, w double")
     shares = df.groupBy("g").agg(weighted.weighted_mean("x", "w"), weighted.weighted_share_of_all("x", "w"))
     assert rows(shares, "g") == [("a", 0.25, 0.125), ("b", None, None), ("c", None, 0.0)]
 
@@ -40,7 +38,7 @@ def test_skewness_is_bias_adjusted(spark):
 
 @pytest.mark.parametrize(
     ("statistic", "degrees", "tail"),
-    [(3.841459, 1, 0.05), (4.0, 2, math.exp(-2)), (11.070498, 5, 0.05), (135.806723, 100, 0.01), (0, 3, 1), (1e6, 5, 0)],
+    [(3.841459, 1, 0.05), (4, 2, math.exp(-2)), (11.070498, 5, 0.05), (135.806723, 100, 0.01), (0, 3, 1), (1e6, 5, 0)],
 )
 def test_chi_square_tails(statistic, degrees, tail):
     assert distributions.chi_square_upper_tail(statistic, degrees) == pytest.approx(tail, abs=1e-7)
@@ -175,7 +173,8 @@ def test_an_empty_wave_still_has_its_rows_in_the_reports(spark):
 
 def test_a_bad_split_fails_its_checks_without_an_error(spark):
     df = spark.createDataFrame(
-        [(1, "train", 2020, 1, None), (1, "test", 2020, 0, 1.0)], "id int, split string, survey_year int, y int, w double"
+        [(1, "train", 2020, 1, None), (1, "test", 2020, 0, 1.0)],
+        "id int, split string, survey_year int, y int, w double",
     )
     checks = {name: rest for name, *rest in rows(split_audit.split_checks(df, "id", "y", "w", n_waves=2))}
     assert [name for name, (_, passed) in checks.items() if passed] == ["test_weights"]

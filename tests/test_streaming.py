@@ -4,11 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from tallywave.__main__ import main
 from tallywave.ml.ensemble import load_ensemble
 from tallywave.streaming import deliveries, interviews
 from tallywave.streaming.sinks import AppendedTable, UpsertedTable
 from tallywave.study import FEATURES
-from tests.support import rows
+from tests.support import rows, values
 from tests.transport import write_transport
 
 SCHEMA = "respondent_id long, _state long, _ststr long, _psu long, _llcpwt double, idate string, checkup1 double"
@@ -20,8 +21,9 @@ def run_with_a_crash(spark, folder, *starts, schema=SCHEMA, instalments=(EARLY,
     """Feed the instalments one by one, losing the first batch's commit record so that it is replayed."""
     for place, instalment in enumerate(instalments):
         spark.createDataFrame(instalment, schema).write.mode("append").parquet(str(folder / "landing"))
+        arriving = spark.readStream.schema(schema).parquet(str(folder / "landing"))
         for start in starts:
-            start(spark.readStream.schema(schema).parquet(str(folder / "landing")), str(folder / "out")).awaitTermination()
+            start(arriving, str(folder / "out")).awaitTermination()
         if place == 0:
             commits = list(folder.glob("out/**/commits/*0*"))
             assert commits
@@ -89,6 +91,22 @@ def test_the_newest_readable_delivery_stays_current(spark, tmp_path):
     assert rows(deliveries.set_aside(spark, out).select("file_id"), "file_id") == [(2,), (5,)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "read", "count"),
+    [
+        ("quality", "wave_2024", interviews.current_monthly_quality, "n_rows"),
+        ("deliveries", "transport_files", deliveries.current_deliveries, "n_deliveries"),
+    ],
+)
+def test_the_command_line_catches_up_and_stops(spark, tiny_dir, tmp_path, kind, table, read, count):
+    landed = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
+    landed.write.parquet(str(tmp_path / "landing"))
+    for _ in range(2):
+        assert main(["stream", tiny_dir, str(tmp_path / "landing"), str(tmp_path / "out"), kind]) == 0
+        assert sum(values(read(spark, str(tmp_path / "out")), count)) == landed.count()
+    assert not spark.streams.active and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_snapshots_bound_the_batches_that_a_reader_merges(spark, tmp_path):
     table = UpsertedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     with pytest.raises(LookupError):

@@ -150,8 +150,8 @@ def test_the_jobs_agree_with_a_plain_reader_on_the_given_files(spark, small_dir)
         if (decoded := read_transport(file["file_bytes"])) is not None:
             current[file["file_name"]] = file["file_id"]
             for place, record in enumerate(decoded, 1):
-                counts = {"record_no": place, "n_variables": len(record), "n_missing": list(record.values()).count(None)}
-                records.append(file | record | counts)
+                counts = {"n_variables": len(record), "n_missing": list(record.values()).count(None)}
+                records.append(file | record | counts | {"record_no": place})
     records.sort(key=lambda record: (record["file_id"], record["record_no"]))
     kept = [record for record in records if record["file_id"] in current.values()]
     assert 0 < len(kept) < len(records)
