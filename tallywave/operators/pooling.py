@@ -58,5 +58,10 @@ def normalize_weights(df: DataFrame, weight: str) -> DataFrame:
 
 
 def modelling_table(analysis: DataFrame, codebook: Codebook, weight: str) -> DataFrame:
-    """An analysis table with sample_weight in place of its admin, design and other weight columns."""
-    return normalize_weights(analysis, weight).drop(*codebook.admin, *codebook.design, weight)
+    """An analysis table with sample_weight in place of its admin, design and other weight columns.
+
+    The mean weight is found at once, so that writing the table year by year doesn't find it anew each time.
+    """
+    (mean,) = analysis.select(F.avg(column(weight))).first()
+    scaled = analysis.withColumn(SAMPLE_WEIGHT, F.try_divide(column(weight), F.lit(mean).cast("double")))
+    return scaled.drop(*codebook.admin, *codebook.design, weight)

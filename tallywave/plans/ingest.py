@@ -20,6 +20,7 @@ from tallywave.runtime import (
     collect_bounded,
     in_parallel,
     output_dir,
+    small_table,
     together,
     union_all,
 )
@@ -32,7 +33,7 @@ from tallywave.sources.deliveries import (
 )
 from tallywave.sources.files import Versions
 from tallywave.sources.record_store import RecordStore
-from tallywave.sources.tables import MissingWaveError, read_table, write_table
+from tallywave.sources.tables import read_table, write_table
 from tallywave.study import CODEBOOK, DESIGN
 
 MAX_YEARS = 1_000
@@ -114,28 +115,25 @@ def clean_transport_files(
         deliveries = deliveries.where(F.col(WAVE).isin(*years))
     with Versions(spark, f"{store.root}/deliveries").publish() as folder:
         waves, ledger = _decode_current(deliveries, folder)
-    if not waves:
-        raise MissingWaveError("There are no deliveries to clean.")
     outcomes = store.run(waves.get, list(waves))
     if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
         raise RuntimeError(f"Some waves could not be cleaned: {errors}")
 
-    def summarise(outcome: dict) -> DataFrame:
-        analysis = store.table(outcome["step"], "analysis")
-        return with_absent_as_null(analysis, [DESIGN.weight, "recent_checkup", "has_personal_doctor"]).agg(
-            F.lit(int(outcome["step"])).alias(WAVE),
-            F.count("*").alias("n_rows"),
-            F.lit(outcome["n_recoded"]).cast("bigint").alias("n_recoded"),
-            F.sum(DESIGN.weight).alias("weight_sum"),
-            F.avg(DESIGN.weight).alias("weight_mean"),
-            weighted_mean("recent_checkup", DESIGN.weight).alias("checkup_rate"),
-            weighted_mean("has_personal_doctor", DESIGN.weight).alias("doctor_rate"),
-        )
+    def summarise(outcome: dict) -> tuple:
+        flags = ["recent_checkup", "has_personal_doctor"]
+        analysis = with_absent_as_null(store.table(outcome["step"], "analysis"), [DESIGN.weight, *flags])
+        rates = analysis.agg(*(weighted_mean(flag, DESIGN.weight) for flag in flags)).first()
+        counts, weights = (outcome["analysis"]["rows"], outcome["n_recoded"]), outcome["weights"]
+        return int(outcome["step"]), *counts, weights["sum"], weights["mean"], *rates
 
+    schema = (
+        f"{WAVE} int, n_rows bigint, n_recoded bigint, weight_sum double, weight_mean double, "
+        "checkup_rate double, doctor_rate double"
+    )
     files = ledger.groupBy(WAVE).agg(
         (F.count("n_records") - F.count("is_superseded")).alias("n_files"), F.count("problem").alias("n_unreadable")
     )
-    return files.join(union_all(in_parallel(spark, summarise, outcomes)), WAVE)
+    return files.join(small_table(spark, in_parallel(spark, summarise, outcomes), schema), WAVE)
 
 
 def merge_redelivered_files(

@@ -54,7 +54,8 @@ class Versions:
     """A folder of numbered outputs, each of which becomes visible only once it is complete.
 
     A rerun replaces an output by publishing a newer version. Nothing is renamed or overwritten, so
-    this is safe on object stores, and readers of the older version can finish.
+    this is safe on object stores, and readers of the older version can finish. There must be only one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):

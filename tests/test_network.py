@@ -47,15 +47,17 @@ def test_gradients_match_finite_differences():
 
 
 def test_the_rate_halves_on_plateaus_and_training_stops_when_patience_ends(monkeypatch):
-    aucs = [0.6] + [0.5] * 6 + [0.7] * 40
+    aucs, waited = [0.6] + [0.5] * 6 + [0.7] * 40, []
 
-    def scripted(self):
+    def scripted(self, start_next):
+        if not start_next:
+            waited.append(len(self.history) + 1)
         return Epoch(len(self.history) + 1, 1, 1, 1, 0.5, aucs[len(self.history)], self._rate)
 
     monkeypatch.setattr(training.Training, "_run_epoch", scripted)
     run = training.Training(TINY, Schedule(learning_rate=8, min_learning_rate=1.5), None, None, 1)
     run.run()
-    assert run.best.epoch_no == 8
+    assert run.best.epoch_no == 8 and waited == [6, 13, 18, 23]
     assert [epoch.learning_rate for epoch in run.history] == [8] * 6 + [4] * 7 + [2] * 5 + [1.5] * 5
 
 

@@ -64,8 +64,8 @@ def test_running_totals_cope_with_a_hot_value_and_a_null_group(spark):
 def test_a_column_without_values_is_still_described(spark):
     df = spark.createDataFrame([(4.0, None)], "one double, none double")
     assert rows(describe.describe_columns(df, df.columns), "var_name") == [
-        ("none", 0, *[None] * 7),
-        ("one", 1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0),
+        ("none", 1, 0, *[None] * 7),
+        ("one", 1, 1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0),
     ]
 
 
