@@ -11,12 +11,15 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywave.runtime import checkpointed, parallelism
 
-BUCKETS_PER_TASK = 4
+
+def bucket_count(spark: SparkSession) -> int:
+    """Enough buckets for hashing to give every task about the same number."""
+    return max(128, 4 * parallelism(spark))
 
 
 def running_totals(
@@ -38,7 +41,8 @@ def running_totals(
     )
     inside = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {f"cum_{name}": F.col(f"cum_{name}") + F.sum(value).over(inside) for name, value in measures.items()}
-    return rows.join(offsets, "_cell").withColumns(totals).drop("_cell")
+    # Every cell has its offset; the join is outer only so that the rows can never be the broadcast side.
+    return rows.join(offsets, "_cell", "left").withColumns(totals).drop("_cell")
 
 
 def cumulative_by_value(
@@ -55,7 +59,7 @@ def cumulative_by_value(
             *(total.alias(name) for name, total in aggregates.items())
         )
     )
-    n_buckets = BUCKETS_PER_TASK * parallelism(df.sparkSession)
+    n_buckets = bucket_count(df.sparkSession)
     cuts = distinct.approxQuantile(value, [step / n_buckets for step in range(1, n_buckets)], 0.5 / n_buckets)
     bucketizer = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol="_range")
     bucket = F.coalesce(F.col("_range").cast("int"), F.lit(-1))

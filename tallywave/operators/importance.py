@@ -39,9 +39,8 @@ def merge_importances(importances: DataFrame) -> DataFrame:
     """Give every model a row for every variable that any model has, with importance 0 where it had none."""
     known = checkpointed(importances)
     models = [name for (name,) in collect_bounded(known.select(MODEL).distinct(), MAX_MODELS, "models")]
-    zeros = known.select(PARENT).distinct().select(
-        PARENT, F.explode(F.lit(models).cast("array<string>")).alias(MODEL), F.lit(0.0).alias("importance")
-    )
+    each_model = F.explode(F.lit(models).cast("array<string>")).alias(MODEL)
+    zeros = known.select(PARENT).distinct().select(PARENT, each_model, F.lit(0.0).alias("importance"))
     return known.unionByName(zeros).groupBy(PARENT, MODEL).agg(F.sum("importance").alias("importance"))
 
 

@@ -6,13 +6,12 @@ shrunk to a single row.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywave.codebook import Codebook, Design, without_nan
+from tallywave.codebook import WAVE, Codebook, Design, without_nan
 from tallywave.functions.codes import code_text, column
 from tallywave.functions.sqltext import number, quote, text
 from tallywave.functions.weighted import adjusted_skewness
@@ -54,18 +53,17 @@ def availability(cleaned: DataFrame) -> DataFrame:
 
 def wave_inventory(raw_waves: Waves) -> DataFrame:
     """For every wave and every column of any wave: whether it is there, how well filled, and how widely shared."""
-    n_waves = Counter(name for raw in raw_waves.values() for name in raw.columns)
+    names = sorted({name for raw in raw_waves.values() for name in raw.columns})
 
     def filled(raw: DataFrame) -> DataFrame:
         present = {field.name: f"count({without_nan(field)})" for field in raw.schema}
-        counts = _count_by_column(raw, list(n_waves), n_filled=[present.get(name, "NULL") for name in n_waves])
+        counts = _count_by_column(raw, names, n_filled=[present.get(name, "NULL") for name in names])
         return counts.withColumn("wave_columns", F.lit(len(present)))
 
     is_present = F.col("n_filled").isNotNull()
     having = F.count("n_filled").over(Window.partitionBy("column_name")).cast("int")
-    counts = per_wave(raw_waves, filled)
-    return counts.select(
-        counts.columns[0],
+    return per_wave(raw_waves, filled).select(
+        WAVE,
         "column_name",
         is_present.alias("is_present"),
         having.alias("n_waves"),
@@ -154,9 +152,8 @@ def range_audit(
 
 def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """n_rows for each var_name and code_value that occurs, null included."""
-    return melt(df, by, names, value="code_value").groupBy(*by, "var_name", "code_value").agg(
-        F.count("*").alias("n_rows")
-    )
+    codes = melt(df, by, names, value="code_value")
+    return codes.groupBy(*by, "var_name", "code_value").agg(F.count("*").alias("n_rows"))
 
 
 def frequency_table(df: DataFrame, names: Sequence[str], labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:

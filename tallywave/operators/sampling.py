@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywave.operators.cumulative import BUCKETS_PER_TASK, running_totals
+from tallywave.operators.cumulative import bucket_count, running_totals
 from tallywave.operators.joins import SPLIT, TEST, TRAIN
-from tallywave.runtime import collect_bounded, parallelism
+from tallywave.runtime import collect_bounded
 
 SEED = 42
 FIT = "fit"
@@ -32,7 +32,7 @@ def random_key(columns: Sequence[str], seed: int, purpose: str) -> Column:
 def _shuffled(df: DataFrame, key: str, by: Sequence[str], seed: int, purpose: str) -> DataFrame:
     """Add cum_rows, a row's position from 1 in its shuffled group, and total_rows, the group's size."""
     draw = random_key([key], seed, purpose)
-    bucket_bits = (BUCKETS_PER_TASK * parallelism(df.sparkSession) - 1).bit_length()
+    bucket_bits = (bucket_count(df.sparkSession) - 1).bit_length()
     return running_totals(df, by, F.shiftright(draw, 64 - bucket_bits), [draw, F.col(key)], {"rows": F.lit(1)})
 
 

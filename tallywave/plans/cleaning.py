@@ -88,9 +88,10 @@ def pool_waves(
     analysis, modelling = store.table(POOL, "analysis"), store.table(POOL, "modelling")
     derived = {WAVE, POOLED_WEIGHT, *(variable.name for variable in CODEBOOK.derived)}
     n_filled = count_present([name for name in analysis.columns if name not in derived])
+    # Both sides grow with the pool, though a few columns of a wide table can look small enough to broadcast.
     return (
         analysis.select(ID, POOLED_WEIGHT, n_filled.alias("n_filled"))
-        .join(modelling, ID)
+        .join(modelling.hint("merge"), ID)
         .select(ID, WAVE, STATE, POOLED_WEIGHT, SAMPLE_WEIGHT, "has_personal_doctor", "good_health", "n_filled")
     )
 

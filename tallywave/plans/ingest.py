@@ -22,7 +22,6 @@ from tallywave.runtime import (
     output_dir,
     small_table,
     together,
-    union_all,
 )
 from tallywave.sources.deliveries import (
     decode_deliveries,

@@ -18,7 +18,7 @@ from tallywave.operators.describe import modes
 from tallywave.operators.importance import MODEL, gain_importance
 from tallywave.operators.joins import split_sides
 from tallywave.operators.metrics import CUTOFF, TRUTH
-from tallywave.operators.ranking import comparable
+from tallywave.operators.ranking import COMPARED_DECIMALS
 from tallywave.plans.inputs import model_rows, study_rows
 from tallywave.runtime import checkpointed, in_parallel, output_dir, together, union_all
 from tallywave.sources.tables import read_table, write_table
@@ -39,7 +39,7 @@ def stored_ensembles(spark: SparkSession, data_dir: str, names: Sequence[str] =
 
 def predicted_class(probability: str) -> Column:
     """1 from the cutoff on. Leaf values can add up to exactly that, so rounding noise must not decide."""
-    return threshold_flag(comparable(probability), CUTOFF)
+    return threshold_flag(probability, CUTOFF - 10**-COMPARED_DECIMALS / 2)
 
 
 def score_saved_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,55 +15,54 @@ DESIGN = Design(weight="_llcpwt", stratum="_ststr", cluster="_psu")
 # The adults that one wave's weights should add up to.
 POPULATION_RANGE = (250e6, 265e6)
 
-# The publisher's codes for "don't know" and "refused" (to null) and for "none" (to 0), by the width of
-# the answer field. A code means nothing on its own: 7 is a non-answer in genhlth but "retired" in employ1.
+# The questionnaire's coded columns by kind, each list in alphabetical order. Groupings are computed by the publisher.
+ONE_DIGIT_ANSWERS = (
+    "acedeprs", "acedivrc", "acedrink", "acedrugs", "acehurt1", "acehvsex", "aceprisn", "acepunch", "aceswear",
+    "acetouch", "acetthem", "addepev3", "asthma3", "asthnow", "blind", "caregiv1", "casthdx2", "casthno2",
+    "chckdny2", "checkup1", "cvdcrhd4", "cvdinfr4", "cvdstrk3", "deaf", "decide", "diabete4", "diffalon",
+    "diffdres", "diffwalk", "ecignow3", "exerany2", "firearm5", "flushot7", "genhlth", "hadhyst2", "hadmam",
+    "hadsex", "havarth4", "hivtst7", "lastden4", "lsatisfy", "marijan1", "medcost1", "persdoc2", "persdoc3",
+    "pneuvac4", "pregnant", "renthom1", "rmvteth4", "shingle2", "smokday2", "smoke100", "sofemale", "somale",
+    "usenow3", "veteran3",
+)
+TWO_DIGIT_ANSWERS = (
+    "educa", "employ1", "hivrisk5", "howlong", "hpvadvc4", "income3", "lastsmk2", "marital", "maxdrnks", "numadult",
+    "numhhol4", "numphon4", "psatest1", "stopsmk2", "tetanus1",
+)
+COUNTS = ("avedrnk3", "avedrnk4", "children", "drnk3ge5", "menthlth", "physhlth", "poorhlth")
+FOUR_DIGIT_ANSWERS = ("alcday4", "alcday5", "diabage4", "flshtmy3", "height3", "hivtstd3", "weight2")
+SHORT_GROUPINGS = (
+    "_aidtst4", "_casthm1", "_drdxar2", "_flshot7", "_hcvu654", "_hlthpl2", "_ltasth1", "_ment14d", "_michd",
+    "_phys14d", "_pneumo3", "_rfbmi5", "_rfhlth", "_rfsmok3", "_totinda",
+)
+LONG_GROUPINGS = (
+    "_age65yr", "_age_g", "_asthms1", "_bmi5cat", "_educag", "_imprace", "_incomg", "_incomg1", "_race", "_sex",
+    "_smoker3",
+)
+
+# The codes for "don't know" and "refused" (to null) and for "none" (to 0). A code means nothing on its own:
+# 7 is a non-answer in genhlth but "retired" in employ1.
 RULES = (
-    Rule(
-        """
-        acedeprs acedivrc acedrink acedrugs acehurt1 acehvsex aceprisn acepunch aceswear acetouch acetthem
-        addepev3 asthma3 asthnow blind caregiv1 casthdx2 casthno2 chckdny2 checkup1 cvdcrhd4 cvdinfr4 cvdstrk3
-        deaf decide diabete4 diffalon diffdres diffwalk ecignow3 exerany2 firearm5 flushot7 genhlth hadhyst2
-        hadmam hadsex havarth4 hivtst7 lastden4 lsatisfy marijan1 medcost1 persdoc2 persdoc3 pneuvac4 pregnant
-        renthom1 rmvteth4 shingle2 smokday2 smoke100 sofemale somale usenow3 veteran3
-        """.split(),
-        to_null=(7, 9),
-    ),
-    Rule(
-        """
-        educa employ1 hivrisk5 howlong hpvadvc4 income3 lastsmk2 marital maxdrnks numadult numhhol4 numphon4
-        psatest1 stopsmk2 tetanus1
-        """.split(),
-        to_null=(77, 99),
-    ),
-    Rule(
-        "avedrnk3 avedrnk4 children drnk3ge5 menthlth physhlth poorhlth".split(),
-        to_null=(77, 99),
-        to_zero=(88,),
-    ),
-    Rule("alcday4 alcday5 diabage4 flshtmy3 height3 hivtstd3 weight2".split(), to_null=(7777, 9999)),
-    Rule(
-        """
-        _aidtst4 _casthm1 _drdxar2 _flshot7 _hcvu654 _hlthpl2 _ltasth1 _ment14d _michd _phys14d _pneumo3
-        _rfbmi5 _rfhlth _rfsmok3 _totinda
-        """.split(),
-        to_null=(9,),
-    ),
-    Rule(
-        "_age65yr _age_g _asthms1 _bmi5cat _educag _imprace _incomg _incomg1 _race _sex _smoker3".split(),
-        to_null=(9, 14),
-    ),
+    Rule(ONE_DIGIT_ANSWERS, to_null=(7, 9)),
+    Rule(TWO_DIGIT_ANSWERS, to_null=(77, 99)),
+    Rule(COUNTS, to_null=(77, 99), to_zero=(88,)),
+    Rule(FOUR_DIGIT_ANSWERS, to_null=(7777, 9999)),
+    Rule(SHORT_GROUPINGS, to_null=(9,)),
+    Rule(LONG_GROUPINGS, to_null=(9, 14)),
 )
 
 # Refusals that the standard rules keep as levels of their own; the demographic analysis removes them.
 REFUSAL_RULES = (Rule(["employ1", "marital"], to_null=(9,)), Rule(["_ageg5yr"], to_null=(14,)))
 
 # Fieldwork records, phone screening questions and ingredients of the weight, which no model should see.
-ADMIN_COLUMNS = """
-    _cllcpwt _dualcor _dualuse _llcpwt2 _metstat _rawrake _strwt _urbstat _wt2rake cadult1 cclghous cellfon5
-    cellsex cellsex1 cellsex2 cellsex3 celphon1 colghous cpdemo1 cpdemo1a cpdemo1b cpdemo1c cstate1 ctelenm1
-    ctelnum1 dispcode fmonth hhadult idate iday imonth iyear ladult1 landline landsex3 mscode numadult numhhol4
-    numphon4 pvtresd1 pvtresd3 qstlang qstver respslc1 safetime seqno statere1
-""".split()
+ADMIN_COLUMNS = (
+    "_cllcpwt", "_dualcor", "_dualuse", "_llcpwt2", "_metstat", "_rawrake", "_strwt", "_urbstat", "_wt2rake",
+    "cadult1", "cclghous", "cellfon5", "cellsex", "cellsex1", "cellsex2", "cellsex3", "celphon1", "colghous",
+    "cpdemo1", "cpdemo1a", "cpdemo1b", "cpdemo1c", "cstate1", "ctelenm1", "ctelnum1", "dispcode", "fmonth",
+    "hhadult", "idate", "iday", "imonth", "iyear", "ladult1", "landline", "landsex3", "mscode", "numadult",
+    "numhhol4", "numphon4", "pvtresd1", "pvtresd3", "qstlang", "qstver", "respslc1", "safetime", "seqno",
+    "statere1",
+)
 
 CODEBOOK = Codebook(
     rules=RULES,

@@ -61,7 +61,7 @@ def test_the_rate_halves_on_plateaus_and_training_stops_when_patience_ends(monke
     assert [epoch.learning_rate for epoch in run.history] == [8] * 6 + [4] * 7 + [2] * 5 + [1.5] * 5
 
 
-def test_shards_learn_an_interaction_together_whatever_the_layout(spark, monkeypatch):
+def test_shards_learn_an_interaction_together_whatever_the_layout(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(network, "MAX_SHARD_ROWS", 700)
     train = spark.range(3000).selectExpr(
         "id", "nullif(id % 3, 0) AS kind", "sin(id) AS size", "int((id % 3 = 1) = (sin(id) > 0)) AS y", "id % 5 AS w"
@@ -73,6 +73,8 @@ def test_shards_learn_an_interaction_together_whatever_the_layout(spark, monkeyp
     unseen = model.transform(train.where("w = 0")).toPandas()
     assert pairwise_auc(unseen.y, unseen.y_prob) > 0.98
     assert model.best_epoch.n_rows == 2400
+    model.save(str(tmp_path / "model"))
+    assert rows(NetworkModel.load(str(tmp_path / "model")).transform(train)) == rows(model.transform(train))
     np.testing.assert_allclose(classifier.fit(train.repartition(3)).weights, model.weights, atol=1e-4)
     with pytest.raises(ValueError, match="missing or infinite.*'w'"):
         classifier.fit(train.withColumn("w", train.w * 1e300))
