@@ -6,12 +6,14 @@ import argparse
 import importlib
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tallywave import plans
 from tallywave.plans.stored_trees import stored_ensembles
 from tallywave.plans.wave_store import WaveStore
 from tallywave.runtime import build_session, in_parallel
@@ -80,21 +82,28 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    accepted = inspect.signature(args.job).parameters
+    job = jobs()[args.job]
+    accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in ("out_dir", "model_dir") if name in accepted}
-    result = args.job(spark, args.data_dir, **options)
+    result = job(spark, args.data_dir, **options)
     if args.out_dir and "out_dir" not in accepted:
-        result = write_table(result, f"{args.out_dir}/{args.job.__name__}")
+        result = write_table(result, f"{args.out_dir}/{job.__name__}")
     result.show(args.rows, truncate=False)
     return 0
 
 
-def _job(name: str) -> Callable:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tallywave.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no job {name!r} in tallywave.plans") from error
+def jobs() -> dict[str, Callable]:
+    """The functions of `plans` that need only a session and a data folder and return a table, by 'module.function'."""
+    found = {}
+    for listed in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                found[f"{listed.name}.{name}"] = function
+    return found
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--year", type=int, default=YEARS[-1], help="the wave in data_dir whose schema the files have")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     run = command("run", _run, "run a job of tallywave.plans and show its result")
-    run.add_argument("job", type=_job, help="module and function, such as regional.state_summary")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+    run.add_argument("job", choices=jobs(), metavar="job", help="one of those listed below")
     run.add_argument("data_dir")
     run.add_argument("--out-dir", help="a new folder for the job's tables")
     run.add_argument("--model-dir", help="a saved network, for the jobs that examine one")

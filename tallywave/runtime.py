@@ -33,6 +33,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Waves that are cleaned side by side need more generated classes than the usual hundred.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
 

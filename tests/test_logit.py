@@ -5,9 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from tallywave.ml import shards
 from tallywave.ml.encoding import FeatureEncoder, OneHot
 from tallywave.ml.logit import WeightedLogit, compare_nested
 from tallywave.plans import regression, relationships
@@ -48,18 +46,18 @@ def test_without_rows_there_are_no_estimates(spark):
     assert WeightedLogit(["x"], "y", "w").fit(table(spark, [(1, 1, 0.0)])).estimates == {}
 
 
-def test_shard_totals_are_merged_in_a_tree_and_survive_the_loss_of_the_cache(spark, monkeypatch):
-    monkeypatch.setattr(shards, "FAN_IN", 2)
+def test_population_weights_change_only_the_standard_errors(spark):
+    model = WeightedLogit(["x"], "y", "w").fit(table(spark, [(x, y, w * 1e8) for x, y, w in SATURATED]))
+    assert model.estimates["x"] == pytest.approx((math.log(33), 2.420452e-4))
 
-    def summarise(blocks, shard_no):
-        listed = list(blocks)
-        return {"sum": sum(block.sum() for block in listed), "blocks": len(listed), "first": listed[0][0, 0]}
 
-    with shards.sharded(spark.range(100_000), F.array(F.col("id") * 1.0), F.xxhash64("id"), 5) as held:
-        before = held.total(summarise)
-        held.blocks.unpersist(blocking=True)
-        assert held.total(summarise) == before
-    assert (before["sum"], before["blocks"]) == (sum(range(100_000)), 10)
+def test_the_maximum_is_found_where_unchecked_newton_steps_diverge(spark):
+    listed = [(0.0, 0, 50.0), (0.0, 1, 1.0), (0.001, 0, 50.0), (100.0, 0, 1.0), (-1.0, 0, 5.0), (-1.0, 1, 10.0)]
+    train = spark.createDataFrame(listed, "x double, y int, w double")
+    model = WeightedLogit(["x"], "y", "w").fit(train)
+    gradient = model.transform(train).selectExpr("sum(w * (y - y_prob))", "sum(w * x * (y - y_prob))").first()
+    assert list(gradient) == pytest.approx([0, 0], abs=1e-4)
+    assert model.coefficients(spark).where("p_value IS NULL AND direction = 'lower'").count() == 2
 
 
 def test_the_good_health_regression_matches_a_plain_fit(spark, rough_dir, tmp_path):

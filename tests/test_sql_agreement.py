@@ -1,24 +1,21 @@
 """Every job that has a DuckDB statement beside it returns what that statement does, on damaged data."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 
 import pytest
 
-from tallywave import plans
+from tallywave.__main__ import jobs
 from tallywave.plans import inputs
 from tests.support import assert_same_table, query_duckdb
 
 
 def _pairs():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql"):
-            statements = vars(importlib.import_module(found.name))
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, job in inspect.getmembers(jobs, inspect.isfunction):
-                if jobs is not inputs and job.__module__ == jobs.__name__ and name.upper() in statements:
-                    yield pytest.param(job, statements[name.upper()], id=name)
+    for job in jobs().values():
+        beside = f"{job.__module__}_sql"
+        if job.__module__ != inputs.__name__ and importlib.util.find_spec(beside):
+            if sql := getattr(importlib.import_module(beside), job.__name__.upper(), None):
+                yield pytest.param(job, sql, id=job.__name__)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(_pairs()))
