@@ -1,4 +1,4 @@
-"""The command line: `python -m tallywave <command>`, or `spark-submit tallywave/__main__.py <command>`."""
+"""The command line: `python -m tallywave <command>`. Spark options go in `PYSPARK_SUBMIT_ARGS`."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     result = job(spark, args.data_dir, **options)
     if args.out_dir and "out_dir" not in accepted:
         result = write_table(result, f"{args.out_dir}/{job.__name__}")
-    result.show(args.rows, truncate=False)
+    result.orderBy(*result.columns).show(args.rows, truncate=False)
     return 0
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE
@@ -82,15 +82,17 @@ def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decode_current(deliveries: DataFrame, folder: str) -> tuple[dict[int, DataFrame], DataFrame]:
+def _decode_current(deliveries: DataFrame, is_wanted: Column, folder: str) -> tuple[dict[int, DataFrame], DataFrame]:
     """Store the records of the current deliveries. Returns them as raw waves, and the ledger with is_superseded.
 
     Each year's wave has just the variables that its own files have, as a wave delivered in one piece would.
+    All deliveries are inspected, wanted or not, since a file may have been sent again under a corrected year.
     """
     ledger, kinds = _write_ledger(deliveries, folder)
     superseded = broadcast_if_small(superseded_ids(ledger))
-    current = decode_deliveries(deliveries.join(superseded, "file_id", "left_anti"), kinds, ["file_id", WAVE])
-    ledger = ledger.join(superseded.withColumn("is_superseded", F.lit(True)), "file_id", "left")
+    winners = deliveries.where(is_wanted).join(superseded, "file_id", "left_anti")
+    current = decode_deliveries(winners, kinds, ["file_id", WAVE])
+    ledger = ledger.where(is_wanted).join(superseded.withColumn("is_superseded", F.lit(True)), "file_id", "left")
     in_use = ledger.select(WAVE, F.explode_outer(F.when(F.col("is_superseded").isNull(), F.col("variables"))))
     records, variables = together(
         deliveries.sparkSession,
@@ -109,11 +111,9 @@ def clean_transport_files(
 ) -> DataFrame:
     """Clean the current delivery of every file into a wave store, for `years` or all, and summarise each year."""
     store = WaveStore(spark, output_dir(spark, "waves", out_dir), replace(CODEBOOK, mixed_schemas=True))
-    deliveries = read_table(spark, data_dir, "transport_files")
-    if years is not None:
-        deliveries = deliveries.where(F.col(WAVE).isin(*years))
+    is_wanted = F.lit(True) if years is None else F.col(WAVE).isin(*years)
     with Versions(spark, f"{store.root}/deliveries").publish() as folder:
-        waves, ledger = _decode_current(deliveries, folder)
+        waves, ledger = _decode_current(read_table(spark, data_dir, "transport_files"), is_wanted, folder)
     outcomes = store.run(waves.get, list(waves))
     if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
         raise RuntimeError(f"Some waves could not be cleaned: {errors}")

@@ -61,6 +61,15 @@ def test_running_totals_cope_with_a_hot_value_and_a_null_group(spark):
     assert set(found.g) == {0, -1} and set(found.total_n) == {15_000}
 
 
+def test_one_group_with_crowded_values_is_still_spread_over_the_tasks(spark):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    df = uncoalesced.range(40_000).selectExpr("'only' AS g", "0.5D + id * 1e-12 AS x")
+    totals = cumulative_by_value(df, ["g"], "x", {"n": F.count("*")})
+    tasks = totals.select("cum_n", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.nunique() == 8 and tasks.value_counts(normalize=True).max() < 0.25
+
+
 def test_a_column_without_values_is_still_described(spark):
     df = spark.createDataFrame([(4.0, None)], "one double, none double")
     assert rows(describe.describe_columns(df, df.columns), "var_name") == [

@@ -143,6 +143,12 @@ def test_cleaning_takes_only_current_deliveries(spark, tmp_path):
     assert [status[0] for status in statuses] == list("scscsucu")
 
 
+def test_a_file_sent_again_under_another_year_leaves_its_first_year(spark, tmp_path):
+    table = delivered(spark, (1, "a", 2020, 1, batch(1)), (2, "a", 2021, 2, batch(2)))
+    table.write.parquet(str(tmp_path / "transport_files.parquet"))
+    assert ingest.clean_transport_files(spark, str(tmp_path), years=[2020]).first()[:4] == (2020, 0, 0, 0)
+
+
 def test_the_jobs_agree_with_a_plain_reader_on_the_given_files(spark, small_dir):
     files = sorted(pq.read_table(f"{small_dir}/transport_files.parquet").to_pylist(), key=lambda file: file["file_id"])
     records, current = [], {}
