@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import math
-import tempfile
+import pickle
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 _LONGEST_COMPILED_METHOD = 8000
 _SETUP_LOCK = threading.Lock()
@@ -48,19 +49,26 @@ def prepare_for_wide_rows(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session with its settings and these besides. The caller's session stays as it is."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
+    """The folder for intermediate data, made ready for checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    It is the one that `spark.checkpoint.dir` names. Where that is unset, it lies in the session's warehouse.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallywave-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str, chosen: str | None = None) -> str:
@@ -98,6 +106,22 @@ def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(side) if side.count() <= limit else side
 
 
+def shipped[T](spark: SparkSession, model: T, limit: int = MAX_BROADCAST_BYTES) -> Callable[[], T]:
+    """Broadcast a model of at most `limit` bytes. Tasks call the result to get it; a worker unpickles it once."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > limit:
+        raise ValueError(f"A model of {len(pickled):,} bytes is too large to broadcast; the limit is {limit:,}.")
+    broadcast = spark.sparkContext.broadcast({"pickled": pickled})
+
+    def fetch() -> T:
+        parcel = broadcast.value
+        if "model" not in parcel:
+            parcel["model"] = pickle.loads(parcel.pop("pickled"))
+        return parcel["model"]
+
+    return fetch
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

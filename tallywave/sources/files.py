@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tallywave.runtime import shared_dir
+
 _MARKER = "_PUBLISHED"
 _SNAPSHOT = "-snapshot"
 
@@ -24,6 +26,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark assumes for it, so that other readers open the same file."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder for the length of a block, and remove it afterwards."""
+    folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under `path`."""
     file_system, location = _locate(spark, path)

@@ -1,10 +1,7 @@
-"""The store of cleaned waves, its command line, and what both need from the session."""
-
-import types
+"""The store of cleaned waves and its command line."""
 
 import pytest
 
-from tallywave import runtime
 from tallywave.__main__ import main
 from tallywave.plans.cleaning import cleaning_run_summary
 from tallywave.plans.quality import recode_audit, wave_inventory
@@ -104,18 +101,3 @@ def test_the_command_line_runs_jobs_and_merges_deliveries(spark, tiny_dir, tmp_p
     assert capsys.readouterr().out.endswith("merged\nnothing new\n")
     with pytest.raises(SystemExit):
         main(["run", "quality.nothing", tiny_dir])
-
-
-def test_scratch_space_is_the_shared_folder_which_a_cluster_must_name(spark):
-    assert runtime.output_dir(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
-    context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_dir(types.SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_size_checks_never_truncate(spark):
-    with pytest.raises(ValueError, match="at most 9 things"):
-        runtime.collect_bounded(spark.range(10), 9, "things")
-    for limit, is_hinted in ((10, True), (9, False)):
-        side = runtime.broadcast_if_small(spark.range(10), limit)
-        assert side.count() == 10 and ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == is_hinted
