@@ -30,6 +30,7 @@ _LONGEST_NGRAM = 3
 _N_BANDS = 32
 _BATCH_BYTES = 1 << 18
 _KMEANS_STEPS = 8
+_UNUSUAL_DEVIATIONS = 6
 _SPACE = ord(" ")
 _SCATTER = np.uint32(0x9E3779B1)
 
@@ -183,24 +184,32 @@ def _centroids(labelled: DataFrame, idf: np.ndarray, k: int, sample_size: int) -
     return sorted(map(tuple, collect_bounded(clustered, MAX_CENTROIDS, "centroids")))
 
 
+def _floors(n_texts: np.ndarray, sums: np.ndarray, squares: np.ndarray, min_closeness: float) -> np.ndarray:
+    """A language's least cosine in each band, from the moments of its own texts' cosines."""
+    bands = np.flatnonzero(n_texts)
+    if not len(bands):
+        return np.zeros(_N_BANDS)
+    usual = sums[bands] / n_texts[bands]
+    deviation = np.sqrt(np.maximum(squares[bands] / n_texts[bands] - usual**2, 0))
+    floors = np.clip(usual - _UNUSUAL_DEVIATIONS * deviation, min_closeness * usual / 4, min_closeness * usual)
+    # Below the shortest band that was seen, the cosine falls with the root of the length.
+    shorter = np.sqrt(2.0) ** np.minimum(np.arange(_N_BANDS) - bands[0], 0)
+    return np.interp(np.arange(_N_BANDS), bands, floors) * shorter
+
+
 def _with_floors(model: LanguageModel, labelled: DataFrame, min_closeness: float) -> LanguageModel:
     """Set the floors from all labelled rows, and drop centroids that mostly attract other languages than theirs."""
     found = labelled.select("lang", model.identified(labelled.sparkSession, F.col("text")).alias("found"))
-    is_right = F.col("lang") == F.col("found.lang_pred")
-    figures = found.groupBy("found.centroid", "found.band").agg(
-        F.count("*"), F.count_if(is_right), F.sum(F.when(is_right, F.col("found.score")).otherwise(0.0))
-    )
-    n_rows, n_right, cosines = table = np.zeros((3, *model.floors.shape))
+    cosine = F.when(F.col("lang") == F.col("found.lang_pred"), F.col("found.score"))
+    moments = F.count("*"), F.count(cosine), F.sum(cosine), F.sum(cosine * cosine)
+    table = np.zeros((len(moments), *model.floors.shape))
+    figures = found.groupBy("found.centroid", "found.band").agg(*moments)
     for centroid, band, *values in collect_bounded(figures, model.floors.size, "length bands"):
-        table[:, centroid, band] = values
-    floors, stays = np.zeros(model.floors.shape), 2 * n_right.sum(axis=1) >= n_rows.sum(axis=1)
+        table[:, centroid, band] = [value or 0 for value in values]
+    floors, stays = np.zeros(model.floors.shape), 2 * table[1].sum(axis=1) >= table[0].sum(axis=1)
     for language in set(model.languages):
         own = np.array(model.languages) == language
-        if len(bands := np.flatnonzero(n_right[own].sum(axis=0))):
-            usual = cosines[own].sum(axis=0)[bands] / n_right[own].sum(axis=0)[bands]
-            # Below the shortest band that was seen, the cosine falls with the root of the length.
-            shorter = np.sqrt(2.0) ** np.minimum(np.arange(_N_BANDS) - bands[0], 0)
-            floors[own] = min_closeness * np.interp(np.arange(_N_BANDS), bands, usual) * shorter
+        floors[own] = _floors(*table[1:, own].sum(axis=1), min_closeness)
         stays[own] |= not stays[own].any()
     languages = [language for language, kept in zip(model.languages, stays) if kept]
     return replace(model, languages=languages, centroids=model.centroids[stays], floors=floors[stays])
@@ -213,8 +222,9 @@ def fit_language_model(
 
     The centroids are fitted on at most `sample_per_language` distinct texts of each language, drawn by their hash.
     Document frequencies and rejection floors come from all rows. A text is rejected if its cosine is less than
-    `min_closeness` times the mean of its language and length. Without rows to learn from, the model calls every
-    text `und` and rejects only those without letters.
+    `min_closeness` times the mean of its language and length; where cosines vary widely, as for a few words, that
+    floor sinks to as little as a quarter. Without rows to learn from, the model calls every text `und` and rejects
+    only those without letters.
     """
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
