@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywave.sources.deliveries import delivery_outcomes, inspect_deliveries, unreadable_deliveries
 from tallywave.streaming.sinks import AppendedTable, UpsertedTable
+from tallywave.streaming.state import with_disk_backed_state
 from tallywave.study import DESIGN
 
 DELIVERY_SCHEMA = (
@@ -36,7 +37,7 @@ def start_ledger(deliveries: DataFrame, folder: str, every: str | None = None) -
 
 def start_outcomes(spark: SparkSession, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each file name's counts and newest readable delivery up to date. Start it after `start_ledger`."""
-    entries = spark.readStream.schema(_OUTCOME_INPUTS).parquet(_ledger(spark, folder).path)
+    entries = with_disk_backed_state(spark).readStream.schema(_OUTCOME_INPUTS).parquet(_ledger(spark, folder).path)
     return _outcomes(spark, folder).start(delivery_outcomes(entries, ["n_records", "weight_sum"]), every)
 
 
