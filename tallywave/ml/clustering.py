@@ -1,27 +1,33 @@
-"""K-means on tables of profiles, such as one row of health rates per region."""
+"""K-means on tables of profiles, such as one row of health rates per region.
+
+All sizes and restarts advance together, so a step of Lloyd's algorithm is one pass however many runs there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywave.functions.codes import order_levels
 from tallywave.functions.sqltext import number, quote
 from tallywave.ml.arrays import feature_array
+from tallywave.ml.shards import Shards, Totals, sharded
 from tallywave.ml.silhouette import silhouettes
 from tallywave.operators.describe import melt
-from tallywave.operators.sampling import SEED
-from tallywave.runtime import cached, checkpointed, in_parallel, partitions_for, union_all
+from tallywave.operators.sampling import SEED, random_key
+from tallywave.runtime import checkpointed, partitions_for
 
 CLUSTER = "cluster_no"
 
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 1_000_000
+MAX_STEPS = 300
+
+_SETTLED = 1e-4
+_CANDIDATES_PER_CENTRE = 3
 
 
 def standardize(df: DataFrame, names: Sequence[str], prefix: str = "z_") -> DataFrame:
@@ -34,39 +40,86 @@ def standardize(df: DataFrame, names: Sequence[str], prefix: str = "z_") -> Data
     return df.selectExpr("*", *(f"{sql} AS {quote(name)}" for name, sql in scores.items()))
 
 
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+
+def _first_centres(sample: np.ndarray, size: int, generator: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each further centre is the best of a few points, drawn by their squared distance."""
+    centres = sample[generator.choice(len(sample), 1)]
+    while len(centres) < size and (nearest := _squared_distances(sample, centres).min(axis=0)).any():
+        candidates = sample[generator.choice(len(sample), _CANDIDATES_PER_CENTRE, p=nearest / nearest.sum())]
+        costs = np.minimum(_squared_distances(sample, candidates), nearest).sum(axis=1)
+        centres = np.vstack([centres, candidates[costs.argmin()]])
+    return centres
+
+
+def _cluster_sums(runs: dict[tuple, np.ndarray], blocks: Iterator[np.ndarray], shard_no: int) -> Totals:
+    """For each run and centre: the sum of its nearest points, then their number and their squared distance."""
+    sums = {run: np.zeros((len(centres), centres.shape[1] + 2)) for run, centres in runs.items()}
+    for points in blocks:
+        for run, centres in runs.items():
+            distances = _squared_distances(points, centres)
+            members = distances.argmin(axis=0) == np.arange(len(centres))[:, None]
+            sums[run] += members @ np.column_stack([points, np.ones(len(points)), distances.min(axis=0)])
+    return sums
+
+
+def _lloyd(points: Shards, runs: dict[tuple, np.ndarray]) -> dict[tuple, tuple[float, np.ndarray]]:
+    """Each run's mean squared distance and final centres. A run leaves the passes once its centres have settled."""
+    results = {}
+    for _ in range(MAX_STEPS):
+        for run, sums in points.total(partial(_cluster_sums, runs)).items():
+            sizes, earlier = sums[:, -2:-1], runs.pop(run)
+            centres = np.where(sizes > 0, sums[:, :-2] / np.maximum(sizes, 1), earlier)
+            results[run] = round(sums[:, -1].sum() / sizes.sum(), 9), centres
+            if np.abs(centres - earlier).max() > _SETTLED:
+                runs[run] = centres
+        if not runs:
+            break
+    return results
+
+
+def _assigned(df: DataFrame, names: Sequence[str], centres_by_size: dict[int, np.ndarray]) -> DataFrame:
+    """The rows once for each n_clusters, with the place of their nearest centre as cluster_no."""
+
+    def nearest(centres: np.ndarray) -> str:
+        terms = ([f"pow({quote(name)} - {number(x)}, 2)" for name, x in zip(names, row)] for row in centres.tolist())
+        options = (f"named_struct('distance', {' + '.join(row)}, 'place', {place})" for place, row in enumerate(terms))
+        return f"array_min(array({', '.join(options)})).place"
+
+    pairs = ", ".join(f"{size}, {nearest(centres)}" for size, centres in centres_by_size.items())
+    return df.selectExpr("*", f"stack({len(centres_by_size)}, {pairs}) AS (n_clusters, {CLUSTER})")
+
+
 def kmeans(
-    df: DataFrame, keys: Sequence[str], names: Sequence[str], sizes: Sequence[int], restarts: int = 10, seed: int = SEED
+    df: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    sizes: Sequence[int],
+    restarts: int = 10,
+    seed: int = SEED,
+    seeding_rows: int = 4096,
 ) -> DataFrame:
     """The rows once for each n_clusters in `sizes`, with their cluster_no in the best of `restarts` runs.
 
+    The first centres are drawn from a sample of at most `seeding_rows`; every step after that uses all rows.
     Clusters are numbered from 0 in the order of their smallest key. Rows are laid out by key first,
     so reruns agree however the input is partitioned.
     """
-    spark, n_rows = df.sparkSession, df.count()
-    if not n_rows:
-        return df.selectExpr("*", "0 AS n_clusters", f"0 AS {CLUSTER}")
-    n_partitions = partitions_for(spark, n_rows, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
-    laid_out = df.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-    with cached(laid_out.withColumn("_point", array_to_vector(feature_array(names)))) as points:
-        points.count()
-
-        def fit(attempt: tuple[int, int]) -> tuple[float, KMeansModel]:
-            size, restart = attempt
-            run = KMeans(k=size, seed=seed + restart, maxIter=300, featuresCol="_point", predictionCol=CLUSTER)
-            model = run.fit(points)
-            return round(model.summary.trainingCost / n_rows, 9), model
-
-        attempts = list(product(sizes, range(restarts)))
-        fits = dict(zip(attempts, in_parallel(spark, fit, attempts, threads=restarts)))
-
-        def assign(size: int) -> DataFrame:
-            _, best = min((fits[size, restart] for restart in range(restarts)), key=lambda fitted: fitted[0])
-            assigned = best.transform(points).drop("_point")
-            smallest = assigned.groupBy(CLUSTER).agg(F.min(F.struct(*keys)).alias("key")).collect()
-            order = [row[CLUSTER] for row in sorted(smallest, key=lambda row: row.key)]
-            return assigned.withColumns({"n_clusters": F.lit(size), CLUSTER: order_levels(CLUSTER, order) - 1})
-
-        return checkpointed(union_all(in_parallel(spark, assign, sizes)))
+    n_rows, point, order = df.count(), feature_array(names), random_key(keys, seed, "kmeans")
+    if not n_rows or not sizes:
+        return df.limit(0).selectExpr("*", "0 AS n_clusters", f"0 AS {CLUSTER}")
+    sample = np.array([row[0] for row in df.orderBy(order, *keys).limit(seeding_rows).select(point).collect()])
+    runs = [(size, restart) for size in sizes for restart in range(restarts)]
+    starts = {run: _first_centres(sample, run[0], np.random.default_rng([seed, *run])) for run in runs}
+    with sharded(df, point, order, partitions_for(n_rows, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)) as points:
+        fits = _lloyd(points, starts)
+    best = {size: min((fits[run] for run in runs if run[0] == size), key=lambda fit: fit[0])[1] for size in sizes}
+    smallest = _assigned(df, names, best).groupBy("n_clusters", CLUSTER).agg(F.min(F.struct(*keys)).alias("key"))
+    in_order = sorted(smallest.collect(), key=lambda row: row.key)
+    numbered = {size: best[size][[row[CLUSTER] for row in in_order if row.n_clusters == size]] for size in sizes}
+    return checkpointed(_assigned(df, names, numbered))
 
 
 def cluster_quality(clusterings: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -6,11 +6,13 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallywave.ml.arrays import as_matrix
 from tallywave.runtime import cached
@@ -20,6 +22,8 @@ BLOCK_ROWS = 16_384
 # No task, and no collect, receives many more partial results than this.
 FAN_IN = 32
 
+_BLOCKS = "number bigint, block binary"
+
 Totals = dict[str, np.ndarray | float]
 
 
@@ -38,29 +42,59 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _as_row(_add(part.as_py() for batch in batches for part in batch["total"]))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     rest = None
     for batch in batches:
         rows = as_matrix(batch[0]) if rest is None else np.vstack([rest, as_matrix(batch[0])])
         *full, rest = np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
-        yield from (pa.record_batch({"block": [pickle.dumps(block)]}) for block in full)
+        yield from full
     if rest is not None:
-        yield pa.record_batch({"block": [pickle.dumps(rest)]})
+        yield rest
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, block in enumerate(_blocks_of(batches)):
+        yield pa.record_batch({"number": [number], "block": [pickle.dumps(block)]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
 
 class Shards:
-    """Partitions of rows, each held as blocks of at most `BLOCK_ROWS` that a task reads one by one."""
+    """Partitions of rows, each held as numbered blocks of at most `BLOCK_ROWS` that a task reads one by one."""
 
     def __init__(self, blocks: DataFrame, count: int):
         self.blocks = blocks
         self.count = count
 
+    @cached_property
+    def n_blocks(self) -> int:
+        """How many blocks the longest shard has."""
+        return (self.blocks.agg(F.max("number")).first()[0] or 0) + 1
+
+    def stretches(self, n_blocks: int) -> list[Shards]:
+        """The same shards in instalments: the first `n_blocks` of each, then the next, and so on."""
+        if self.n_blocks <= n_blocks:
+            return [self]
+        starts, number = range(0, self.n_blocks, n_blocks), F.col("number")
+        return [Shards(self.blocks.where(number.between(start, start + n_blocks - 1)), self.count) for start in starts]
+
+    def redealt(self, deal: Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]], count: int) -> Shards:
+        """`count` new shards of the numbered blocks that `deal` makes of each block. Equal numbers meet in one."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                numbers, parts = zip(*deal(block))
+                yield pa.record_batch({"number": numbers, "block": [*map(pickle.dumps, parts)]})
+
+        return Shards(self.blocks.mapInArrow(run, _BLOCKS).repartition(count, "number"), count)
+
     def total(self, summarise: Callable[[Iterator[np.ndarray], int], Totals]) -> Totals:
         """Call `summarise(blocks, shard_no)` on every shard and add up the results in a tree, in a fixed order."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
-            yield _as_row(summarise(blocks, TaskContext.get().partitionId()))
+            yield _as_row(summarise(_unpack(batches), TaskContext.get().partitionId()))
 
         schema = "shard bigint, total binary"
         parts, n_parts = self.blocks.mapInArrow(run, schema), self.count
@@ -70,6 +104,11 @@ class Shards:
         return _add(row.total for row in parts.collect())
 
 
+def shards_in_place(df: DataFrame, values: Column) -> Shards:
+    """The array `values` of a stored table, with its partitions as shards. Nothing is shuffled or cached."""
+    return Shards(df.select(values.alias("values")).mapInArrow(_pack, _BLOCKS), df.rdd.getNumPartitions())
+
+
 @contextmanager
 def sharded(df: DataFrame, values: Column, order: Column, count: int) -> Iterator[Shards]:
     """Deal the rows into `count` shards by the hash `order`, and cache their array `values` in that order.
@@ -77,5 +116,5 @@ def sharded(df: DataFrame, values: Column, order: Column, count: int) -> Iterato
     A shard that is lost with its executor is rebuilt exactly as it was.
     """
     dealt = df.repartition(count, order).sortWithinPartitions(order)
-    with cached(dealt.select(values.alias("values")).mapInArrow(_pack, "block binary")) as blocks:
+    with cached(dealt.select(values.alias("values")).mapInArrow(_pack, _BLOCKS)) as blocks:
         yield Shards(blocks, count)

@@ -135,7 +135,7 @@ def approx_auc(scores: DataFrame, by: Sequence[str], max_gap: float = 0.004, bin
     is_loose = F.coalesce(F.col("gap") > max_gap, F.lit(False))
     loose = estimates.where(is_loose).drop("auc")
     if not loose.isEmpty():
-        exact = evaluate(scores, by).select(*by, "auc")
+        exact = evaluate(scores.join(loose.select(*by), list(by), "left_semi"), by).select(*by, "auc")
         estimates = estimates.where(~is_loose).unionByName(loose.join(exact, list(by)).withColumn("gap", F.lit(0.0)))
     return estimates.selectExpr(
         *by,

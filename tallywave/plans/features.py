@@ -6,6 +6,7 @@ All statistics are unweighted and come from the training rows; test rows affect
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +83,12 @@ _PERSON_INDICES = (
 _YEAR_INDEX = Embedded(WAVE, "year_index", size=len(YEARS), dimensions=3, offset=YEARS[0] - 1)
 _INDICES = (*_PERSON_INDICES, _YEAR_INDEX)
 _DENSE_FLAGS = (*map(ModeFilled, (*ACCESS_FEATURES, "has_depression")), BMI_MISSING)
-EMBEDDING_BRANCHES = (_PERSON_INDICES, (_YEAR_INDEX, *_DENSE_FLAGS, _BMI_Z))
+
+
+def embedding_branches(last_year: int = YEARS[-1]) -> tuple[Sequence[Treatment], ...]:
+    """The inputs of the embedding network's two branches, with an index of its own for each year up to the last."""
+    year_index = replace(_YEAR_INDEX, size=max(last_year, YEARS[-1]) - _YEAR_INDEX.offset)
+    return _PERSON_INDICES, (year_index, *_DENSE_FLAGS, _BMI_Z)
 
 
 def input_lineage(spark: SparkSession, encoding: Encoding) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The study's row sets, as lazy plans over the raw waves that scan only the columns asked for."""
+"""The study's row sets, as lazy plans over raw or stored waves that scan only the columns asked for."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tallywave.operators.cleaning import clean_wave, complete_cases, missing_ind
 from tallywave.operators.joins import SPLIT, mark_holdout, split_sides
 from tallywave.operators.pooling import SAMPLE_WEIGHT, normalize_weights, pool_weights, stack_waves
 from tallywave.runtime import checkpointed
+from tallywave.sources.files import exists
 from tallywave.sources.tables import read_table, read_waves
 from tallywave.study import (
     CODEBOOK,
@@ -24,14 +25,12 @@ from tallywave.study import (
     LABEL,
     MODEL_CODEBOOK,
     SCORE,
-    YEARS,
 )
 
 _MARKED_WHEN_MISSING = ("has_health_plan", "cost_barrier")
 _STUDY_SOURCES = (
     ID,
-    DESIGN.weight,
-    DESIGN.stratum,
+    *DESIGN,
     *HABITS,
     *(name for name in FEATURES if name != WAVE and not name.endswith("_missing")),
 )
@@ -39,8 +38,8 @@ _STUDY_SOURCES = (
 
 def pooled_rows(spark: SparkSession, data_dir: str, columns: Sequence[str], codebook: Codebook = CODEBOOK) -> DataFrame:
     """All rows of all waves with their year, the cleaned `columns`, the survey weight and pooled_weight."""
-    stacked = stack_waves(read_waves(spark, data_dir, YEARS), codebook, [*columns, DESIGN.weight])
-    return pool_weights(stacked, DESIGN.weight, len(YEARS))
+    waves = read_waves(spark, data_dir)
+    return pool_weights(stack_waves(waves, codebook, [*columns, DESIGN.weight]), DESIGN.weight, len(waves))
 
 
 def with_target(df: DataFrame) -> DataFrame:
@@ -62,14 +61,19 @@ def study_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Wave-specific questions are harmonised before the waves are stacked, so they never need a join.
     """
-    stacked = stack_waves(read_waves(spark, data_dir, YEARS), MODEL_CODEBOOK, _STUDY_SOURCES)
+    stacked = stack_waves(read_waves(spark, data_dir), MODEL_CODEBOOK, _STUDY_SOURCES)
     return _with_study_columns(normalize_weights(stacked, DESIGN.weight))
 
 
 def model_rows(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (*FEATURES, LABEL, SAMPLE_WEIGHT)
 ) -> DataFrame:
-    """The labelled respondents with their side of the saved train/test split, and `columns`."""
+    """The labelled respondents with their side of the saved train/test split, and `columns`.
+
+    `data_dir` is a folder that `shared_split` wrote, or else one of waves with the list `holdout_ids`.
+    """
+    if exists(spark, f"{data_dir}/rows/_SUCCESS"):
+        return spark.read.parquet(f"{data_dir}/rows").select(ID, SPLIT, *columns)
     labelled = complete_cases(study_rows(spark, data_dir), [LABEL]).select(ID, *columns)
     return mark_holdout(labelled, read_table(spark, data_dir, "holdout_ids"), ID).select(ID, SPLIT, *columns)
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 256 << 20
 
-_LONGEST_COMPILED_METHOD = 8000
+_USUAL_FIT_PARTITIONS = 8
 _SETUP_LOCK = threading.Lock()
 
 
@@ -36,19 +36,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Waves that are cleaned side by side need more generated classes than the usual hundred.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # The JVM doesn't compile longer methods, so a fused stage over a hundred columns would run ten times slower.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Unless the session says otherwise, stop fusing a stage once its code is too long for the JVM to compile.
-
-    Expressions over a hundred columns pass that limit, and would be interpreted, ten times slower.
-    """
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
-
-
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of the session with its settings and these besides. The caller's session stays as it is."""
     sibling = spark.newSession()
@@ -127,10 +120,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def partitions_for(spark: SparkSession, n_rows: int, at_least: int, at_most: int) -> int:
-    """Partitions for an iterative fit: one per core while each keeps `at_least` rows, more beyond `at_most`."""
-    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / at_least))
-    return max(1, by_cores, math.ceil(n_rows / at_most))
+def partitions_for(n_rows: int, at_least: int, at_most: int) -> int:
+    """Partitions for an iterative fit: up to eight while each keeps `at_least` rows, and more beyond `at_most`.
+
+    Fits draw their random numbers by partition, so the count follows the rows alone and never the cluster.
+    """
+    return max(1, min(_USUAL_FIT_PARTITIONS, math.ceil(n_rows / at_least)), math.ceil(n_rows / at_most))
 
 
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, threads: int = 8) -> list:

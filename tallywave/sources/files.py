@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The paths that match a glob pattern, sorted and without their scheme."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(PurePosixPath(found.getPath().toUri().getPath()) for found in file_system.globStatus(location) or ())
+
+
+def versioned_folders(spark: SparkSession, pattern: str) -> set[str]:
+    """The names of the folders that match a glob pattern and hold a published version (see `Versions`)."""
+    return {marker.parts[-3] for marker in matching(spark, f"{pattern}/*/{_MARKER}")}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host that Spark assumes for it, so that other readers open the same file."""
     file_system, location = _locate(spark, path)
@@ -84,8 +96,7 @@ class Versions:
 
     def published(self) -> dict[int, str]:
         """The folders of the complete versions by their number, oldest first."""
-        file_system, pattern = _locate(self.spark, f"{self.root}/*/{_MARKER}")
-        names = sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+        names = [marker.parent.name for marker in matching(self.spark, f"{self.root}/*/{_MARKER}")]
         return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
 
     def current(self) -> str | None:

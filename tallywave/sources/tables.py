@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE, without_nan
 from tallywave.functions.sqltext import quote
-from tallywave.runtime import in_parallel, prepare_for_wide_rows
-from tallywave.sources.files import exists
+from tallywave.runtime import in_parallel
+from tallywave.sources.files import Versions, exists, matching, versioned_folders
 from tallywave.sources.xport_source import read_xport
+from tallywave.study import YEARS
 
 _IDS_PER_YEAR = 10**13
+_ANY_YEAR = "[0-9]" * 4
 
 
 class MissingWaveError(LookupError):
@@ -30,19 +32,29 @@ def read_wave(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """One year's raw records with their own schema, from `wave_<year>.parquet` or else `wave_<year>.xpt`.
 
     A transport file has no ids, so its records get a respondent_id made of year and position.
+    If `data_dir` is a wave store, the year's cleaned records stand in; cleaning them again changes nothing.
     """
-    prepare_for_wide_rows(spark)
     stem = f"{data_dir}/wave_{year}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
     if exists(spark, f"{stem}.xpt"):
         respondent_id = (F.col("record_no") + year * _IDS_PER_YEAR).alias("respondent_id")
         return read_xport(spark, f"{stem}.xpt").select(respondent_id, "*").drop("record_no")
+    if stored := Versions(spark, f"{data_dir}/{year}").current():
+        return spark.read.parquet(f"{stored}/analysis").drop(WAVE)
     raise MissingWaveError(f"Wave {year} is missing: found neither {stem}.parquet nor {stem}.xpt.")
 
 
-def read_waves(spark: SparkSession, data_dir: str, years: Sequence[int]) -> dict[int, DataFrame]:
-    """The raw waves by year. A missing one is an error that names it."""
+def wave_years(spark: SparkSession, data_dir: str) -> list[int]:
+    """The years that a wave store holds; for a folder of raw waves, the study's years and any others that it has."""
+    stored = versioned_folders(spark, f"{data_dir}/{_ANY_YEAR}")
+    raw = (path.stem.removeprefix("wave_") for path in matching(spark, f"{data_dir}/wave_{_ANY_YEAR}.{{parquet,xpt}}"))
+    return sorted({*map(int, stored or YEARS), *map(int, raw)})
+
+
+def read_waves(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> dict[int, DataFrame]:
+    """The waves of `years`, by default of all `wave_years`. A missing one is an error that names it."""
+    years = years or wave_years(spark, data_dir)
     return dict(zip(years, in_parallel(spark, lambda year: read_wave(spark, data_dir, year), years)))
 
 

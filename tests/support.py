@@ -1,6 +1,9 @@
 """Comparisons, and plain definitions of the statistics that the library computes in cleverer ways."""
 
+import contextlib
+import io
 import math
+import re
 from itertools import combinations
 from pathlib import Path
 
@@ -19,6 +22,13 @@ def values(df, column):
     return [value for (value,) in df.select(column).collect()]
 
 
+def plan_nodes(df, name):
+    """The details of each node with this name in the physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return [node for node in printed.getvalue().split("\n\n") if re.match(rf"\s*\(\d+\) {name}\b", node)]
+
+
 def query_duckdb(data_dir, sql):
     """Run a statement over the folder's tables and return an Arrow table."""
     with duckdb.connect() as connection:

@@ -6,12 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallywave.ml import logit
 from tallywave.ml.encoding import FeatureEncoder, OneHot
 from tallywave.ml.logit import WeightedLogit, compare_nested
 from tallywave.plans import regression, relationships
 from tallywave.plans.features import dummy_design
 from tallywave.plans.inputs import model_rows, pooled_rows
-from tests.support import newton_logit, rows
+from tests.support import newton_logit, rows, values
 
 SATURATED = [(0, 0, 1.4), (0, 0, 0.4), (0, 1, 0.6), (1, 0, 0.3), (1, 1, 2.2), (1, 1, 1.1)]
 
@@ -31,6 +32,10 @@ def test_a_saturated_model_has_the_closed_form_and_drops_dependent_terms(spark):
     assert (*model.statistics[:2], model.aic) == pytest.approx((6, -2.382214, 8.764428))
     assert model.coefficients(spark, with_dropped=True).where("coefficient IS NULL").count() == 3
     assert model.transform(train).first()[-2:] == pytest.approx((0.25, 0))
+    assert values(model.coefficients(spark), "odds_ratio") == pytest.approx([0.6 / 1.8, (3.3 / 0.3) / (0.6 / 1.8)])
+    null_likelihood, likelihood = 0.65**3.9 * 0.35**2.1, 0.75**1.8 * 0.25**0.6 * (1 / 12) ** 0.3 * (11 / 12) ** 3.3
+    cox_snell = compare_nested(spark, {"only": model}).first().cox_snell_r2
+    assert cox_snell == pytest.approx(1 - (null_likelihood / likelihood) ** (2 / 6))
 
 
 def test_a_separating_level_still_reaches_the_supremum(spark):
@@ -51,13 +56,23 @@ def test_population_weights_change_only_the_standard_errors(spark):
     assert model.estimates["x"] == pytest.approx((math.log(33), 2.420452e-4))
 
 
-def test_the_maximum_is_found_where_unchecked_newton_steps_diverge(spark):
+def test_the_maximum_is_found_where_unchecked_newton_steps_diverge(spark, monkeypatch):
     listed = [(0.0, 0, 50.0), (0.0, 1, 1.0), (0.001, 0, 50.0), (100.0, 0, 1.0), (-1.0, 0, 5.0), (-1.0, 1, 10.0)]
     train = spark.createDataFrame(listed, "x double, y int, w double")
     model = WeightedLogit(["x"], "y", "w").fit(train)
     gradient = model.transform(train).selectExpr("sum(w * (y - y_prob))", "sum(w * x * (y - y_prob))").first()
     assert list(gradient) == pytest.approx([0, 0], abs=1e-4)
-    assert model.coefficients(spark).where("p_value IS NULL AND direction = 'lower'").count() == 2
+    x, y, w = np.array(listed).T
+    design, estimate = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
+    for _ in range(600):
+        p = 1 / (1 + np.exp(-design @ estimate))
+        covariance = np.linalg.inv((design.T * w * p * (1 - p)) @ design)
+        estimate += 0.1 * covariance @ (design.T @ (w * (y - p)))
+    np.testing.assert_allclose(list(model.estimates.values()), np.c_[estimate, np.diag(covariance) ** 0.5], rtol=1e-5)
+
+    monkeypatch.setattr(logit, "MAX_CHECKED_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="hasn't converged"):
+        WeightedLogit(["x"], "y", "w").fit(train)
 
 
 def test_the_good_health_regression_matches_a_plain_fit(spark, rough_dir, tmp_path):
@@ -89,3 +104,28 @@ def test_the_nested_models_match_a_plain_fit(spark, small_dir):
     expected = pd.Series(1 / (1 + np.exp(-design[odds.term].to_numpy() @ coefficients)), frame.respondent_id)
     found = dict(rows(scores.select("respondent_id", "y_prob")))
     assert found == pytest.approx(expected[(frame.split == "test").to_numpy()].to_dict())
+
+
+def test_design_based_tests_match_a_plain_sandwich(spark, small_dir, tmp_path):
+    columns = ["survey_year", "_ststr", "_psu", "prev_health_high", "sample_weight"]
+    terms = dummy_design(spark, small_dir).select("respondent_id", "active_terms")
+    frame = model_rows(spark, small_dir, columns).join(terms, "respondent_id").toPandas().dropna()
+    frame = frame[(frame.split == "train") & (frame.sample_weight > 0)]
+    found = regression.design_based_predictor_tests(spark, small_dir, str(tmp_path)).collect()
+    odds = spark.read.parquet(str(tmp_path / "odds_ratios")).toPandas()
+    x, y, w = frame.active_terms.str.get_dummies(",")[odds.term], frame.prev_health_high, frame.sample_weight
+    estimate = newton_logit(x, y, w)[0]
+    p = 1 / (1 + np.exp(-x @ estimate))
+    bread, meat = np.linalg.inv((x.T * (w * p * (1 - p))) @ x), 0
+    scores = x.mul(w * (y - p), axis=0).groupby([frame[name] for name in columns[:3]]).sum()
+    for _, z in scores.groupby(level=[0, 1]):
+        meat += len(z) * np.cov(z.T) if len(z) > 1 else np.outer(z, z)
+    covariance = bread @ meat @ bread
+    np.testing.assert_allclose(odds.std_error, np.diag(covariance) ** 0.5, rtol=1e-7)
+    assert sum(row.n_terms for row in found) == len(odds) - 1
+    for feature, n_rows, n_terms, statistic, p_value in found:
+        own = (odds.term.str.rpartition("_")[0] == feature).to_numpy()
+        expected = estimate[own] @ np.linalg.solve(covariance[own][:, own], estimate[own])
+        assert (n_rows, n_terms, statistic) == pytest.approx((len(frame), own.sum(), expected))
+        if n_terms == 1:
+            assert p_value == pytest.approx(max(math.erfc(math.sqrt(statistic / 2)), 0.001))
