@@ -20,6 +20,7 @@ from tallywave.runtime import build_session, in_parallel
 from tallywave.sources.record_store import RecordStore
 from tallywave.sources.tables import MissingWaveError, read_table, read_wave, write_table
 from tallywave.streaming import deliveries, interviews
+from tallywave.streaming.state import with_few_state_partitions
 from tallywave.study import YEARS
 
 
@@ -66,7 +67,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
         if args.every:
             queries.append(deliveries.start_ledger(files, *output))
     else:
-        raw = spark.readStream.schema(read_wave(spark, args.data_dir, args.year).schema).parquet(args.landing)
+        schema = read_wave(spark, args.data_dir, args.year).schema
+        raw = with_few_state_partitions(spark).readStream.schema(schema).parquet(args.landing)
         starts = {
             "cleaning": lambda: interviews.start_cleaning(raw, args.year, *output),
             "quality": lambda: interviews.start_monthly_quality(raw, *output),
@@ -135,9 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     run.add_argument("job", choices=jobs(), metavar="job", help="one of those listed below")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help="a folder of raw waves, a store of cleaned ones, or for models a written split")
     run.add_argument("--out-dir", help="a new folder for the job's tables")
-    run.add_argument("--model-dir", help="a saved network, for the jobs that examine one")
+    run.add_argument("--model-dir", help="the saved network or folder of models, for the jobs that examine them")
     run.add_argument("--rows", type=int, default=60, help="how many rows to show")
     return parser
 

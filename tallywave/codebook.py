@@ -6,6 +6,7 @@ renamed and rotated between waves. Whatever a wave lacks is skipped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
 
-from tallywave.functions.sqltext import is_in, number, quote
+from tallywave.functions.sqltext import is_in, number, quote, text
 from tallywave.runtime import collect_bounded
 
 WAVE = "survey_year"
@@ -122,8 +123,8 @@ class Codebook:
     out of modelling tables. `key_variables` get a distribution in quality reports, and values
     outside `ranges` or equal to one of the `top_codes` are counted there.
 
-    Set `mixed_schemas` for a wave that was put together from files with schemas of their own. Each row
-    then takes the first source that it has a value for.
+    A wave that was put together from files with schemas of their own needs a `layout_column`, which lists
+    the `alternative_sources` that a row's file has. Each row then takes the first source that its file has.
     """
 
     rules: Sequence[Rule] = ()
@@ -133,7 +134,7 @@ class Codebook:
     key_variables: Sequence[str] = ()
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     top_codes: Mapping[str, float] = field(default_factory=dict)
-    mixed_schemas: bool = False
+    layout_column: str | None = None
 
     @classmethod
     def from_table(cls, entries: DataFrame) -> Codebook:
@@ -156,6 +157,12 @@ class Codebook:
         """The names of the derived flags."""
         return list(dict.fromkeys(variable.name for variable in self.derived if isinstance(variable, Flag)))
 
+    @property
+    def alternative_sources(self) -> list[str]:
+        """The columns that are one of several from which a variable can be derived."""
+        n_sources = Counter(variable.name for variable in self.derived for _ in variable.sources)
+        return [source for variable in self.derived for source in variable.sources if n_sources[variable.name] > 1]
+
     def dtype(self, name: str) -> str:
         """The type that a variable has in a wave that didn't ask for it."""
         return next((variable.dtype for variable in self.derived if variable.name == name), "double")
@@ -173,15 +180,19 @@ class Codebook:
         return found
 
     def cleaned_sql(self, schema: StructType) -> dict[str, str]:
-        """SQL for every cleaned column of a raw wave, followed by the variables that it can derive."""
-        cleaned = {column.name: without_nan(column) for column in schema}
+        """SQL for every cleaned column of a wave, followed by the variables that it lacks but can derive."""
+        cleaned = {column.name: without_nan(column) for column in schema if column.name != self.layout_column}
         for name, (to_null, to_zero) in self.hits(schema).items():
             cleaned[name] = f"IF({to_null}, NULL, IF({to_zero}, 0, {cleaned[name]}))"
         derived = {}
         for variable in self.derived:
             for source in variable.sources:
-                if source in cleaned:
-                    derived.setdefault(variable.name, []).append(variable.sql(cleaned[source]))
+                if source in cleaned and (variable.name not in cleaned or variable.name in variable.sources):
+                    derived.setdefault(variable.name, {}).setdefault(source, variable.sql(cleaned[source]))
         for name, candidates in derived.items():
-            cleaned[name] = f"coalesce({', '.join(candidates)})" if self.mixed_schemas else candidates[0]
+            cleaned[name] = next(iter(candidates.values()))
+            if self.layout_column and len(candidates) > 1:
+                layout = quote(self.layout_column)
+                cases = (f"WHEN array_contains({layout}, {text(key)}) THEN {sql}" for key, sql in candidates.items())
+                cleaned[name] = f"CASE {' '.join(cases)} END"
         return cleaned

@@ -57,11 +57,12 @@ def normalize_weights(df: DataFrame, weight: str) -> DataFrame:
     return df.withColumn(SAMPLE_WEIGHT, F.try_divide(column(weight), df.select(F.avg(column(weight))).scalar()))
 
 
-def modelling_table(analysis: DataFrame, codebook: Codebook, weight: str) -> DataFrame:
+def modelling_table(analysis: DataFrame, codebook: Codebook, weight: str, mean: float | None = None) -> DataFrame:
     """An analysis table with sample_weight in place of its admin, design and other weight columns.
 
-    The mean weight is found at once, so that writing the table year by year doesn't find it anew each time.
+    Unless the `mean` weight is known, it is found at once, so that writing year by year doesn't find it each time.
     """
-    (mean,) = analysis.select(F.avg(column(weight))).first()
+    if mean is None:
+        (mean,) = analysis.select(F.avg(column(weight))).first()
     scaled = analysis.withColumn(SAMPLE_WEIGHT, F.try_divide(column(weight), F.lit(mean).cast("double")))
     return scaled.drop(*codebook.admin, *codebook.design, weight)

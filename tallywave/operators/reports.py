@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywave.codebook import WAVE, Codebook
 from tallywave.functions.codes import code_text
@@ -72,12 +73,18 @@ def wave_report(cleaned: DataFrame, raw_columns: Sequence[str], codebook: Codebo
     return union_all(sections)
 
 
-def recoding_report(raw: DataFrame, codebook: Codebook) -> DataFrame:
-    """A raw wave's own sections: its rows (raw), and the codes that cleaning replaces in each variable (recoded)."""
+def recoding_tallies(schema: StructType, codebook: Codebook) -> dict[tuple[str, str, str], str]:
+    """SQL aggregates for a raw wave's own sections: its rows (raw), and each variable's codes to replace (recoded)."""
     tallies = {("raw", "all", "rows"): "count(*)"}
-    for name, hit in codebook.hits(raw.schema).items():
+    for name, hit in codebook.hits(schema).items():
         tallies["recoded", name, "n_recoded"] = f"count(IF({hit.to_null} OR {hit.to_zero}, 1, NULL))"
-    return _as_rows(raw, tallies).where("section = 'raw' OR metric_value > 0")
+    return tallies
+
+
+def recoding_report(spark: SparkSession, counts: Mapping[tuple[str, str, str], int]) -> DataFrame:
+    """The values of `recoding_tallies` as report rows, without the variables in which nothing was replaced."""
+    rows = [(*key, float(count)) for key, count in counts.items() if count or key[0] == "raw"]
+    return small_table(spark, rows, "section string, var_name string, metric string, metric_value double").coalesce(1)
 
 
 def validation_report(cleaned: DataFrame, codebook: Codebook) -> DataFrame:

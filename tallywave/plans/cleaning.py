@@ -15,10 +15,10 @@ from tallywave.operators.cleaning import count_recodes, with_absent_as_null
 from tallywave.operators.pooling import POOLED_WEIGHT, SAMPLE_WEIGHT, absent_variables, stack_waves
 from tallywave.operators.quality import value_counts
 from tallywave.plans.inputs import study_rows
-from tallywave.plans.wave_store import POOL, WaveStore
+from tallywave.plans.wave_store import POOL, WaveStore, raise_failures
 from tallywave.runtime import in_parallel, output_dir, small_table, union_all
-from tallywave.sources.tables import read_table, read_wave, read_waves, write_table
-from tallywave.study import BMI, CODEBOOK, ID, LABEL, RENAMED_QUESTIONS, SCORE, STATE, YEARS
+from tallywave.sources.tables import read_table, read_wave, read_waves, wave_years, write_table
+from tallywave.study import BMI, CODEBOOK, ID, LABEL, RENAMED_QUESTIONS, SCORE, STATE
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,21 @@ log = logging.getLogger(__name__)
 _RULE_EXAMPLES = ("genhlth", "physhlth", "children", "employ1", "weight2", "_rfsmok3", "_educag")
 
 
-def _cleaned_store(spark: SparkSession, data_dir: str, out_dir: str | None, years: Sequence[int]) -> WaveStore:
+def _cleaned_store(spark: SparkSession, data_dir: str, out_dir: str | None, years: Sequence[int] | None) -> WaveStore:
     store = WaveStore(spark, output_dir(spark, "waves", out_dir))
-    store.run(partial(read_wave, spark, data_dir), years)
+    store.run(partial(read_wave, spark, data_dir), years or wave_years(spark, data_dir))
+    return store
+
+
+def _pooled_store(spark: SparkSession, data_dir: str, out_dir: str | None, years: Sequence[int] | None) -> WaveStore:
+    """A wave that fails is an error here, even if an earlier run left a version of it that could be pooled."""
+    store = WaveStore(spark, output_dir(spark, "waves", out_dir))
+    raise_failures(store.run(partial(read_wave, spark, data_dir), years or wave_years(spark, data_dir), pool=True))
     return store
 
 
 def clean_waves(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Clean and store each wave, and return the key answers, flags and weight of every stored respondent.
 
@@ -57,7 +64,7 @@ def clean_waves(
 def cleaning_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and store each wave, and return the run summary: status, shapes, codes replaced and warnings."""
     rows = []
-    for outcome in _cleaned_store(spark, data_dir, out_dir, YEARS).summary():
+    for outcome in _cleaned_store(spark, data_dir, out_dir, None).summary():
         shapes = [outcome.get(name, {}) for name in ("raw", "analysis", "modelling")]
         rows.append(
             (
@@ -77,14 +84,13 @@ def cleaning_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def pool_waves(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = YEARS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Clean the waves, store their pool, and return each respondent's weights from the two pooled tables.
 
     n_filled counts a respondent's values among the raw columns that survive pooling.
     """
-    store = _cleaned_store(spark, data_dir, out_dir, years)
-    store.pool(years)
+    store = _pooled_store(spark, data_dir, out_dir, years)
     analysis, modelling = store.table(POOL, "analysis"), store.table(POOL, "modelling")
     derived = {WAVE, POOLED_WEIGHT, *(variable.name for variable in CODEBOOK.derived)}
     n_filled = count_present([name for name in analysis.columns if name not in derived])
@@ -101,8 +107,8 @@ def add_new_wave(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Stages 'added' and 'rerun' are equal, because adding a year that is already stored replaces it.
     """
-    *earlier, latest = YEARS
-    store = _cleaned_store(spark, data_dir, out_dir, earlier)
+    *earlier, latest = wave_years(spark, data_dir)
+    store = _pooled_store(spark, data_dir, out_dir, earlier)
 
     def stored_weights(stage: str) -> DataFrame:
         pooled = store.table(POOL, "analysis").groupBy(WAVE)
@@ -113,7 +119,6 @@ def add_new_wave(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             .select(F.lit(stage).alias("stage"), "*")
         )
 
-    store.pool(earlier)
     stages = [stored_weights("before")]
     for stage in ("added", "rerun"):
         store.add_wave(latest, read_wave(spark, data_dir, latest))
@@ -129,13 +134,13 @@ def recode_by_codebook(
     """Recode the waves by the codebook table alone; returns `columns` and each row's number of replacements."""
     codebook = Codebook.from_table(read_table(spark, data_dir, "codebook"))
     kept = [*columns, "n_to_null", "n_to_zero"]
-    counted = {year: count_recodes(raw, codebook) for year, raw in read_waves(spark, data_dir, YEARS).items()}
+    counted = {year: count_recodes(raw, codebook) for year, raw in read_waves(spark, data_dir).items()}
     return stack_waves(counted, codebook, [ID, *kept]).select(ID, WAVE, *kept)
 
 
 def stack_renamed_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions that were renamed or rotated, each under one name. Those that a wave lacks are logged."""
-    waves = read_waves(spark, data_dir, YEARS)
+    waves = read_waves(spark, data_dir)
     codebook = CODEBOOK.extended(derived=RENAMED_QUESTIONS)
     names = [question.name for question in RENAMED_QUESTIONS]
     for year, absent in absent_variables(waves, codebook, names).items():

@@ -12,7 +12,7 @@ from tallywave.operators.estimates import flag_tally
 from tallywave.operators.pooling import POOLED_WEIGHT, per_wave
 from tallywave.plans.inputs import pooled_rows, with_target
 from tallywave.sources.tables import read_waves
-from tallywave.study import BASE_FEATURES, CODEBOOK, DESIGN, HABITS, LABEL, MODEL_CODEBOOK, SCORE, STATE, YEARS
+from tallywave.study import BASE_FEATURES, CODEBOOK, DESIGN, HABITS, LABEL, MODEL_CODEBOOK, SCORE, STATE
 
 ANCHOR_OUTCOMES = ("recent_checkup", "got_flushot", "has_exercise", "ever_smoked")
 POOLED_DESIGN = DESIGN._replace(weight=POOLED_WEIGHT)
@@ -40,7 +40,7 @@ def prevalence_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
         flags = [flag for flag in CODEBOOK.flags if flag in CODEBOOK.cleaned_sql(raw.schema)]
         return flag_tally(apply_codebook(raw, CODEBOOK, [*flags, DESIGN.weight]), flags, DESIGN.weight)
 
-    return per_wave(read_waves(spark, data_dir, YEARS), tally)
+    return per_wave(read_waves(spark, data_dir), tally)
 
 
 def state_prevalence_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,28 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE
-from tallywave.functions.sqltext import quote
 from tallywave.functions.weighted import weighted_mean
-from tallywave.operators.cleaning import with_absent_as_null
-from tallywave.plans.wave_store import WaveStore
-from tallywave.runtime import (
-    broadcast_if_small,
-    checkpointed,
-    collect_bounded,
-    in_parallel,
-    output_dir,
-    small_table,
-    together,
-)
+from tallywave.operators.cleaning import select_present, with_absent_as_null
+from tallywave.plans.wave_store import WaveStore, raise_failures
+from tallywave.runtime import checkpointed, collect_bounded, in_parallel, output_dir, small_table, together
 from tallywave.sources.deliveries import (
+    LAYOUT,
     decode_deliveries,
     inspect_deliveries,
+    skipping,
     superseded_ids,
     unreadable_deliveries,
     variable_kinds,
@@ -89,9 +83,9 @@ def _decode_current(deliveries: DataFrame, is_wanted: Column, folder: str) -> tu
     All deliveries are inspected, wanted or not, since a file may have been sent again under a corrected year.
     """
     ledger, kinds = _write_ledger(deliveries, folder)
-    superseded = broadcast_if_small(superseded_ids(ledger))
-    winners = deliveries.where(is_wanted).join(superseded, "file_id", "left_anti")
-    current = decode_deliveries(winners, kinds, ["file_id", WAVE])
+    superseded = superseded_ids(ledger)
+    decode = partial(decode_deliveries, kinds=kinds, tags=["file_id", WAVE], tracked=CODEBOOK.alternative_sources)
+    current = skipping(superseded, decode, deliveries.where(is_wanted))
     ledger = ledger.where(is_wanted).join(superseded.withColumn("is_superseded", F.lit(True)), "file_id", "left")
     in_use = ledger.select(WAVE, F.explode_outer(F.when(F.col("is_superseded").isNull(), F.col("variables"))))
     records, variables = together(
@@ -101,8 +95,8 @@ def _decode_current(deliveries: DataFrame, is_wanted: Column, folder: str) -> tu
     )
     waves = {}
     for year, names in sorted(variables):
-        columns = dict.fromkeys(["file_id", "record_no", *sorted(names)])
-        waves[year] = records.where(F.col(WAVE) == year).selectExpr(*map(quote, columns))
+        columns = dict.fromkeys(["file_id", "record_no", LAYOUT, *sorted(names)])
+        waves[year] = select_present(records.where(F.col(WAVE) == year), list(columns))
     return waves, ledger
 
 
@@ -110,13 +104,12 @@ def clean_transport_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Clean the current delivery of every file into a wave store, for `years` or all, and summarise each year."""
-    store = WaveStore(spark, output_dir(spark, "waves", out_dir), replace(CODEBOOK, mixed_schemas=True))
+    store = WaveStore(spark, output_dir(spark, "waves", out_dir), replace(CODEBOOK, layout_column=LAYOUT))
     is_wanted = F.lit(True) if years is None else F.col(WAVE).isin(*years)
     with Versions(spark, f"{store.root}/deliveries").publish() as folder:
         waves, ledger = _decode_current(read_table(spark, data_dir, "transport_files"), is_wanted, folder)
     outcomes = store.run(waves.get, list(waves))
-    if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
-        raise RuntimeError(f"Some waves could not be cleaned: {errors}")
+    raise_failures(outcomes)
 
     def summarise(outcome: dict) -> tuple:
         flags = ["recent_checkup", "has_personal_doctor"]

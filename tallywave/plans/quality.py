@@ -15,8 +15,8 @@ from tallywave.operators.pooling import POOLED_WEIGHT, normalize_weights, per_wa
 from tallywave.operators.reports import POOLED, TOP_MISSING_PER_WAVE, TOP_MISSING_POOLED, for_waves_and_pool
 from tallywave.plans.inputs import pooled_rows, study_wave
 from tallywave.runtime import in_parallel, output_dir, union_all
-from tallywave.sources.tables import read_table, read_wave, read_waves, write_table
-from tallywave.study import BMI, CODEBOOK, DESIGN, FEATURES, LABEL, POPULATION_RANGE, YEARS
+from tallywave.sources.tables import read_table, read_wave, read_waves, wave_years, write_table
+from tallywave.study import BMI, CODEBOOK, DESIGN, FEATURES, LABEL, POPULATION_RANGE
 
 MEASURES = ("physhlth", "menthlth", "poorhlth", "children", "_age80", BMI)
 
@@ -26,13 +26,13 @@ _SKETCH_BITS = 14
 
 def wave_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wave has which raw column, how well filled it is, and which columns can be pooled."""
-    return quality.wave_inventory(read_waves(spark, data_dir, YEARS))
+    return quality.wave_inventory(read_waves(spark, data_dir))
 
 
 def recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the codebook table would replace, per wave and variable, with each wave's totals."""
     codebook = Codebook.from_table(read_table(spark, data_dir, "codebook"))
-    hits = per_wave(read_waves(spark, data_dir, YEARS), lambda raw: quality.recode_audit(raw, codebook))
+    hits = per_wave(read_waves(spark, data_dir), lambda raw: quality.recode_audit(raw, codebook))
     wave = Window.partitionBy(WAVE)
     return hits.withColumns(
         {
@@ -44,13 +44,13 @@ def recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each wave's weight, stratum and cluster columns are there and usable."""
-    return per_wave(read_waves(spark, data_dir, YEARS), lambda raw: quality.design_check(raw, DESIGN))
+    return per_wave(read_waves(spark, data_dir), lambda raw: quality.design_check(raw, DESIGN))
 
 
 def weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, spread and skew of each wave's survey weights."""
     return per_wave(
-        read_waves(spark, data_dir, YEARS),
+        read_waves(spark, data_dir),
         lambda raw: quality.weight_profile(apply_codebook(raw, CODEBOOK, [DESIGN.weight]), DESIGN.weight),
     )
 
@@ -62,13 +62,13 @@ def range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned = apply_codebook(raw, CODEBOOK, [*CODEBOOK.ranges, *CODEBOOK.top_codes])
         return quality.range_audit(cleaned, CODEBOOK.ranges, CODEBOOK.top_codes)
 
-    counts = per_wave(read_waves(spark, data_dir, YEARS), audit)
+    counts = per_wave(read_waves(spark, data_dir), audit)
     return counts.toDF(WAVE, "n_rows", "n_bmi", "n_bmi_low", "n_bmi_high", "n_age_top_coded")
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned columns with the most nulls, per wave and for the pool, from a single scan of each wave."""
-    cleaned = {year: apply_codebook(raw, CODEBOOK) for year, raw in read_waves(spark, data_dir, YEARS).items()}
+    cleaned = {year: apply_codebook(raw, CODEBOOK) for year, raw in read_waves(spark, data_dir).items()}
     is_pool = F.col("wave_name") == POOLED
     # The pooled weight is null exactly where the survey weight is.
     names = F.when(is_pool & (F.col("column_name") == DESIGN.weight), F.lit([DESIGN.weight, POOLED_WEIGHT]))
@@ -98,25 +98,25 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         sections = reports.wave_report(apply_codebook(raw, CODEBOOK), raw.columns, CODEBOOK)
         return tag_wave(write_table(sections, f"{out_dir}/{WAVE}={year}"), year)
 
-    return union_all(in_parallel(spark, report, YEARS)).where(F.col("section") != "weight_shape")
+    return union_all(in_parallel(spark, report, wave_years(spark, data_dir))).where(F.col("section") != "weight_shape")
 
 
 def pooled_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool's report: rows and weight sums per wave, the most missing columns, and the shared columns."""
-    cleaned = {year: apply_codebook(raw, CODEBOOK) for year, raw in read_waves(spark, data_dir, YEARS).items()}
-    return reports.pool_report(pool_waves(cleaned, DESIGN.weight), YEARS, DESIGN.weight)
+    cleaned = {year: apply_codebook(raw, CODEBOOK) for year, raw in read_waves(spark, data_dir).items()}
+    return reports.pool_report(pool_waves(cleaned, DESIGN.weight), list(cleaned), DESIGN.weight)
 
 
 def availability_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each wave's rows that have each model feature and the label."""
-    waves = read_waves(spark, data_dir, YEARS)
+    waves = read_waves(spark, data_dir)
     features = {year: study_wave(raw, year).select(*FEATURES, LABEL) for year, raw in waves.items()}
     return per_wave(features, quality.availability)
 
 
 def pooling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample size against the population represented, for each wave and for the pool."""
-    return reports.pooling_report(pooled_rows(spark, data_dir, []), YEARS, DESIGN.weight)
+    return reports.pooling_report(pooled_rows(spark, data_dir, []), wave_years(spark, data_dir), DESIGN.weight)
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and pool the waves and measure the release checks on the result. A failed check is a row."""
-    waves = read_waves(spark, data_dir, YEARS)
+    waves = read_waves(spark, data_dir)
     cleaned = {year: clean_wave(raw, year, CODEBOOK) for year, raw in waves.items()}
     pooled = normalize_weights(pooled_rows(spark, data_dir, []), POOLED_WEIGHT)
     return release.release_checks(waves, cleaned, pooled, CODEBOOK, POPULATION_RANGE)
@@ -166,6 +166,7 @@ def approx_design_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = pooled_rows(spark, data_dir, [DESIGN.stratum, DESIGN.cluster])
     sketches = (F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items())
-    by_wave = reports.with_every_wave(rows.groupBy(WAVE).agg(F.count("*").alias("n_rows"), *sketches), YEARS)
+    by_wave = rows.groupBy(WAVE).agg(F.count("*").alias("n_rows"), *sketches)
+    by_wave = reports.with_every_wave(by_wave, wave_years(spark, data_dir))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return for_waves_and_pool(by_wave).groupBy("wave_name").agg(F.sum("n_rows").alias("n_rows"), *estimates)

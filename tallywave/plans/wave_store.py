@@ -14,13 +14,20 @@ import math
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.codebook import Codebook
 from tallywave.operators.cleaning import clean_wave, with_absent_as_null
 from tallywave.operators.pooling import POOLED_WEIGHT, modelling_table, pool_waves
-from tallywave.operators.reports import POOLED, pool_report, recoding_report, validation_report, wave_report
+from tallywave.operators.reports import (
+    POOLED,
+    pool_report,
+    recoding_report,
+    recoding_tallies,
+    validation_report,
+    wave_report,
+)
 from tallywave.runtime import collect_bounded, in_parallel, together, union_all
 from tallywave.sources.files import Versions, read_json, size_in_bytes, write_json
 from tallywave.sources.tables import MissingWaveError, write_by_wave, write_table
@@ -60,6 +67,12 @@ def _warnings(design: dict, ranges: dict) -> list[str]:
     return found
 
 
+def raise_failures(outcomes: Sequence[dict]) -> None:
+    """Turn the steps of a run that failed or were refused into one error."""
+    if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
+        raise RuntimeError(f"Some steps could not be done: {errors}")
+
+
 class WaveStore:
     """Cleaned waves and their pool under one folder."""
 
@@ -95,21 +108,25 @@ class WaveStore:
         """Clean and store one wave, replacing that year's earlier outputs, and return its summary."""
         started, codebook, weight = time.monotonic(), self.codebook, self.codebook.design.weight
         with self._versions(year).publish() as folder:
-            analysis = write_table(clean_wave(raw, year, codebook), f"{folder}/analysis")
+            # The codes are counted on their way to being replaced, so the raw wave is read only once.
+            tallies, seen = recoding_tallies(raw.schema, codebook), Observation()
+            watched = raw.observe(seen, F.expr(f"array({', '.join(tallies.values())})").alias("counts"))
+            analysis = write_table(clean_wave(watched, year, codebook), f"{folder}/analysis")
+            raw_columns = [name for name in raw.columns if name != codebook.layout_column]
             modelling = modelling_table(with_absent_as_null(analysis, [weight]), codebook, weight)
 
             def write_report() -> dict:
                 parts = (
-                    recoding_report(raw, codebook),
+                    recoding_report(self.spark, dict(zip(tallies, seen.get["counts"]))),
                     validation_report(analysis, codebook),
-                    wave_report(analysis, raw.columns, codebook),
+                    wave_report(analysis, raw_columns, codebook),
                 )
                 return _figures(write_table(union_all(parts), f"{folder}/quality"), _SUMMARY_SECTIONS)
 
             figures, _ = together(self.spark, write_report, lambda: modelling.write.parquet(f"{folder}/modelling"))
             n_rows = figures["overview"]["all"]["rows"]
             summary = {
-                "raw": {"rows": int(figures["raw"]["all"]["rows"]), "columns": len(raw.columns)},
+                "raw": {"rows": int(figures["raw"]["all"]["rows"]), "columns": len(raw_columns)},
                 "n_recoded": int(sum(variable["n_recoded"] for variable in figures["recoded"].values())),
                 "analysis": self._shape(analysis, f"{folder}/analysis", n_rows),
                 "modelling": self._shape(modelling, f"{folder}/modelling", n_rows),

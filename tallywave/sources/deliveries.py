@@ -6,7 +6,8 @@ settled on the ledger of inspection results, so the bytes themselves stay where
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -15,20 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywave.runtime import collect_bounded
+from tallywave.runtime import MAX_BROADCAST_ROWS, checkpointed, collect_bounded
 from tallywave.sources.xport import Layout, UnreadableFile, count_records, decode_numbers, decode_text, read_layout
 
 BYTES = "file_bytes"
+LAYOUT = "file_variables"
+RECORD_COLUMNS = {"record_no": "bigint", "n_variables": "int", "n_missing": "int"}
 
 MAX_VARIABLES = 100_000
 
 _BATCH_VALUES = 2_000_000
 
 
-class _File(NamedTuple):
+class RecordRun(NamedTuple):
+    """Consecutive records that a `row` of a batch holds, as a matrix of bytes, after `n_before` others of their file."""
+
     row: int
     layout: Layout
     records: np.ndarray
+    n_before: int = 0
 
 
 def _split_records(data: bytes | None) -> tuple[Layout, np.ndarray]:
@@ -107,14 +113,21 @@ def variable_kinds(ledger: DataFrame) -> dict[str, bool]:
     return dict(sorted(collect_bounded(kinds, MAX_VARIABLES, "distinct variables")))
 
 
-def _decode_files(files: Sequence[_File], tags: pa.RecordBatch, kinds: Mapping[str, bool]) -> pa.RecordBatch:
+def numbers_as_text(numbers: Sequence[float]) -> list[str | None]:
+    """How a file's numbers read in a variable that another file stores as text. NaN is null."""
+    return [None if np.isnan(number) else f"{number:.17g}" for number in numbers]
+
+
+def _decode_batch(
+    files: Sequence[RecordRun], tags: pa.RecordBatch, kinds: Mapping[str, bool], tracked: Sequence[str]
+) -> pa.RecordBatch:
     """The records of several files, each read by its own layout, as one batch with the columns in `kinds`."""
     slots = {name: slot for slot, name in enumerate(kinds)}
     sizes = [len(file.records) for file in files]
     numbers = np.full((len(slots) + 1, sum(sizes)), np.nan)
     texts = {name: np.full(sum(sizes), None) for name, is_text in kinds.items() if is_text}
     n_missing = np.zeros(sum(sizes), np.int32)
-    for (_, layout, records), end in zip(files, np.cumsum(sizes)):
+    for (_, layout, records, _), end in zip(files, np.cumsum(sizes)):
         rows = slice(end - len(records), end)
         numeric = {name: variable for name, variable in layout.variables.items() if not variable.is_text}
         values = decode_numbers(records, list(numeric.values()))
@@ -123,28 +136,32 @@ def _decode_files(files: Sequence[_File], tags: pa.RecordBatch, kinds: Mapping[s
         numbers[[slots.get(name, -1) for name in numeric], rows] = values.T
         for name in texts.keys() & layout.variables.keys():
             if name in numeric:
-                texts[name][rows] = [None if np.isnan(x) else f"{x:.17g}" for x in numbers[slots[name], rows]]
+                texts[name][rows] = numbers_as_text(numbers[slots[name], rows])
             else:
                 texts[name][rows] = decode_text(records, layout.variables[name])
     tags = tags.take(np.repeat([file.row for file in files], sizes))
     columns = dict(zip(tags.column_names, tags.columns))
-    columns["record_no"] = np.concatenate([np.arange(1, size + 1) for size in sizes])
+    columns["record_no"] = np.concatenate([file.n_before + 1 + np.arange(len(file.records)) for file in files])
     columns["n_variables"] = np.repeat(np.int32([len(file.layout.variables) for file in files]), sizes)
     columns["n_missing"] = n_missing
+    if tracked:
+        present = [[name for name in tracked if name in file.layout.variables] for file in files]
+        columns[LAYOUT] = pa.array(present, pa.list_(pa.string())).take(np.repeat(np.arange(len(files)), sizes))
     for name, values in zip(kinds, numbers):
         columns[name] = pa.array(texts[name], pa.string()) if kinds[name] else pa.array(values, mask=np.isnan(values))
     return pa.record_batch(columns)
 
 
-def decode_deliveries(deliveries: DataFrame, kinds: Mapping[str, bool], tags: Sequence[str]) -> DataFrame:
-    """One row per record of every readable file, with a column for each variable in `kinds`.
-
-    Records carry their delivery's `tags`, record_no (from 1), the file's n_variables and their own
-    n_missing numbers. A variable that a file lacks is null; one named like these columns gives way.
-    """
-    schema = StructType(
-        [*deliveries.select(*tags).schema, *StructType.fromDDL("record_no bigint, n_variables int, n_missing int")]
-    )
+def decode_runs(
+    df: DataFrame,
+    runs: Callable[[pa.RecordBatch], Iterator[RecordRun]],
+    kinds: Mapping[str, bool],
+    tags: Sequence[str],
+    tracked: Sequence[str] = (),
+) -> DataFrame:
+    """One row per record of the `runs` found in each batch of a table. See `decode_deliveries` for the columns."""
+    added = RECORD_COLUMNS | ({LAYOUT: "array<string>"} if tracked else {})
+    schema = StructType([*df.select(*tags).schema, *StructType.fromDDL(", ".join(map(" ".join, added.items())))])
     kinds = {name: is_text for name, is_text in kinds.items() if name not in schema.names}
     for name, is_text in kinds.items():
         schema.add(name, "string" if is_text else "double")
@@ -152,16 +169,42 @@ def decode_deliveries(deliveries: DataFrame, kinds: Mapping[str, bool], tags: Se
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, n_values = [], 0
-            for row, data in enumerate(batch[BYTES]):
-                try:
-                    pending.append(_File(row, *_split_records(data.as_py())))
-                except UnreadableFile:
-                    continue
-                n_values += len(pending[-1].records) * len(schema)
+            for run in runs(batch):
+                pending.append(run)
+                n_values += len(run.records) * len(schema)
                 if n_values >= _BATCH_VALUES:
-                    yield _decode_files(pending, batch.drop_columns(BYTES), kinds)
+                    yield _decode_batch(pending, batch.select(tags), kinds, tracked)
                     pending, n_values = [], 0
             if n_values:
-                yield _decode_files(pending, batch.drop_columns(BYTES), kinds)
+                yield _decode_batch(pending, batch.select(tags), kinds, tracked)
+
+    return df.mapInArrow(decode, schema)
+
 
-    return deliveries.select(*tags, BYTES).mapInArrow(decode, schema)
+def decode_deliveries(
+    deliveries: DataFrame, kinds: Mapping[str, bool], tags: Sequence[str], tracked: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record of every readable file, with a column for each variable in `kinds`.
+
+    Records carry their delivery's `tags`, record_no (from 1), the file's n_variables and their own
+    n_missing numbers. A variable that a file lacks is null; one named like these columns gives way.
+    If variables are `tracked`, file_variables lists those of them that the file has.
+    """
+
+    def whole_files(batch: pa.RecordBatch) -> Iterator[RecordRun]:
+        for row, data in enumerate(batch[BYTES]):
+            with suppress(UnreadableFile):
+                yield RecordRun(row, *_split_records(data.as_py()))
+
+    return decode_runs(deliveries.select(*tags, BYTES), whole_files, kinds, tags, tracked)
+
+
+def skipping(file_ids: DataFrame, process: Callable[[DataFrame], DataFrame], deliveries: DataFrame) -> DataFrame:
+    """What `process` makes of the deliveries that aren't listed in `file_ids`, without ever shuffling their bytes.
+
+    A short list is broadcast, which spares the work on its files. A long one is applied to the output.
+    """
+    file_ids = checkpointed(file_ids)
+    if file_ids.count() <= MAX_BROADCAST_ROWS:
+        return process(deliveries.join(F.broadcast(file_ids), "file_id", "left_anti"))
+    return process(deliveries).join(file_ids, "file_id", "left_anti")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE
-from tallywave.runtime import broadcast_if_small, together
+from tallywave.functions.sqltext import quote
+from tallywave.runtime import broadcast_if_small, in_parallel, together
 from tallywave.sources.deliveries import (
     decode_deliveries,
     inspect_deliveries,
+    numbers_as_text,
+    skipping,
     superseded_ids,
     unreadable_deliveries,
     variable_kinds,
@@ -17,6 +24,10 @@ from tallywave.sources.files import Versions
 from tallywave.sources.tables import write_table
 
 
+def _as_text(numbers: pa.Array) -> pa.Array:
+    return pa.array(numbers_as_text(numbers.to_numpy(zero_copy_only=False)), pa.string())
+
+
 class RecordStore:
     """The records of each file name's current delivery.
 
@@ -29,39 +40,50 @@ class RecordStore:
         self.spark = spark
         self.loads = Versions(spark, root)
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def _ledger(self, folders: list[str]) -> DataFrame:
         if not folders:
             raise LookupError(f"Nothing has been loaded into {self.loads.root}.")
-        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in folders), mergeSchema=table == "records")
+        return self.spark.read.parquet(*(f"{folder}/ledger" for folder in folders))
 
     def merge(self, load: DataFrame) -> bool:
         """Apply a table of deliveries and tell whether any was new. Those seen before are ignored."""
         earlier = self.loads.since_snapshot()
         offered = load.select("file_id")
-        seen = self._read("ledger", earlier).select("file_id") if earlier else offered.limit(0)
+        seen = self._ledger(earlier).select("file_id") if earlier else offered.limit(0)
         if earlier and offered.join(seen, "file_id", "left_anti").isEmpty():
             return False
+        repeated = offered.intersect(seen)
         with self.loads.publish() as folder:
-            ledger = write_table(inspect_deliveries(load).join(seen, "file_id", "left_anti"), f"{folder}/ledger")
-            skipped = superseded_ids(self._read("ledger", [*earlier, folder])).union(offered.intersect(seen))
-            kinds, skipped = together(self.spark, lambda: variable_kinds(ledger), lambda: broadcast_if_small(skipped))
-            winners = load.join(skipped, "file_id", "left_anti")
-            write_table(decode_deliveries(winners, kinds, ["file_name", "file_id", WAVE]), f"{folder}/records")
+            ledger = write_table(skipping(repeated, inspect_deliveries, load), f"{folder}/ledger")
+            decode = partial(decode_deliveries, kinds=variable_kinds(ledger), tags=["file_name", "file_id", WAVE])
+            outdated = superseded_ids(self._ledger([*earlier, folder]))
+            write_table(skipping(outdated.union(repeated), decode, load), f"{folder}/records")
         return True
 
     def records(self) -> DataFrame:
-        """The current records, with every variable that any stored file has."""
+        """The current records, with every variable that any file has. It is text if it is text in any of them."""
         folders = self.loads.since_snapshot()
-        replaced = broadcast_if_small(superseded_ids(self._read("ledger", folders)))
-        return self._read("records", folders).join(replaced, "file_id", "left_anti")
+        ledger = self._ledger(folders)
+        kinds, replaced = together(
+            self.spark, lambda: variable_kinds(ledger), lambda: broadcast_if_small(superseded_ids(ledger))
+        )
+
+        def read_load(folder: str) -> DataFrame:
+            load = self.spark.read.parquet(f"{folder}/records")
+            changed = [name for name, dtype in load.dtypes if dtype == "double" and kinds[name]]
+            return load.withColumns({name: F.arrow_udf(_as_text, "string")(quote(name)) for name in changed})
+
+        loads = in_parallel(self.spark, read_load, folders)
+        records = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), loads)
+        return records.join(replaced, "file_id", "left_anti")
 
     def unreadable(self) -> DataFrame:
         """The deliveries that were set aside, each with its problem."""
-        return unreadable_deliveries(self._read("ledger", self.loads.since_snapshot()))
+        return unreadable_deliveries(self._ledger(self.loads.since_snapshot()))
 
     def compact(self) -> None:
         """Rewrite the table without its replaced records. Earlier loads are no longer read afterwards."""
-        ledger, records = self._read("ledger", self.loads.since_snapshot()), self.records()
+        ledger, records = self._ledger(self.loads.since_snapshot()), self.records()
         with self.loads.publish(snapshot=True) as folder:
             write_table(ledger, f"{folder}/ledger")
             write_table(records, f"{folder}/records")

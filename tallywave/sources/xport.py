@@ -14,6 +14,7 @@ import numpy as np
 
 CARD = 80
 PREAMBLE = 8 * CARD
+LONGEST_HEADER = PREAMBLE + 9999 * 140 + 2 * CARD
 
 # Of a descriptor: kind (1 number, 2 text), length, name and position in the record.
 _DESCRIPTOR = ">h2xh2x8s68xi"

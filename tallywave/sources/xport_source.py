@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from tallywave.sources.files import qualified
 from tallywave.sources.xport import (
     CARD,
     PREAMBLE,
@@ -27,8 +28,6 @@ _BATCH_BYTES = 8 << 20
 
 
 def _open(path: str) -> pa.NativeFile:
-    if ":/" not in path:
-        return pa.OSFile(path)
     file_system, location = FileSystem.from_uri(path)
     return file_system.open_input_file(location)
 
@@ -99,4 +98,4 @@ def read_xport(
     reader = spark.read.format(XportSource.name()).option("split_bytes", split_bytes)
     if columns is not None:
         reader = reader.option("columns", ",".join(columns))
-    return reader.load(path)
+    return reader.load(qualified(spark, path))

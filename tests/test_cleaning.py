@@ -52,8 +52,10 @@ def test_the_first_source_in_the_schema_wins_for_every_row(spark):
     raw = spark.createDataFrame([(None, 1.0), (2.0, 1.0), (1.0, 2.0)], "persdoc3 double, persdoc2 double")
     assert values(cleaning.apply_codebook(raw, CODEBOOK), "has_personal_doctor") == [None, 0, 1]
     assert values(cleaning.apply_codebook(raw.drop("persdoc3"), CODEBOOK), "has_personal_doctor") == [1, 1, 0]
-    row_by_row = replace(CODEBOOK, mixed_schemas=True)
-    assert values(cleaning.apply_codebook(raw, row_by_row), "has_personal_doctor") == [1, 0, 1]
+    by_file = replace(CODEBOOK, layout_column="layout")
+    for layout, expected in (("'persdoc2', 'persdoc3'", [None, 0, 1]), ("'persdoc2'", [1, 1, 0])):
+        cleaned = cleaning.apply_codebook(raw.selectExpr("*", f"array({layout}) AS layout"), by_file)
+        assert values(cleaned, "has_personal_doctor") == expected and "layout" not in cleaned.columns
 
 
 @pytest.mark.parametrize(

@@ -14,12 +14,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywave.plans import ingest
+from tallywave.runtime import session_with
 from tallywave.sources import deliveries, xport
+from tallywave.sources.blocks import decode_blocks
 from tallywave.sources.record_store import RecordStore
 from tallywave.sources.tables import read_wave
 from tallywave.sources.xport_source import read_xport
 from tallywave.streaming.deliveries import DELIVERY_SCHEMA
-from tests.support import rows, values
+from tests.support import plan_nodes, rows, values
 from tests.transport import encode_number, read_transport, write_transport
 
 VARIABLES = [("SEQNO", "text", 70), ("_LLCPWT", "number", 8), ("GenHlth", "number", 2), ("checkup1", "number", 3)]
@@ -127,6 +129,52 @@ def test_the_record_store_ends_the_same_however_it_is_loaded(spark, tmp_path, lo
         store.compact()
 
 
+@pytest.mark.parametrize("loads", [[(0, 1)], [(0,), (1,)], [(1,), (0,)]])
+def test_a_variable_of_two_types_merges_alike_in_one_load_or_two(spark, tmp_path, loads):
+    files = [
+        (1, "a", 2020, 1, write_transport([*VARIABLES, ("IDAY", "text", 2)], [("s", 1, 1, 1, "07")])),
+        (2, "b", 2020, 1, write_transport([*VARIABLES, ("IDAY", "number", 8)], [("", 1, 1, 1, x) for x in (12, ".")])),
+    ]
+    store = RecordStore(spark, str(tmp_path))
+    for load in loads:
+        store.merge(delivered(spark, *(files[place] for place in load)))
+    assert values(store.records().orderBy("file_id", "record_no"), "iday") == ["07", "12", None]
+
+
+@pytest.mark.parametrize("longest_broadcast", [0, 100])
+def test_skipping_files_never_shuffles_their_bytes(spark, monkeypatch, longest_broadcast):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_ROWS", longest_broadcast)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    skipped = session.range(3, 9).toDF("file_id")
+    ledger = deliveries.skipping(skipped, deliveries.inspect_deliveries, delivered(session, *HISTORY))
+    exchanges = plan_nodes(ledger, "Exchange")
+    assert sorted(values(ledger, "file_id")) == [1, 2] and bool(exchanges) == (longest_broadcast == 0)
+    assert not any("file_bytes" in exchange for exchange in exchanges)
+
+
+def test_each_file_takes_a_renamed_question_from_its_own_newest_column(spark, tmp_path):
+    old, new = [("PERSDOC2", "number", 2)], [("PERSDOC3", "number", 2)]
+    both = write_transport(VARIABLES + old + new, [("s", 1, 1, 1, 1, "."), ("s", 2, 1, 1, 1, 2)])
+    only_old = write_transport(VARIABLES + old, [("s", 6, 1, 1, 1)])
+    table = delivered(spark, (1, "a", 2020, 1, both), (2, "b", 2020, 1, only_old))
+    table.write.parquet(str(tmp_path / "transport_files.parquet"))
+    assert ingest.clean_transport_files(spark, str(tmp_path)).first().doctor_rate == 6 / 8
+
+
+@pytest.mark.parametrize("size", [31, 83, 1000, 10**6])
+def test_records_are_whole_however_a_file_is_cut_into_blocks(spark, size):
+    other = write_transport([("EXTRA", "number", 5), *VARIABLES[::-1]], [(0.5, 1, ".", 2, "")] * 3)
+    files = {7: batch(*range(100)), 8: other, 9: batch()}
+    blocks = [(key, at, data[at : at + size]) for key, data in files.items() for at in range(0, len(data), size)]
+    table = spark.createDataFrame(blocks[::-1], "file_id long, byte_offset long, block_bytes binary")
+    names = ["seqno", "_llcpwt", "genhlth", "checkup1", "extra"]
+    assert rows(decode_blocks(table).select("file_id", "record_no", *names), "file_id", "record_no") == [
+        (file_id, record_no, *map(record.get, names))
+        for file_id, data in files.items()
+        for record_no, record in enumerate(read_transport(data), 1)
+    ]
+
+
 def test_cleaning_takes_only_current_deliveries(spark, tmp_path):
     delivered(spark, *HISTORY).write.parquet(str(tmp_path / "transport_files.parquet"))
     summary = ingest.clean_transport_files(spark, str(tmp_path), str(tmp_path / "out"))

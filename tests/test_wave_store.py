@@ -3,7 +3,7 @@
 import pytest
 
 from tallywave.__main__ import main
-from tallywave.plans.cleaning import cleaning_run_summary
+from tallywave.plans.cleaning import cleaning_run_summary, pool_waves
 from tallywave.plans.quality import recode_audit, wave_inventory
 from tallywave.plans.wave_store import WaveStore
 from tallywave.sources.files import Versions
@@ -64,6 +64,27 @@ def test_the_run_summary_counts_what_the_audit_counts(spark, rough_dir):
     assert rows(summary.select("survey_year", "n_recoded"), "survey_year") == rows(audit, "survey_year")
 
 
+def test_a_raw_wave_is_read_once(spark, tmp_path):
+    raw, n_read = wave(spark, 1.0, 2.0, 3.0), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    summary = WaveStore(spark, str(tmp_path)).clean_year(2020, raw.mapInArrow(counted, raw.schema))
+    assert (n_read.value, summary["raw"]["rows"], summary["n_recoded"]) == (3, 3, 3)
+
+
+def test_a_wave_that_fails_on_a_rerun_is_not_pooled_from_the_run_before(spark, tmp_path):
+    store = WaveStore(spark, str(tmp_path / "store"))
+    store.clean_year(2021, wave(spark, 1.0))
+    wave(spark, 2.0).write.parquet(str(tmp_path / "wave_2020.parquet"))
+    with pytest.raises(RuntimeError, match="Cannot pool without 2021"):
+        pool_waves(spark, str(tmp_path), store.root, [2020, 2021])
+    assert store.folder("pool") is None
+
+
 def test_a_missing_wave_is_named(spark, tmp_path):
     with pytest.raises(MissingWaveError, match="2020"):
         wave_inventory(spark, str(tmp_path))
