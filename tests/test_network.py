@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywave.ml import network, shards, training
-from tallywave.ml.encoding import Embedded, Measure
+from tallywave.ml.encoding import Embedded, FeatureEncoder, Measure
 from tallywave.ml.layers import Architecture, Branch, Network
 from tallywave.ml.network import NetworkClassifier, NetworkModel, NetworkSettings
 from tallywave.ml.training import Epoch, Schedule
@@ -77,7 +77,7 @@ def test_shard_totals_are_merged_in_a_tree_and_survive_the_loss_of_the_cache(spa
 
 
 def test_shards_learn_an_interaction_together_whatever_the_layout(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(network, "MAX_SHARD_ROWS", 700)
+    monkeypatch.setattr(network, "MIN_SHARD_ROWS", 700)
     train = spark.range(3000).selectExpr(
         "id", "nullif(id % 3, 0) AS kind", "sin(id) AS size", "int((id % 3 = 1) = (sin(id) > 0)) AS y", "id % 5 AS w"
     )
@@ -157,7 +157,7 @@ def test_halving_gives_survivors_more_epochs(spark, rough_dir, tmp_path):
     assert NetworkModel.load(str(tmp_path / "network")).best_epoch.validation_auc == best_auc
 
 
-def test_all_models_are_rated_on_the_same_holdout(spark, small_dir, tmp_path):
+def test_all_models_are_rated_on_the_same_holdout_and_again_as_saved(spark, small_dir, tmp_path, monkeypatch):
     found = comparison.cross_model_comparison(spark, small_dir, str(tmp_path), **QUICK_MODELS).toPandas()
     aucs = found.set_index("model_name").auc
     assert len(found) == 5 and found.n_test.nunique() == found.n_positive.nunique() == 1
@@ -165,9 +165,25 @@ def test_all_models_are_rated_on_the_same_holdout(spark, small_dir, tmp_path):
     for name, scores in spark.read.parquet(str(tmp_path / "predictions")).toPandas().groupby("model_name"):
         assert aucs[name] == pytest.approx(pairwise_auc(scores.y_true, scores.y_prob))
 
+    monkeypatch.delattr(FeatureEncoder, "_fit")
+    again = comparison.cross_model_comparison(spark, small_dir, model_dir=str(tmp_path)).toPandas()
+    assert again.set_index("model_name").auc.to_dict() == pytest.approx(aucs.to_dict())
+    assert comparison.cross_model_explanation(spark, small_dir, n_explained=5, model_dir=str(tmp_path)).count() == 51
+
 
 def test_the_models_agree_on_what_matters(spark, small_dir):
     found = comparison.cross_model_explanation(spark, small_dir, n_explained=40, **QUICK_MODELS).toPandas()
     ranks = found.pivot(index="parent_feature", columns="model_name", values="model_rank")
     assert ranks.shape == (17, 3) and ranks.corr().min().min() > 0.4
     assert "_educag" in set(found.parent_feature[found.consensus_no <= 3])
+
+
+def test_the_study_reuses_the_winners_of_both_searches(spark, tiny_dir, tmp_path):
+    spaces = {kind: {"n_trees": (2,), "max_depth": (2,)} for kind in (ForestSettings, BoostingSettings)}
+    study = comparison.tuned_model_study(spark, tiny_dir, str(tmp_path), spaces, 1, 2, 2, 1, n_explained=5).toPandas()
+    assert len(study) == 13 and study.n_test.nunique() == 1 and study.auc.between(0, 1).all()
+    assert study.groupby("model_name").settings.nunique().tolist() == [1, 1, 0, 0, 1]
+    consensus = spark.read.parquet(str(tmp_path / "consensus")).toPandas().sort_values("importance")
+    explained = study.dropna(subset="top_feature").set_index("model_name")
+    assert explained.top_feature.to_dict() == consensus.groupby("model_name").parent_feature.last().to_dict()
+    assert list(explained.target_name) == ["prev_health_high"] * 3
