@@ -1,31 +1,52 @@
-"""Weighted means with standard errors that respect a stratified cluster sample (Taylor linearisation)."""
+"""Weighted means with standard errors that respect a stratified cluster sample (Taylor linearisation).
+
+A cluster's residual is a - rate * b, where a sums its weighted outcomes and b their weights. The variance is a
+quadratic in the rate, so its three coefficients are summed before the rate is known. The rows are therefore read
+once and shuffled once, by cluster, before they are repeated for each feature.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywave.codebook import WAVE, Design
-from tallywave.functions.weighted import answered_weight, weighted_mean
+from tallywave.functions.weighted import answered_weight
 from tallywave.operators.cleaning import has_valid_design
-from tallywave.operators.describe import melt
-from tallywave.runtime import broadcast_if_small
 
 GROUP = ["feature", "group_code"]
 
+_PRODUCTS = ("aa", "ab", "bb")
+_ROUNDING = 1e-13
+
 
-def _stratum_variance(outcome: str) -> Column:
-    """What a stratum adds to a group's variance, from the clusters in which the group occurs.
+def _stratum_product(outcome: str, product: str) -> Column:
+    """What a stratum adds to a coefficient of a group's variance, from the clusters in which the group occurs.
 
-    The stratum's other clusters each have a residual of 0. They enter through their number alone, so
-    no row is ever made for a pair of a group and a cluster without answers.
+    The stratum's other clusters have sums of 0. They enter through their number alone, so no row is ever
+    made for a pair of a group and a cluster without answers.
     """
-    n, seen = F.col("n_clusters").cast("double"), F.col("n_seen").cast("double")
-    mean, spread = F.col(f"mean_{outcome}"), F.col(f"spread_{outcome}")
-    squares = seen * spread + mean * mean * seen * (n - seen) / n
-    return F.when(n > 1, n / (n - 1) * squares).otherwise(mean * mean)
+    n = F.col("n_clusters")
+    raw, (first, second) = F.col(f"{product}_{outcome}"), (F.col(f"{side}_{outcome}") for side in product)
+    return F.when(n > 1, (n * raw - first * second) / (n - 1)).otherwise(raw)
+
+
+def _estimate(outcome: str) -> Column:
+    """The aggregate over strata that gives a group's n_rows, rate and std_error."""
+    aa, ab, bb = (F.sum(_stratum_product(outcome, product)) for product in _PRODUCTS)
+    weight = F.sum(f"b_{outcome}")
+    rate = F.try_divide(F.sum(f"a_{outcome}"), weight)
+    variance = aa - 2 * rate * ab + rate * rate * bb
+    # The root would magnify what rounding leaves of a variance of 0.
+    deviation = F.when(variance > _ROUNDING * F.sum(f"aa_{outcome}"), F.sqrt(variance)).otherwise(0.0)
+    return F.struct(
+        F.lit(outcome).alias("outcome"),
+        F.sum(f"n_{outcome}").alias("n_rows"),
+        rate.alias("rate"),
+        F.try_divide(deviation, weight).alias("std_error"),
+    )
 
 
 def survey_means(
@@ -38,45 +59,31 @@ def survey_means(
     with fewer than `min_rows` answers is marked is_unstable.
     """
     stratum = [WAVE, design.stratum]
-    sample = df.where(has_valid_design(design))
-    answers = melt(sample, [*stratum, design.cluster, design.weight, *outcomes], features, *GROUP)
-    answers = answers.where(F.col("group_code").isNotNull())
-    rates = broadcast_if_small(
-        answers.groupBy(*GROUP).agg(
-            *(F.count(name).alias(f"n_{name}") for name in outcomes),
-            *(weighted_mean(name, design.weight).alias(f"rate_{name}") for name in outcomes),
-            *(answered_weight(name, design.weight).alias(f"weight_{name}") for name in outcomes),
-        )
-    )
-    residuals = (
-        answers.join(rates, GROUP)
+    # Every row is also in the group of no feature, which therefore occurs in all clusters of a stratum.
+    codes = {None: F.lit(0.0)} | {name: F.col(name).cast("double") for name in features}
+    groups = (F.struct(F.lit(name).alias(GROUP[0]), code.alias(GROUP[1])) for name, code in codes.items())
+    sample = df.where(has_valid_design(design)).repartition(*stratum, design.cluster)
+    answers = sample.select(*stratum, design.cluster, design.weight, *outcomes, F.inline(F.array(*groups)))
+    sums, products = {}, {}
+    for name in outcomes:
+        sums[f"n_{name}"] = F.count(name)
+        sums[f"a_{name}"] = F.sum(F.col(name) * F.col(design.weight))
+        sums[f"b_{name}"] = answered_weight(name, design.weight)
+        products |= {f"{x}{y}_{name}": F.col(f"{x}_{name}") * F.col(f"{y}_{name}") for x, y in _PRODUCTS}
+    by_stratum = (
+        answers.where(F.col("group_code").isNotNull())
         .groupBy(*GROUP, *stratum, design.cluster)
-        .agg(*(F.sum(F.col(design.weight) * (F.col(name) - F.col(f"rate_{name}"))).alias(name) for name in outcomes))
-        .fillna(0.0, list(outcomes))
-    )
-    by_stratum = residuals.groupBy(*GROUP, *stratum).agg(
-        F.count("*").alias("n_seen"),
-        *(F.avg(name).alias(f"mean_{name}") for name in outcomes),
-        *(F.var_pop(name).alias(f"spread_{name}") for name in outcomes),
-    )
-    sizes = sample.groupBy(*stratum).agg(F.count_distinct(design.cluster).alias("n_clusters"))
-    variances = (
-        by_stratum.join(sizes, stratum)
-        .groupBy(*GROUP)
-        .agg(*(F.sum(_stratum_variance(name)).alias(f"variance_{name}") for name in outcomes))
-    )
-    estimates = (
-        F.struct(
-            F.lit(name).alias("outcome"),
-            F.col(f"n_{name}").alias("n_rows"),
-            F.col(f"rate_{name}").alias("rate"),
-            (F.sqrt(f"variance_{name}") / F.col(f"weight_{name}")).alias("std_error"),
-        )
-        for name in outcomes
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumns(products)
+        .groupBy(*GROUP, *stratum)
+        .agg(F.count("*").alias("n_seen"), *(F.sum(name).alias(name) for name in (*sums, *products)))
     )
     return (
-        variances.join(rates, GROUP)
-        .select(*GROUP, F.inline(F.array(*estimates)))
+        by_stratum.withColumn("n_clusters", F.max("n_seen").over(Window.partitionBy(*stratum)))
+        .where(F.col("feature").isNotNull())
+        .groupBy(*GROUP)
+        .agg(F.array(*map(_estimate, outcomes)).alias("estimates"))
+        .select(*GROUP, F.inline("estimates"))
         .where(F.col("n_rows") > 0)
         .withColumn("is_unstable", F.col("n_rows") < min_rows)
     )
