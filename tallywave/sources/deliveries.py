@@ -12,12 +12,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywave.runtime import MAX_BROADCAST_ROWS, checkpointed, collect_bounded
-from tallywave.sources.xport import Layout, UnreadableFile, count_records, decode_numbers, decode_text, read_layout
+from tallywave.sources.xport import (
+    CARD,
+    COUNT_OFFSET,
+    LONGEST_DESCRIPTOR,
+    PREAMBLE,
+    Layout,
+    UnreadableFile,
+    count_records,
+    decode_numbers,
+    decode_text,
+    read_layout,
+)
 
 BYTES = "file_bytes"
 LAYOUT = "file_variables"
@@ -29,7 +40,7 @@ _BATCH_VALUES = 2_000_000
 
 
 class RecordRun(NamedTuple):
-    """Consecutive records that a `row` of a batch holds, as a matrix of bytes, after `n_before` others of their file."""
+    """Consecutive records in a `row` of a batch, as a matrix of bytes, after `n_before` others of their file."""
 
     row: int
     layout: Layout
@@ -44,11 +55,24 @@ def _split_records(data: bytes | None) -> tuple[Layout, np.ndarray]:
     return layout, body.reshape(count, layout.record_length)
 
 
+def _header_only() -> Column:
+    """The start of a file, as far as its headers can reach by the number of variables that they declare."""
+    n_variables = F.greatest(F.substring(BYTES, COUNT_OFFSET + 1, 4).cast("string").try_cast("int"), F.lit(0))
+    return F.substring(BYTES, 1, PREAMBLE + n_variables * LONGEST_DESCRIPTOR + 2 * CARD)
+
+
+def _tail() -> Column:
+    """An end of a file that reaches back beyond its closing blanks."""
+    last_card = F.substring(BYTES, -CARD, CARD)
+    return F.when(last_card == F.lit(b" " * CARD), F.col(BYTES)).otherwise(last_card)
+
+
 def inspect_deliveries(deliveries: DataFrame, weight: str | None = None) -> DataFrame:
     """The ledger: every delivery with what was found in it in place of its bytes. Works on streams too.
 
     problem says why a file is unreadable. For the others it is null, n_records counts the records,
     variables maps each name to whether it is text, and weight_sum totals the variable `weight`.
+    Without a `weight`, only the two ends of each file are handed to Python.
     """
     findings = pa.schema(
         {
@@ -59,15 +83,16 @@ def inspect_deliveries(deliveries: DataFrame, weight: str | None = None) -> Data
         }
     )
 
-    def examine(data: bytes | None) -> dict:
+    def examine(start: bytes | None, length: int | None, tail: bytes | None) -> dict:
         try:
-            layout, records = _split_records(data)
+            layout = read_layout(start)
+            n_records = count_records(layout, length, tail)
         except UnreadableFile as error:
             return {"problem": str(error)}
         kinds = {name: variable.is_text for name, variable in layout.variables.items()}
-        found = {"n_records": len(records), "variables": kinds}
+        found = {"n_records": n_records, "variables": kinds}
         if kinds.get(weight) is False:
-            weights = decode_numbers(records, [layout.variables[weight]])
+            weights = decode_numbers(_split_records(start)[1], [layout.variables[weight]])
             if not np.isnan(weights).all():
                 found["weight_sum"] = np.nansum(weights)
         return found
@@ -75,11 +100,13 @@ def inspect_deliveries(deliveries: DataFrame, weight: str | None = None) -> Data
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.drop_columns(BYTES)
-            found = pa.RecordBatch.from_pylist([examine(data.as_py()) for data in batch[BYTES]], findings)
+            found = pa.RecordBatch.from_pylist([examine(**ends.as_py()) for ends in batch[BYTES]], findings)
             yield pa.record_batch(kept.columns + found.columns, names=kept.column_names + found.column_names)
 
     added = StructType.fromDDL("problem string, n_records bigint, variables map<string, boolean>, weight_sum double")
-    return deliveries.mapInArrow(inspect, StructType([*deliveries.drop(BYTES).schema, *added]))
+    start = F.col(BYTES) if weight else _header_only()
+    ends = F.struct(start.alias("start"), F.length(BYTES).alias("length"), _tail().alias("tail"))
+    return deliveries.withColumn(BYTES, ends).mapInArrow(inspect, StructType([*deliveries.drop(BYTES).schema, *added]))
 
 
 def unreadable_deliveries(ledger: DataFrame) -> DataFrame:

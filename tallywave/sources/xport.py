@@ -14,7 +14,9 @@ import numpy as np
 
 CARD = 80
 PREAMBLE = 8 * CARD
-LONGEST_HEADER = PREAMBLE + 9999 * 140 + 2 * CARD
+COUNT_OFFSET = 7 * CARD + 54
+LONGEST_DESCRIPTOR = 140
+LONGEST_HEADER = PREAMBLE + 9999 * LONGEST_DESCRIPTOR + 2 * CARD
 
 # Of a descriptor: kind (1 number, 2 text), length, name and position in the record.
 _DESCRIPTOR = ">h2xh2x8s68xi"
@@ -51,7 +53,7 @@ def _descriptor_offsets(data: bytes | None) -> range:
         raise UnreadableFile("not a transport file")
     if len(data) < PREAMBLE:
         raise UnreadableFile("header cut off")
-    size, count = data[3 * CARD + 74 : 3 * CARD + 78], data[7 * CARD + 54 : 7 * CARD + 58]
+    size, count = data[3 * CARD + 74 : 3 * CARD + 78], data[COUNT_OFFSET : COUNT_OFFSET + 4]
     has_cards = _has_card(data, 3 * CARD, b"MEMBER") and _has_card(data, 7 * CARD, b"NAMESTR")
     if not (has_cards and size in (b"0136", b"0140") and count.isdigit() and int(count) > 0):
         raise UnreadableFile("header damaged")
