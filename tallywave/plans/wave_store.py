@@ -110,10 +110,11 @@ class WaveStore:
         with self._versions(year).publish() as folder:
             # The codes are counted on their way to being replaced, so the raw wave is read only once.
             tallies, seen = recoding_tallies(raw.schema, codebook), Observation()
-            watched = raw.observe(seen, F.expr(f"array({', '.join(tallies.values())})").alias("counts"))
+            mean_weight = F.expr(f"avg({codebook.cleaned_sql(raw.schema).get(weight, 'NULL')}) AS mean")
+            watched = raw.observe(seen, F.expr(f"array({', '.join(tallies.values())}) AS counts"), mean_weight)
             analysis = write_table(clean_wave(watched, year, codebook), f"{folder}/analysis")
             raw_columns = [name for name in raw.columns if name != codebook.layout_column]
-            modelling = modelling_table(with_absent_as_null(analysis, [weight]), codebook, weight)
+            modelling = modelling_table(with_absent_as_null(analysis, [weight]), codebook, weight, seen.get["mean"])
 
             def write_report() -> dict:
                 parts = (
@@ -140,6 +141,16 @@ class WaveStore:
             log.warning("Wave %s: %s", year, warning)
         return summary
 
+    def _mean_weight(self, sources: dict[int, str]) -> float:
+        """The mean weight of some stored waves, from their summaries; 0 if they have none."""
+        total, n_weights = 0.0, 0
+        for folder in sources.values():
+            summary = read_json(self.spark, f"{folder}/summary.json")
+            if summary["weights"]["sum"] is not None:
+                total += summary["weights"]["sum"]
+                n_weights += summary["analysis"]["rows"] - summary["design"][self.codebook.design.weight]["n_null"]
+        return total / max(n_weights, 1)
+
     def pool(self, years: Sequence[int]) -> dict:
         """Pool the stored waves of `years`, replacing any earlier pool, and return its summary."""
         started, weight = time.monotonic(), self.codebook.design.weight
@@ -148,7 +159,7 @@ class WaveStore:
             raise MissingWaveError(f"Cannot pool: no cleaned wave for {', '.join(missing)}.")
         waves = in_parallel(self.spark, lambda year: self.spark.read.parquet(f"{sources[year]}/analysis"), years)
         pooled = pool_waves(dict(zip(years, waves)), weight)
-        modelling = modelling_table(pooled, self.codebook, POOLED_WEIGHT)
+        modelling = modelling_table(pooled, self.codebook, POOLED_WEIGHT, self._mean_weight(sources) / len(years))
         with self._versions(POOL).publish() as folder:
             figures, _, _ = together(
                 self.spark,
