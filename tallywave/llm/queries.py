@@ -80,15 +80,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
+def with_digests(round_trip: DataFrame) -> DataFrame:
+    """A BPE round trip with the SHA-256 of its ids, and that of the decoded text in place of the text."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return round_trip.withColumns(digests).drop("decoded")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
     codec = BytePairCodec(spark, read_tokenizer(BYTE_LEVEL_TOKENIZER))
-    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return with_digests(codec.round_trip(read_table(spark, data_dir, "documents"))).drop("packed_ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

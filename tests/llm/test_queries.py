@@ -108,8 +108,10 @@ def test_each_stage_drops_its_own_kind_of_row_and_a_rerun_repeats_none(spark, tm
         [path] = tmp_path.glob(f"out/{name}/*/documents")
         after, before = pd.read_parquet(path).set_index("doc_id").sort_index(), before.drop(dropped)
         pd.testing.assert_frame_equal(after, before)
-    decode = Tokenizer.from_str(read_tokenizer(queries.BYTE_LEVEL_TOKENIZER)).decode
-    assert {row.doc_id: decode(row.ids) for row in result.collect()} == before.text.to_dict()
+    encode = Tokenizer.from_str(read_tokenizer(queries.BYTE_LEVEL_TOKENIZER)).encode
+    assert rows(result["doc_id", "packed_ids", "decoded_sha256"], "doc_id") == [
+        (doc_id, packed(encode(text).ids), sha256(text.encode())) for doc_id, text in before.text.items()
+    ]
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(before)
@@ -121,4 +123,4 @@ def test_the_stages_take_odd_rows_and_empty_tables(spark, tiny_dir, listed, surv
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, tiny_dir)
     assert bag(docs, "doc_id") == Counter((doc_id,) for doc_id in survivors)
-    assert all(row.n_tokens == len(row.ids) > 0 for row in docs.collect())
+    assert all(4 * row.n_tokens == len(row.packed_ids) > 0 for row in docs.collect())
