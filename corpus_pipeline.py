@@ -6,6 +6,8 @@ through whatever their names, a null text counts as an empty one, and an empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ from tallywave.llm.exact_dedup import drop_exact_duplicates
 from tallywave.llm.jaccard_join import drop_near_duplicates
 from tallywave.llm.language_id import fit_language_model
 from tallywave.llm.pieces import read_tokenizer
-from tallywave.llm.queries import BYTE_LEVEL_TOKENIZER
-from tallywave.llm.texts import ids_and_texts
-from tallywave.runtime import output_dir
+from tallywave.llm.queries import BYTE_LEVEL_TOKENIZER, with_digests
+from tallywave.runtime import build_session, output_dir
 from tallywave.sources.files import Versions
 from tallywave.sources.tables import read_table
 
@@ -49,10 +50,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: doc_id, its byte-level BPE `ids` and n_tokens. A null or empty text has no ids."""
-    codec = BytePairCodec(spark, read_tokenizer(BYTE_LEVEL_TOKENIZER))
-    encoded = ids_and_texts(docs).select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Encode every row's text and decode it again: doc_id, n_tokens, packed_ids, ids_sha256 and decoded_sha256.
+
+    The ids are little-endian unsigned 32-bit integers. A null or empty text has none, and repeated rows repeat.
+    """
+    return with_digests(BytePairCodec(spark, read_tokenizer(BYTE_LEVEL_TOKENIZER)).round_trip(docs))
 
 
 STAGES = [
@@ -77,3 +79,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(f"{folder}/documents")
         docs = spark.read.parquet(f"{outputs.current()}/documents")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenise a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder for every stage's table")
+    args = parser.parse_args()
+    encoded = run(build_session(), args.data_dir, args.out_dir)
+    n_documents, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_documents:,} documents with {n_tokens or 0:,} tokens in {args.out_dir}")
+
+
+if __name__ == "__main__":
+    main()
