@@ -34,16 +34,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """About 2,000 respondents."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """About 20,000 respondents, enough for models to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_dir("sf0.01")
 
 
 def _roughen(name: str, values: pa.ChunkedArray, generator: np.random.Generator) -> pa.Array:
