@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywave.functions.sqltext import quote
 from tallywave.llm.texts import ids_and_texts
 from tallywave.runtime import broadcast_if_small, checkpointed, output_dir, session_with, small_table
 from tallywave.sources.files import Versions
@@ -155,7 +156,7 @@ def drop_exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFra
     folder = output_dir(spark, "exact-dedup", folder)
     # Nesting the other columns keeps their names from hiding the file metadata.
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    nested = F.struct(F.lit(0), *(F.col(f"`{name}`") for name in others)).alias("others")
+    nested = F.struct("doc_id", *map(quote, others)).alias("others")
     docs.select("doc_id", "text", nested).write.parquet(f"{folder}/landed", compression="zstd")
     dropped = DedupStream(spark, f"{folder}/landed", folder).catch_up().decisions().where(~F.col("kept"))
     landed = spark.read.parquet(f"{folder}/landed").selectExpr("*", _LOCATOR)

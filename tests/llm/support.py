@@ -9,8 +9,8 @@ from tallywave.runtime import small_table
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "_metadata block_id candidates digest draw found held_out ids kept label lines locator n_tokens others rank row "
-    "row_key score spans statistics tokens"
+    "_metadata block_id candidates col1 digest draw found held_out ids kept label lines locator n_tokens others rank "
+    "row row_key score spans statistics tokens"
 ).split()
 
 LONG_TEXT = " ".join(f"w{number * number % 5003}" for number in range(60_000))
