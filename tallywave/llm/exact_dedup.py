@@ -14,15 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywave.functions.sqltext import quote
 from tallywave.llm.texts import ids_and_texts
-from tallywave.runtime import broadcast_if_small, checkpointed, output_dir, session_with, small_table
+from tallywave.runtime import broadcast_if_small, checkpointed, output_dir, small_table
 from tallywave.sources.files import Versions
+from tallywave.streaming.state import with_disk_backed_state
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DISK_BACKED_STATE = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-}
 _LOCATOR = "named_struct('file', _metadata.file_path, 'row', _metadata.row_index) AS locator"
 _DECISIONS = (
     "doc_id long, keep_id long, group_size long, kept boolean, text_sha256 string, "
@@ -57,7 +52,7 @@ class DedupStream:
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Take in the files that are new, and either stop or look again at the interval `every`."""
-        reader = session_with(self.spark, _DISK_BACKED_STATE).readStream.schema(self.schema)
+        reader = with_disk_backed_state(self.spark).readStream.schema(self.schema)
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
