@@ -11,6 +11,9 @@ a block of documents gets the counts of the states and arcs that it can reach, b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,42 +32,43 @@ _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def _symbols(block: WordBlock) -> np.ndarray:
+    """The block's words with a boundary, numbered after the vocabulary, before and after each document."""
+    return np.insert(block.words, offsets_of(block.lengths), len(block.vocabulary))
+
+
+def _occurrences(block: WordBlock, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For n from 1 to `order`: the symbols at which n-grams end, and their hashes. None has a boundary inside."""
+    hashes = np.append(block.vocabulary, _BOUNDARY)[_symbols(block)]
+    yield np.arange(len(hashes)), hashes
+    ends, prefixes = np.arange(1, len(hashes)), hashes[:-1]
+    for _ in range(1, order):
+        keys = extend_hash(prefixes, hashes[ends])
+        yield ends, keys
+        goes_on = hashes[ends] != _BOUNDARY
+        ends, prefixes = ends[goes_on] + 1, keys[goes_on]
+
+
+def _training_counts(block: WordBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram of the block, with its count in the block's training documents."""
+    *_, (ends, keys) = _occurrences(block, n)
+    keys, places = index_keys(keys)
+    in_training = ~block.documents["held_out"].to_numpy(zero_copy_only=False)
+    is_counted = np.concatenate([[False], np.repeat(in_training, block.lengths + 1)])
+    return keys, np.bincount(places[is_counted[ends]], minlength=len(keys))
+
+
 class _NGrams:
-    """The distinct n-grams of a block, numbered from 1 in the order of their hashes; 0 is the empty one.
+    """The distinct n-grams of a block, numbered from 1 by length and then by hash; 0 is the empty one.
 
-    `ending[n][i]` is the n-gram that ends at symbol i, or 0 if it would reach into the document before.
+    `ending[n, i]` is the n-gram that ends at symbol i, or 0 if it would reach into the document before.
     """
 
     def __init__(self, block: WordBlock, order: int):
-        self.boundary = len(block.vocabulary)
-        self.symbols = np.insert(block.words, offsets_of(block.lengths), self.boundary)
-        vocabulary = np.append(block.vocabulary, _BOUNDARY)
-        hashes = vocabulary[self.symbols]
-        keys, ends = [vocabulary], []
-        positions, prefixes = np.arange(1, len(hashes)), hashes[:-1]
-        for _ in range(1, order):
-            keys.append(extend_hash(prefixes, hashes[positions]))
-            ends.append(positions)
-            goes_on = self.symbols[positions] != self.boundary
-            positions, prefixes = positions[goes_on] + 1, keys[-1][goes_on]
-        cuts = np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64)
-        self.keys, places = index_keys(np.concatenate(keys))
-        unigrams, *longer = np.split(places + 1, cuts)
-        self.ending = np.zeros((order + 1, len(hashes)), np.int32)
-        self.ending[1] = unigrams[self.symbols]
-        for n, (positions, numbers) in enumerate(zip(ends, longer), start=2):
-            self.ending[n, positions] = numbers
-
-
-def _in_training(block: WordBlock) -> np.ndarray:
-    return ~block.documents["held_out"].to_numpy(zero_copy_only=False)
-
-
-def _training_counts(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram of the block, with its count in the block's training documents."""
-    ngrams = _NGrams(block, order)
-    counted = ngrams.ending[1:, 1:] * np.repeat(_in_training(block), block.lengths + 1)
-    return ngrams.keys, np.bincount(counted.ravel(), minlength=len(ngrams.keys) + 1)[1:]
+        self.boundary, self.symbols = len(block.vocabulary), _symbols(block)
+        self.ending = np.zeros((order + 1, len(self.symbols)), np.int32)
+        for n, (ends, keys) in enumerate(_occurrences(block, order), start=1):
+            self.ending[n, ends] = index_keys(keys)[1] + self.ending[n - 1].max() + 1
 
 
 def _compile(ngrams: _NGrams, counts: np.ndarray, unigram_mass: float, smoothing: float) -> FailureAutomaton:
@@ -121,7 +125,7 @@ def _training_size(blocks: DataFrame) -> tuple[int, int]:
     def count_tokens(batches):
         for batch in batches:
             for row in range(len(batch)):
-                tokens, counts = _training_counts(unpack_block(batch, row), order=1)
+                tokens, counts = _training_counts(unpack_block(batch, row), n=1)
                 yield pa.record_batch({"token": tokens[counts > 0].view(np.int64), "n": counts[counts > 0]})
 
     tokens = blocks.mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -156,9 +160,10 @@ def score_documents(
         unigram_mass = n_tokens + 0.5 * (n_distinct + 1)
         scores = apply_with_corpus_counts(
             blocks,
-            lambda block: _training_counts(block, order),
-            lambda block, totals: _score(block, totals, order, unigram_mass, smoothing),
+            [partial(_training_counts, n=n) for n in range(1, order + 1)],
+            partial(_score, order=order, unigram_mass=unigram_mass, smoothing=smoothing),
             _SCORES,
+            work,
             fan_out,
         )
         scores = work.deliver(scores, "lm-scores")

@@ -13,12 +13,13 @@ group holds about as many keys as one block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,14 @@ from pyspark.sql import functions as F
 from tallywave.llm.arrays import index_keys, offsets_of
 from tallywave.llm.planes import compress_planes, decompress_planes
 from tallywave.llm.word_blocks import WordBlock, unpack_block
+from tallywave.llm.workspace import Workspace
+from tallywave.runtime import union_all
 
 FAN_OUT = 8192
 
+# From a block to its distinct 64-bit keys in ascending order, and its count of each.
+Counter = Callable[[WordBlock], tuple[np.ndarray, np.ndarray]]
+
 _REQUESTS = "recipient long, sender long, gaps array<binary>, counts array<binary>"
 _ANSWERS = "recipient long, first_key binary, totals array<binary>"
 _PLANES = pa.list_(pa.binary())
@@ -102,32 +108,38 @@ def _answers(requests: DataFrame, n_bits: int, open_bits: int, step_bits: int) -
     return groups.cogroup(answers.groupBy("recipient")).applyInArrow(pass_back, _ANSWERS)
 
 
+def _ask(count: Counter, n_bits: int, open_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, block_id in enumerate(batch["block_id"].to_pylist()):
+            group = xxhash.xxh3_64_intdigest(block_id.to_bytes(8))
+            yield from _requests(block_id, group, *count(unpack_block(batch, row)), n_bits, open_bits).to_batches()
+
+
 def apply_with_corpus_counts(
     blocks: DataFrame,
-    count: Callable[[WordBlock], tuple[np.ndarray, np.ndarray]],
+    counters: Sequence[Counter],
     apply: Callable[[WordBlock, np.ndarray], pa.RecordBatch],
     schema: str,
+    work: Workspace,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The rows of `apply(block, totals)` for every block of a stored table of word blocks.
 
-    `count(block)` gives a block's distinct 64-bit keys in ascending order, with its count of each. `totals` are
-    those counts summed over all blocks, in the same order.
+    `totals` has the counts of the block's keys summed over all blocks, counter by counter. Each counter's answers
+    are stored before the next one starts, so the much larger requests of only one take up disk at a time.
     """
     n_words, most_words = blocks.agg(F.sum("n_words"), F.max("n_words")).first()
     n_bits = math.ceil(math.log2(n_words / most_words)) if most_words else 0
     step_bits = max(fan_out.bit_length() - 1, 1)
     open_bits = max(n_bits - step_bits, 0)
-    first_step = partial(_requests, n_bits=n_bits, open_bits=open_bits)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block_id in enumerate(batch["block_id"].to_pylist()):
-                group = xxhash.xxh3_64_intdigest(block_id.to_bytes(8))
-                yield from first_step(block_id, group, *count(unpack_block(batch, row))).to_batches()
+    def summed(counter_no: int, count: Counter) -> DataFrame:
+        requests = blocks.mapInArrow(partial(_ask, count, n_bits, open_bits), _REQUESTS)
+        return work.store(_answers(requests, n_bits, open_bits, step_bits)).withColumn("counter_no", F.lit(counter_no))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(apply(unpack_block(block, 0), _totals(answers)))
+        totals = [_totals(answers.filter(pc.equal(answers["counter_no"], at))) for at in range(len(counters))]
+        return pa.table(apply(unpack_block(block, 0), np.concatenate(totals)))
 
-    answers = _answers(blocks.mapInArrow(ask, _REQUESTS), n_bits, open_bits, step_bits)
+    answers = union_all(starmap(summed, enumerate(counters)))
     return blocks.groupBy("block_id").cogroup(answers.groupBy("recipient")).applyInArrow(finish, schema)

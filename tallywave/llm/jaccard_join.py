@@ -42,9 +42,10 @@ def _shingle_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_byte
     rows = ids_and_texts(docs, _row_key().alias("row_key")).drop("doc_id")
     return apply_with_corpus_counts(
         work.store(word_blocks(rows, block_bytes)),
-        lambda block: token_groups.ShingleSets(block, n_words).document_counts(),
+        [lambda block: token_groups.ShingleSets(block, n_words).document_counts()],
         partial(token_groups.describe_sets, n_words=n_words, threshold=threshold),
         f"row_key {rows.schema['row_key'].dataType.simpleString()}, {token_groups.SET_COLUMNS}",
+        work,
     )
 
 
