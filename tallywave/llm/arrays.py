@@ -66,6 +66,11 @@ def index_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], places
 
 
+def among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """True where a byte is one of the members."""
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+
 def extend_hash(prefixes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, from those of their prefixes and of their last items."""
     mixed = prefixes * _GOLDEN_RATIO

@@ -1,19 +1,23 @@
 """Tokenising each distinct piece of text once.
 
-A piece is a run of white space and the run of other characters after it. The tokenizers used here never let a
-token, or a decision about one, reach from one piece into the next, so the ids of a text are those of its pieces.
+A piece starts where a run of white space does, and where punctuation follows a letter. The tokenizers used here
+never let a token, or a decision about one, reach across such a place, so the ids of a text are those of its pieces.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallywave.llm.arrays import binary_array, binary_parts, offsets_of, ranges, run_sums
+from tallywave.llm.arrays import among, binary_array, binary_parts, offsets_of, ranges, run_sums
+
+PUNCTUATION = "!\"#$%&()*,-./:;?"
 
 # From distinct pieces to all their ids, and to the number of ids of each.
 PieceEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -31,7 +35,9 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII starts with the byte C2, E1, E2 or E3. After what may be such, the piece goes on.
     third_last = data[np.maximum(blanks - 3, 0)]
     follows_blank = (data[np.maximum(blanks - 2, 0)] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    marks = np.flatnonzero(among(data[1:], PUNCTUATION.encode())) + 1
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks[among(data[marks - 1], string.ascii_letters.encode())]] = True
     is_cut[blanks[~follows_blank]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
@@ -40,7 +46,7 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceCache:
     """Encodes texts, remembering the ids of the most used pieces in about `capacity` bytes."""
 
-    def __init__(self, encode_pieces: PieceEncoder, capacity: int = 32 << 20):
+    def __init__(self, encode_pieces: PieceEncoder, capacity: int = 48 << 20):
         self._encode_pieces, self._capacity = encode_pieces, capacity
         self._pieces = pa.array([], pa.large_binary())
         self._ids, self._lengths, self._uses = np.zeros((3, 0), np.int32)
@@ -48,22 +54,26 @@ class PieceCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
         pieces, offsets = split_pieces(texts)
-        n_known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        entries = encoded.indices.to_numpy()[n_known:]
-        self._learn(encoded.dictionary)
-        self._uses += np.bincount(entries, minlength=len(self._uses)) > 0
+        encoded = pieces.dictionary_encode()
+        entries = self._entries(encoded.dictionary)[encoded.indices.to_numpy()]
         lengths = self._lengths[entries]
         ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
         self._forget_rarest()
         return ids, run_sums(lengths, offsets, np.int64)
 
-    def _learn(self, pieces: pa.Array) -> None:
-        new = pieces[len(self._pieces) :].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = self._encode_pieces(new)
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each piece in the cache, to which the new ones are added."""
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
+        ids, lengths = self._encode_pieces(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
         self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
         self._lengths = np.concatenate([self._lengths, lengths], dtype=np.int32)
-        self._pieces, self._uses = pieces, np.pad(self._uses, (0, len(new)))
+        self._pieces, self._uses = pa.concat_arrays([self._pieces, new]), np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
+        return entries
 
     def _forget_rarest(self) -> None:
         sizes = np.diff(binary_parts(self._pieces)[1]) + 4 * self._lengths + 16

@@ -15,6 +15,7 @@ little-endian 64-bit integers. The trailer has the number of ids (64 bits), the
 from __future__ import annotations
 
 import json
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallywave.llm.arrays import binary_array, binary_parts, offsets_of
-from tallywave.llm.pieces import PieceCache
+from tallywave.llm.pieces import PUNCTUATION, PieceCache
 from tallywave.llm.planes import compress_planes, decompress_planes
 from tallywave.llm.texts import bounded_slices, ids_and_texts
 from tallywave.runtime import collect_bounded, shipped
@@ -41,7 +42,7 @@ MAX_SHARDS = 1_000_000
 
 _TRAILER = "<QII8s"
 _MARK = b"TWPLANE1"
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 8 << 20
 _PIECES_PER_CALL = 256
 
 
@@ -132,7 +133,7 @@ class _LibraryEncoder:
 
 
 def _keeps_to_pieces(definition: dict) -> bool:
-    """Whether every step of a tokenizer is one that never looks across the start of a run of white space."""
+    """Whether every step of a tokenizer is one that never looks from one piece into the next."""
 
     def steps(stage: dict | None, key: str) -> list[dict]:
         return stage.get(key, [stage]) if stage else []
@@ -143,10 +144,11 @@ def _keeps_to_pieces(definition: dict) -> bool:
     splits |= first_split.get("use_regex", False) and not first_split["add_prefix_space"]
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     local_steps = [{"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}, one_space]
+    cutting = set(PUNCTUATION + string.whitespace)
     return (
         splits
         and all(step in local_steps for step in steps(definition["normalizer"], "normalizers"))
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in definition["added_tokens"])
+        and not any(token["rstrip"] or set(token["content"]) & cutting for token in definition["added_tokens"])
     )
 
 

@@ -23,7 +23,7 @@ from tallywave.runtime import small_table
 from tests.llm.support import ODD_ROWS, bag, documents
 
 PARTS = [
-    *"the The ing aaaa 's 'll ' ! ... 12 0000 é é ΟΔΟΣ İ ß 日本語 😀 ՘".split(),
+    *"the The ing aaaa 's 'll ' ! , - ... 12 0000 é é ΟΔΟΣ İ ß 日本語 😀 ՘".split(),
     *["<|endoftext|>", "<|startoftext|>", "<|"],
     *[" ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", " ", " ", "　"],
 ]
@@ -61,6 +61,7 @@ def test_the_round_trip_has_the_librarys_ids_and_the_original_text(spark, codec,
     expected = Counter((doc_id, len(own), packed(own), text) for (doc_id, text), own in zip(rows, ids))
     assert bag(codec.round_trip(documents(spark, tricky_rows()))) == expected
     assert codec.round_trip(documents(spark, [])).collect() == []
+    assert bag(documents(spark, tricky_rows()), "doc_id", codec.decode(codec.encode(F.col("text")))) == Counter(rows)
 
 
 @settings(max_examples=150, deadline=None)
