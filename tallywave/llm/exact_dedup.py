@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywave.functions.sqltext import quote
 from tallywave.llm.texts import ids_and_texts
-from tallywave.runtime import broadcast_if_small, checkpointed, output_dir, small_table
+from tallywave.runtime import broadcast_if_small, checkpointed, output_dir
 from tallywave.sources.files import Versions
 from tallywave.streaming.state import with_disk_backed_state
 
 _LOCATOR = "named_struct('file', _metadata.file_path, 'row', _metadata.row_index) AS locator"
-_DECISIONS = (
-    "doc_id long, keep_id long, group_size long, kept boolean, text_sha256 string, "
-    "locator struct<file: string, row: long>"
+_DECISION = (
+    "struct<doc_id: long, keep_id: long, group_size: long, kept: boolean, text_sha256: string, "
+    "locator: struct<file: string, row: long>>"
 )
 
 
@@ -117,7 +117,7 @@ class DedupStream:
         """Every row taken in so far: doc_id, keep_id, group_size, kept, text_sha256 and locator."""
         folders = list(self.batches.published().values())
         if not folders:
-            return small_table(self.spark, [], _DECISIONS)
+            return self.spark.range(0).select(F.lit(None).cast(_DECISION).alias("row")).select("row.*")
         arrivals, entries = self._log(folders)
         if len(folders) > 1:
             latest = entries.groupBy("digest").agg(*(F.max(name).alias(name) for name in ("group_size", "keeper")))
