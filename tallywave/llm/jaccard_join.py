@@ -8,8 +8,8 @@
 4. Bound each query's overlap with a paired group by that group's union. Open the group, and compare with its
    members, only for the queries that qualify.
 
-Groups have a bounded size, so a large family of near copies is spread over many tasks. Its groups are first
-compared with one hub per probe. After that, only groups that could still join two components are compared, which
+Groups have a bounded size, so a large family of near copies is spread over many tasks. Each group is first
+compared with a single hub. After that, only groups that could still join two components are compared, which
 keeps the work on such a family linear. No row is ever made for a pair of documents.
 """
 
@@ -82,8 +82,10 @@ class _TokenGroupMatrix:
         self.hubs = work.store(hubs.where(F.col("n_groups") > 1))
 
     def hub_pairs(self) -> DataFrame:
-        """Each group with the first group of each of its probes."""
-        return _distinct_pairs(self.postings.join(self.hubs, "probe"))
+        """Each group with one earlier group: the one that is the first to have most of its probes."""
+        meetings = self.postings.join(self.hubs, "probe").where(F.col("other_id") < F.col("group_id"))
+        shared = meetings.groupBy(F.col("group_id").alias("queries_id"), "other_id").count()
+        return shared.groupBy("queries_id").agg(F.max_by("other_id", "count").alias("target_id"))
 
     def pairs_with(self, postings: DataFrame) -> DataFrame:
         """The group of each given posting with every group that has the same probe."""
@@ -92,12 +94,11 @@ class _TokenGroupMatrix:
     def stray_postings(self, components: DataFrame) -> DataFrame:
         """The postings of sets that lie outside the component that most sets with their probe are in.
 
-        A link between two components has a stray at one end at least. Probes of two groups only are left out,
-        because the hub pairs cover them.
+        A link between two components has a stray at one end at least.
         """
         probes = _by_node(self.groups, "probes", "own").select("group_id", "node", F.explode("own").alias("probe"))
-        crowded = probes.join(self.hubs.where(F.col("n_groups") > 2), "probe", "left_semi")
-        placed = self.work.store(_with_roots(crowded, components).select("probe", "root", "group_id").distinct())
+        shared = probes.join(self.hubs, "probe", "left_semi")
+        placed = self.work.store(_with_roots(shared, components).select("probe", "root", "group_id").distinct())
         shares = placed.groupBy("probe", "root").count()
         leaders = self.work.store(shares.groupBy("probe").agg(F.max_by("root", "count").alias("root")))
         return placed.join(leaders, ["probe", "root"], "left_anti").select("probe", "group_id").distinct()
@@ -113,7 +114,7 @@ class _TokenGroupMatrix:
         if within_groups:
             pairs = pairs.union(self.groups.where(F.size("sizes") > 1).select(group, group))
         compare = partial(token_groups.compare_groups, threshold=self.threshold)
-        return pairs.hint("rebalance").mapInArrow(compare, token_groups.LINK_COLUMNS)
+        return pairs.mapInArrow(compare, token_groups.LINK_COLUMNS)
 
     def all_links(self) -> DataFrame:
         """Every link, summarised by member and pair of groups."""
