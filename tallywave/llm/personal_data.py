@@ -82,7 +82,7 @@ def _candidate(kind: Kind, value: Column, before: Column, end: Column) -> Column
         F.lit(kind.name).alias("kind"),
         (end - F.length(value)).alias("start"),
         end.alias("end"),
-        value.rlike(kind.certain).alias("certain"),
+        kind.certain(value).alias("certain"),
         F.array(*votes, *shapes, *(F.lit(int(other is kind)) for other in KINDS)).alias("features"),
     )
 

@@ -32,6 +32,7 @@ TITLES = "Dear|Dr|Frau|Herr|Madame|Miss|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora"
 NOTHING = "(?!)"
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -39,7 +40,7 @@ _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 class Kind:
     """Candidates are the leftmost non-overlapping matches of `pattern` that pass `admits`.
 
-    Those that match `certain` are reported whatever the labelers say. `strict` and `gazetteer` are searched in the
+    Those that are `certain` are reported whatever the labelers say. `strict` and `gazetteer` are searched in the
     candidate and `cues` at the end of the text before it. `checksum` speaks for or against it.
     """
 
@@ -48,7 +49,7 @@ class Kind:
     cues: str
     strict: str = NOTHING
     gazetteer: str = NOTHING
-    certain: str = NOTHING
+    certain: Callable[[Column], Column] = F.isnull
     admits: Callable[[Column], Column] = F.isnotnull
     checksum: Callable[[Column], Column] | None = None
     in_plain_prose: bool = False
@@ -58,14 +59,25 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _is_card_number(value: Column) -> Column:
-    """16 to 19 digits that pass the Luhn check."""
+def _has_phone_length(value: Column) -> Column:
+    return F.length(_digits(value)).between(8, 15)
+
+
+def _is_card_number(value: Column, fewest_digits: int = 16) -> Column:
+    """Up to 19 digits that pass the Luhn check."""
 
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
     terms = F.transform(F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)), weighted)
-    return F.length(_digits(value)).between(16, 19) & (F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+    return F.length(_digits(value)).between(fewest_digits, 19) & (total % 10 == 0)
+
+
+def _holds_card_number(value: Column) -> Column:
+    """Also true of the issuers that use 15 digits, and of a card number that runs into other numbers."""
+    inside = F.exists(F.regexp_extract_all(value, F.lit(r"\b[0-9]{16}\b"), 0), lambda group: _is_card_number(group))
+    return _is_card_number(value) | (value.rlike("^3[47]") & _is_card_number(value, 15)) | inside
 
 
 def _passes_mod_97(value: Column) -> Column:
@@ -84,14 +96,14 @@ KINDS = (
         cues="contact|e-?mail|from|mailto|write to",
         strict=r"^[A-Za-z0-9].*\.[A-Za-z]{2,}$",
         gazetteer=r"(?i)\.(com|de|edu|es|fr|gov|io|net|org|uk)$",
-        certain="^",
+        certain=F.isnotnull,
     ),
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         cues="address|client|host|ip|server",
         strict=r"^[1-9][0-9]{1,2}(\.(0|[1-9][0-9]{0,2})){3}$",
-        certain="^",
+        certain=F.isnotnull,
         admits=lambda value: value.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"),
     ),
     Kind(
@@ -100,17 +112,18 @@ KINDS = (
         cues="card|carte|karte|mastercard|tarjeta|visa",
         strict=r"^[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
         gazetteer="^(2[2-7]|35|4|5[1-5]|6011|62|65)",
-        certain="^",
-        admits=_is_card_number,
+        certain=_is_card_number,
+        admits=_holds_card_number,
+        checksum=_holds_card_number,
     ),
     Kind(
         "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]|(?<![\w.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        rf"\+[0-9][ ().0-9-]+[0-9]|(?<![\w.-]){_NATIONAL_PHONE}(?![\w-])",
         cues="call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone",
         strict=r"^\+[1-9]|^\(|^[0-9]{3}([.-])[0-9]{3}\1",
         gazetteer=r"^\+(1|3[1349]|4[1349]|5[25]|61|8[16]|91)",
-        certain=r"^\+",
-        admits=lambda value: F.length(_digits(value)).between(8, 15),
+        certain=lambda value: value.startswith("+") & _has_phone_length(value),
+        admits=lambda value: _has_phone_length(value) | value.rlike(rf"^\+[0-9]{{1,3}} {_NATIONAL_PHONE} "),
     ),
     Kind(
         "ssn",

@@ -68,10 +68,14 @@ def test_the_labelers_add_spans_and_leave_harmless_lookalikes(spark):
         "My name is Zorvan Plimb, born on 1990-02-03.": [("birthdate", "1990-02-03"), ("name", "Zorvan Plimb")],
         "She lives at 12 Elm Tree Road now.": [("address", "12 Elm Tree Road")],
         "Call me at (202) 555-0100 today.": [("phone", "(202) 555-0100")],
+        "+1 (202) 555-0100 20240101": [("phone", "+1 (202) 555-0100 20240101")],
+        "It is 3782 822463 10005.": [("card", "3782 822463 10005")],
+        "4532015112830366 2031 on the card": [("card", "4532015112830366 2031")],
         "SSN: 123-45-6789": [("ssn", "123-45-6789")],
         "Pay to GB82 WEST 1234 5698 7654 32 soon.": [("iban", "GB82 WEST 1234 5698 7654 32")],
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': [("secret", "0a1b2c3d4e5f60718293a4b5c6d7e8f9")],
         "use password=hunter2x here": [("secret", "hunter2x")],
+        "4532015112830367": [],
         "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9": [],
         "The General Public License was out on 2007-06-29, see Green Valley.": [],
         "Part number 000-12-3456, colour: yellow": [],
