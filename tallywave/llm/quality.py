@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywave.llm.arrays import binary_parts, extend_hash, offsets_of, owners, run_sums, value_counts
+from tallywave.llm.arrays import among, binary_parts, extend_hash, offsets_of, owners, run_sums, value_counts
 from tallywave.llm.texts import ids_and_texts, map_texts, split_words
 from tallywave.ml.arrays import as_matrix, feature_array, predicted
 from tallywave.runtime import checkpointed, collect_bounded
@@ -61,10 +61,8 @@ def _statistics(texts: pa.Array) -> pa.Array:
         return part / np.maximum(whole, 1)
 
     (data, offsets), n_texts, figures = binary_parts(texts), len(texts), {}
-    raw = data.tobytes()
     for name, members in _BYTE_CLASSES.items():
-        is_member = np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
-        figures[name] = share(np.diff(np.searchsorted(np.flatnonzero(is_member), offsets)), np.diff(offsets))
+        figures[name] = share(np.diff(np.searchsorted(np.flatnonzero(among(data, members)), offsets)), np.diff(offsets))
 
     words, lines = split_words(texts), split_words(texts, b"\r\n")
     codes, rows, word_offsets = _codes(words.values), owners(words.counts), offsets_of(words.counts)
