@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import binary_parts, offsets_of, owners, run_sums, value_counts
@@ -167,19 +167,17 @@ def _spherical_kmeans(batches: list[_Vectors], k: int) -> np.ndarray:
 
 def _centroids(labelled: DataFrame, idf: np.ndarray, k: int, sample_size: int) -> list[tuple[str, bytes]]:
     def cluster(sample: pa.Table) -> pa.Table:
-        texts = sample.sort_by("draw")["text"].combine_chunks()
+        texts = sample.sort_by("draw")["text"][:sample_size].combine_chunks()
         centroids = _spherical_kmeans([vectors.weighted(idf) for vectors in _in_batches(texts)], k)
         return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": [row.tobytes() for row in centroids]})
 
-    # Spark applies a limit on a rank within each task first, so a frequent language sends few rows to the shuffle.
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= sample_size)
-    cutoffs = collect_bounded(lowest.groupBy("lang").agg(F.max("draw")), MAX_CENTROIDS, "languages")
-    if not cutoffs:
+    # A rough count tells which share of the hashes holds the sample twice over, so no language is ever ranked whole.
+    drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = collect_bounded(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")), MAX_CENTROIDS, "languages")
+    if not sizes:
         return []
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))[F.col("lang")]
-    sample = drawn.where(F.col("draw") <= cutoff).dropDuplicates(["lang", "draw"])
+    share = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, (2 * sample_size + 20) / size)))
+    sample = drawn.where(F.col("draw") <= share[F.col("lang")]).dropDuplicates(["lang", "draw"])
     clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary")
     return sorted(map(tuple, collect_bounded(clustered, MAX_CENTROIDS, "centroids")))
 
