@@ -18,7 +18,6 @@ from tallywave.functions.weighted import adjusted_skewness
 from tallywave.operators.describe import exact_quantiles, melt
 from tallywave.operators.pooling import Waves, per_wave
 from tallywave.operators.ranking import ranked
-from tallywave.runtime import union_all
 
 
 def _count_by_column(df: DataFrame, names: Sequence[str], **counts: Sequence[str]) -> DataFrame:
@@ -92,28 +91,23 @@ def design_check(df: DataFrame, design: Design) -> DataFrame:
     An absent column is a failed row with null counts, not an error.
     """
 
-    def check(name: str) -> DataFrame:
-        counts = dict.fromkeys(["n_null", "n_zero", "n_negative", "n_distinct"], "NULL")
-        source, passed = df.sparkSession.range(0, 1, 1, 1), "FALSE"
+    def check(name: str) -> str:
+        counts, passed = dict.fromkeys(["n_null", "n_zero", "n_negative", "n_distinct"], "NULL"), "FALSE"
         if name in df.columns:
-            source = df.selectExpr(f"{without_nan(df.schema[name])} AS value")
+            value = without_nan(df.schema[name])
             counts |= {
-                "n_null": "count_if(value IS NULL)",
-                "n_zero": "count_if(value = 0)",
-                "n_negative": "count_if(value < 0)",
+                "n_null": f"count_if({value} IS NULL)",
+                "n_zero": f"count_if({value} = 0)",
+                "n_negative": f"count_if({value} < 0)",
             }
             if name == design.weight:
-                passed = "count_if(value > 0) = count(*)"
+                passed = f"count_if({value} > 0) = count(*)"
             else:
-                counts["n_distinct"], passed = "count(DISTINCT value)", "count_if(value IS NULL) = 0"
-        return source.selectExpr(
-            f"{text(name)} AS var_name",
-            f"{name in df.columns} AS is_present",
-            *(f"bigint({sql}) AS {metric}" for metric, sql in counts.items()),
-            f"{passed} AS passed",
-        )
+                counts["n_distinct"], passed = f"count(DISTINCT {value})", f"{counts['n_null']} = 0"
+        figures = ", ".join(f"bigint({sql}) AS {metric}" for metric, sql in counts.items())
+        return f"struct({text(name)} AS var_name, {name in df.columns} AS is_present, {figures}, {passed} AS passed)"
 
-    return union_all(map(check, design))
+    return df.agg(F.expr(f"array({', '.join(map(check, design))}) AS checks")).select(F.inline("checks"))
 
 
 def weight_profile(cleaned: DataFrame, weight: str) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,11 @@ def _warnings(design: dict, ranges: dict) -> list[str]:
     return found
 
 
+def _timing(started: float) -> dict:
+    finished_at = datetime.now(UTC).isoformat(timespec="seconds")
+    return {"seconds": round(time.monotonic() - started, 1), "finished_at": finished_at}
+
+
 def raise_failures(outcomes: Sequence[dict]) -> None:
     """Turn the steps of a run that failed or were refused into one error."""
     if errors := {outcome["step"]: outcome["error"] for outcome in outcomes if "error" in outcome}:
@@ -134,7 +140,7 @@ class WaveStore:
                 "weights": figures["weight"][weight] | figures["weight_shape"][weight],
                 "design": figures["design"],
                 "warnings": _warnings(figures["design"], figures["range"]["all"]),
-                "seconds": round(time.monotonic() - started, 1),
+                **_timing(started),
             }
             write_json(self.spark, f"{folder}/summary.json", summary)
         for warning in summary["warnings"]:
@@ -176,7 +182,7 @@ class WaveStore:
                 "analysis": self._shape(pooled, f"{folder}/analysis", totals["n_rows"]),
                 "modelling": self._shape(modelling, f"{folder}/modelling", totals["n_rows"]),
                 "waves": figures["waves"],
-                "seconds": round(time.monotonic() - started, 1),
+                **_timing(started),
             }
             write_json(self.spark, f"{folder}/summary.json", summary)
         return summary
