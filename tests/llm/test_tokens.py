@@ -130,9 +130,12 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, chang
     assert in_files == b"".join(row.packed_ids for row in stored)
 
 
-def test_an_empty_table_gives_no_shards(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path), read_tokenizer(WORD_END_TOKENIZER), end_id=2)
-    assert read_token_files(spark, str(tmp_path)).collect() == []
+@pytest.mark.parametrize(("listed", "expected"), [([], []), ([(7, None)], [(7, 0, 1, packed([2]))])])
+def test_empty_input_is_stored_as_such_whatever_a_failed_attempt_left(spark, tmp_path, listed, expected):
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards/0000000-unfinished.bin").write_bytes(b"made up for the test")
+    write_token_files(documents(spark, listed), str(tmp_path), read_tokenizer(WORD_END_TOKENIZER), end_id=2)
+    assert read_token_files(spark, str(tmp_path)).collect() == expected
 
 
 @pytest.mark.parametrize(("n_ids", "id_bytes"), [(1, 1), (300, 2), (333, 4)])
