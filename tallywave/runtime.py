@@ -44,12 +44,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of the session with its settings and these besides. The caller's session stays as it is."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in (spark.conf.getAll | dict(settings)).items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
+    # As options, unlike through `conf.set`, core settings such as the checkpoint folder can be handed on too.
+    return SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, spark.conf.getAll | dict(settings))
 
 
 def shared_dir(spark: SparkSession) -> str:

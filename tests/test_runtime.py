@@ -44,7 +44,8 @@ def test_a_model_is_shipped_only_within_its_limit(spark):
 
 
 def test_a_sibling_session_inherits_settings_and_leaves_the_callers_alone(spark):
-    caller = runtime.session_with(spark, {"spark.sql.files.maxRecordsPerFile": "7"})
+    caller = runtime.session_with(spark, {"spark.sql.files.maxRecordsPerFile": "7", "spark.checkpoint.dir": "other"})
     sibling = runtime.session_with(caller, {"spark.sql.shuffle.partitions": "3"})
     assert sibling.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+    assert sibling.conf.get("spark.checkpoint.dir") == "other" != spark.conf.get("spark.checkpoint.dir")
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (sibling, caller)] == ["3", "8"]
