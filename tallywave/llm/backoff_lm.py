@@ -11,7 +11,6 @@ a block of documents gets the counts of the states and arcs that it can reach, b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -37,22 +36,27 @@ def _symbols(block: WordBlock) -> np.ndarray:
     return np.insert(block.words, offsets_of(block.lengths), len(block.vocabulary))
 
 
-def _occurrences(block: WordBlock, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 to `order`: the symbols at which n-grams end, and their hashes. None has a boundary inside."""
-    hashes = np.append(block.vocabulary, _BOUNDARY)[_symbols(block)]
-    yield np.arange(len(hashes)), hashes
-    ends, prefixes = np.arange(1, len(hashes)), hashes[:-1]
-    for _ in range(1, order):
-        keys = extend_hash(prefixes, hashes[ends])
-        yield ends, keys
+def _occurrences(block: WordBlock, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of the distinct n-grams, and for each occurrence its place among them and its last symbol.
+
+    No n-gram has a boundary inside.
+    """
+    symbols, vocabulary = _symbols(block), np.append(block.vocabulary, _BOUNDARY)
+    if n == 1:
+        keys, places = index_keys(vocabulary)
+        return keys, places[symbols], np.arange(len(symbols))
+    hashes = vocabulary[symbols]
+    ends, keys = np.arange(1, len(hashes)), extend_hash(hashes[:-1], hashes[1:])
+    for _ in range(2, n):
         goes_on = hashes[ends] != _BOUNDARY
-        ends, prefixes = ends[goes_on] + 1, keys[goes_on]
+        ends = ends[goes_on] + 1
+        keys = extend_hash(keys[goes_on], hashes[ends])
+    return *index_keys(keys), ends
 
 
 def _training_counts(block: WordBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Every n-gram of the block, with its count in the block's training documents."""
-    *_, (ends, keys) = _occurrences(block, n)
-    keys, places = index_keys(keys)
+    keys, places, ends = _occurrences(block, n)
     in_training = ~block.documents["held_out"].to_numpy(zero_copy_only=False)
     is_counted = np.concatenate([[False], np.repeat(in_training, block.lengths + 1)])
     return keys, np.bincount(places[is_counted[ends]], minlength=len(keys))
@@ -67,8 +71,9 @@ class _NGrams:
     def __init__(self, block: WordBlock, order: int):
         self.boundary, self.symbols = len(block.vocabulary), _symbols(block)
         self.ending = np.zeros((order + 1, len(self.symbols)), np.int32)
-        for n, (ends, keys) in enumerate(_occurrences(block, order), start=1):
-            self.ending[n, ends] = index_keys(keys)[1] + self.ending[n - 1].max() + 1
+        for n in range(1, order + 1):
+            _, places, ends = _occurrences(block, n)
+            self.ending[n, ends] = places + self.ending[n - 1].max() + 1
 
 
 def _compile(ngrams: _NGrams, counts: np.ndarray, unigram_mass: float, smoothing: float) -> FailureAutomaton:
