@@ -6,28 +6,36 @@ where a node is hot. No step adds edges, and a chain of n nodes takes about log
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywave.llm.workspace import Workspace
 
 
+def per_key(df: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """One row per key, to be joined back to rows among which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. Returning the key as an
+    aggregate sees to that, because Spark then doesn't reuse the partitioning of the grouping.
+    """
+    return df.groupBy(F.col(key).alias("_grouping")).agg(F.min(key).alias(key), aggregate).drop("_grouping")
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, points)")
     return ends.groupBy("node").agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
 
 
-def _large_star(edges: DataFrame, work: Workspace) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour."""
-    smallest = work.store(edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest")))
-    moved = edges.join(smallest, F.col("root") == F.col("via"), "left")
-    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
+    smallest = per_key(edges, "node", F.min("root")).toDF("root", "smallest")
+    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = work.store(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    smallest = per_key(edges, "node", F.min("root").alias("smallest"))
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(smallest, "node").select(mover.alias("node"), F.col("smallest").alias("root")).distinct()
 
@@ -39,5 +47,5 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     edges = work.store(links.where(F.col("root") < F.col("node")).select("node", "root").distinct())
     while not _is_star_forest(edges):
-        edges = work.store(_small_star(_large_star(edges, work), work))
+        edges = work.store(_small_star(_large_star(edges)))
     return edges

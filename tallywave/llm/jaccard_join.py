@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywave.llm import token_groups
-from tallywave.llm.components import connected_components
+from tallywave.llm.components import connected_components, per_key
 from tallywave.llm.corpus_counts import apply_with_corpus_counts
 from tallywave.llm.texts import ids_and_texts, text_or_empty
 from tallywave.llm.word_blocks import BLOCK_BYTES, word_blocks
@@ -85,7 +85,7 @@ class _TokenGroupMatrix:
         """Each group with one earlier group: the one that is the first to have most of its probes."""
         meetings = self.postings.join(self.hubs, "probe").where(F.col("other_id") < F.col("group_id"))
         shared = meetings.groupBy(F.col("group_id").alias("queries_id"), "other_id").count()
-        return shared.groupBy("queries_id").agg(F.max_by("other_id", "count").alias("target_id"))
+        return shared.groupBy("queries_id").agg(F.max_by("other_id", F.struct("count", -F.col("other_id"))).alias("target_id"))
 
     def pairs_with(self, postings: DataFrame) -> DataFrame:
         """The group of each given posting with every group that has the same probe."""
@@ -99,8 +99,8 @@ class _TokenGroupMatrix:
         probes = _by_node(self.groups, "probes", "own").select("group_id", "node", F.explode("own").alias("probe"))
         shared = probes.join(self.hubs, "probe", "left_semi")
         placed = self.work.store(_with_roots(shared, components).select("probe", "root", "group_id").distinct())
-        shares = placed.groupBy("probe", "root").count()
-        leaders = self.work.store(shares.groupBy("probe").agg(F.max_by("root", "count").alias("root")))
+        leader = F.max(F.struct("count", "root"))["root"].alias("root")
+        leaders = per_key(placed.groupBy("probe", "root").count(), "probe", leader)
         return placed.join(leaders, ["probe", "root"], "left_anti").select("probe", "group_id").distinct()
 
     def links(self, pairs: DataFrame, within_groups: bool) -> DataFrame:
@@ -122,14 +122,9 @@ class _TokenGroupMatrix:
 
     def components(self) -> DataFrame:
         """The components of all links, found without comparing groups that are known to be connected."""
-        hub_pairs = self.work.store(self.hub_pairs())
-        components = connected_components(self.links(hub_pairs, within_groups=True), self.work)
-        pairs = self.pairs_with(self.stray_postings(components))
-        pairs = self.work.store(pairs.join(hub_pairs, hub_pairs.columns, "left_anti"))
-        if pairs.isEmpty():
-            return components
-        links = self.links(pairs, within_groups=False).select(*components.columns)
-        return connected_components(components.union(links), self.work)
+        components = connected_components(self.links(self.hub_pairs(), within_groups=True), self.work)
+        links = self.links(self.pairs_with(self.stray_postings(components)), within_groups=False)
+        return connected_components(components.union(links.select(*components.columns)), self.work)
 
 
 def _near_duplicate_classes(
@@ -153,7 +148,7 @@ def _near_duplicate_classes(
         else:
             components = matrix.components()
         sets = work.store(_with_roots(sets, components).select("set_id", "root", "first", "n_links"))
-        firsts = work.store(sets.groupBy("root").agg(F.min("first").alias("first")))
+        firsts = per_key(sets, "root", F.min("first").alias("first"))
         columns = ["row_key", "n_shingles", "first", *["n_links"] * count_links]
         linked = candidates.join(sets.drop("first").join(firsts, "root"), "set_id").select(columns)
         alone = loners.withColumns({"first": F.col("row_key"), "n_links": F.lit(0)}).select(columns)
