@@ -23,9 +23,12 @@ from tallywave.llm.arrays import extend_hash, index_keys, offsets_of, run_sums
 from tallywave.llm.automaton import ROOT, FailureAutomaton
 from tallywave.llm.corpus_counts import FAN_OUT, apply_with_corpus_counts
 from tallywave.llm.texts import ids_and_texts
-from tallywave.llm.word_blocks import BLOCK_BYTES, WordBlock, unpack_block, word_blocks
+from tallywave.llm.word_blocks import WordBlock, unpack_block, word_blocks
 from tallywave.llm.workspace import workspace
 
+# A block's part of the automaton takes about thirty times the memory of its text.
+BLOCK_BYTES = 5 << 20
+
 # No word holds white space, so none has this hash. The boundary ends a document and is the next one's history.
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
