@@ -85,7 +85,8 @@ class _TokenGroupMatrix:
         """Each group with one earlier group: the one that is the first to have most of its probes."""
         meetings = self.postings.join(self.hubs, "probe").where(F.col("other_id") < F.col("group_id"))
         shared = meetings.groupBy(F.col("group_id").alias("queries_id"), "other_id").count()
-        return shared.groupBy("queries_id").agg(F.max_by("other_id", F.struct("count", -F.col("other_id"))).alias("target_id"))
+        hub = F.max_by("other_id", F.struct("count", -F.col("other_id")))
+        return shared.groupBy("queries_id").agg(hub.alias("target_id"))
 
     def pairs_with(self, postings: DataFrame) -> DataFrame:
         """The group of each given posting with every group that has the same probe."""

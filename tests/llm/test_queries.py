@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -63,13 +64,18 @@ def test_held_out_quality_is_right_and_owes_nothing_to_its_labels(spark, small_d
     assert_same_table(queries.quality_scores(spark, str(tmp_path)).toArrow(), found)
 
 
-def test_certain_spans_are_digested_and_only_keys_are_added(spark, small_dir, corpus):
+def test_certain_spans_are_digested_and_only_keys_and_run_on_numbers_are_added(spark, small_dir, corpus):
     for doc_id, *counts, digest, spans in queries.personal_data_spans(spark, small_dir).collect():
         certain = certain_spans(corpus.text[doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in certain)
         assert counts == [sum(span[0] == kind for span in certain) for kind in PLAIN]
-        assert digest == sha256(listed.encode()) and spans.startswith(listed)
-        assert (spans != listed) == ("token = " in corpus.text[doc_id].lower())
+        found = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", spans)]
+        assert digest == sha256(listed.encode()) and tuple(span for span in found if span in certain) == certain
+        keys = [("secret", *key.span(1)) for key in re.finditer(r'(?i)token = "(\w+)"', corpus.text[doc_id])]
+        assert [span for span in found if span[0] not in PLAIN] == keys
+        for kind, start, end in set(found) - {*certain, *keys}:
+            numbers = corpus.text[doc_id][start:end].split(" ")
+            assert kind in {span[0] for part in (*numbers, " ".join(numbers[:3])) for span in certain_spans(part)}
 
 
 def test_token_digests_are_those_of_the_library(spark, small_dir, corpus):
