@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from tallywave.llm.label_model import estimate_reliabilities, fit_soft_labels, posterior
 from tallywave.llm.personal_data_kinds import DISTRACTORS, IMPERSONAL_WORDS, KINDS, Kind
-from tallywave.llm.texts import ids_and_texts
+from tallywave.llm.spans import let, replace_spans
+from tallywave.llm.texts import ids_and_texts, text_or_empty
 from tallywave.runtime import collect_bounded
 
+THRESHOLD = 0.6
+
 _CONTEXT_LENGTH = 48
 _RUN = 64
 _UNSUPPORTED = 0.05
@@ -52,11 +55,6 @@ _SHAPES = (r"[0-9]", r"\p{Lu}", r"\p{Ll}", " ", "^.{16}")
 _N_FEATURES = len(LABELERS) + len(_SHAPES) + len(KINDS)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, however often the body's lambdas refer to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _total(numbers: Column, zero: float = 0) -> Column:
     return F.aggregate(numbers, F.lit(zero), lambda total, number: total + number)
 
@@ -72,7 +70,7 @@ def _running_totals(numbers: Column) -> Column:
         return F.flatten(F.zip_with(runs, before, lambda run, first: F.slice(folded(run, first), 2, _RUN)))
 
     starts = F.sequence(F.lit(1), F.size(numbers), F.lit(_RUN))
-    return _let(F.transform(starts, lambda start: F.slice(numbers, start, _RUN)), by_runs)
+    return let(F.transform(starts, lambda start: F.slice(numbers, start, _RUN)), by_runs)
 
 
 def _candidate(kind: Kind, value: Column, before: Column, end: Column) -> Column:
@@ -99,10 +97,19 @@ def _candidates(kind: Kind, text: Column) -> Column:
 
     def located(values: Column) -> Column:
         matches = F.zip_with(values, F.slice(F.split(text, kind.pattern), 1, F.size(values)), match)
-        placed = _let(matches, lambda found: F.zip_with(found, _let(found["length"], _running_totals), admitted))
+        placed = let(matches, lambda found: F.zip_with(found, let(found["length"], _running_totals), admitted))
         return F.when(F.size(values) > 0, F.array_compact(placed)).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), located)
+
+
+def _all_candidates(text: Column) -> Column:
+    def of_all_kinds(has_signs: Column) -> Column:
+        by_kind = (F.when(has_signs | kind.in_plain_prose, _candidates(kind, text)) for kind in KINDS)
+        return F.flatten(F.array_compact(F.array(*by_kind)))
+
+    # Most kinds need one of these signs, so one search spares plain prose all of theirs.
+    return let(text.rlike("[0-9@=:]|[A-Z]{20}"), of_all_kinds)
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -112,14 +119,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     of the `LABELERS`. Candidates of different kinds may overlap. A null or empty text has none, repeated rows are
     treated alike, and other columns are ignored.
     """
-
-    def of_all_kinds(has_signs: Column) -> Column:
-        by_kind = (F.when(has_signs | kind.in_plain_prose, _candidates(kind, F.col("text"))) for kind in KINDS)
-        return F.flatten(F.array_compact(F.array(*by_kind)))
-
-    # Most kinds need one of these signs, so one search spares plain prose all of theirs.
-    candidates = _let(F.col("text").rlike("[0-9@=:]|[A-Z]{20}"), of_all_kinds)
-    return ids_and_texts(docs).select("doc_id", candidates.alias("candidates"))
+    return ids_and_texts(docs).select("doc_id", _all_candidates(F.col("text")).alias("candidates"))
 
 
 @dataclass(frozen=True)
@@ -129,19 +129,30 @@ class SpanClassifier:
     reliabilities: dict[str, float]
     weights: list[float]
 
-    def spans(self, candidates: DataFrame, threshold: float = 0.6) -> DataFrame:
+    def _accepted(self, candidates: Column, threshold: float) -> Column:
+        def scored(span: Column) -> Column:
+            log_odds = _total(F.zip_with(span["features"], F.lit(self.weights), lambda x, weight: x * weight), 0.0)
+            fields = (span[name].alias(name) for name in ("kind", "start", "end", "certain"))
+            return F.struct(*fields, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+        return F.filter(F.transform(candidates, scored), lambda span: span.certain | (span.probability >= threshold))
+
+    def spans(self, candidates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For each row of `find_candidates`, doc_id and the `spans` that are certain or at least so probable.
 
         A span has kind, start, end, certain and probability.
         """
+        return candidates.select("doc_id", self._accepted(F.col("candidates"), threshold).alias("spans"))
 
-        def scored(span: Column) -> Column:
-            log_odds = _total(F.zip_with(span["features"], F.lit(self.weights), lambda x, weight: x * weight), 0.0)
-            fields = (span[name].alias(name) for name in ("kind", "start", "end", "certain"))
-            return F.struct(*fields, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    def masked(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """Every row with all its columns, and with a mark such as `<EMAIL>` in place of each span of its text.
 
-        spans = F.filter(F.transform("candidates", scored), lambda span: span.certain | (span.probability >= threshold))
-        return candidates.select("doc_id", spans.alias("spans"))
+        Overlapping spans get one mark, that of the earliest; the order of `KINDS` breaks a tie. A null text stays
+        null. Nothing is shuffled, and it works on streams.
+        """
+        spans = self._accepted(_all_candidates(text_or_empty()), threshold)
+        text = replace_spans(F.col("text"), spans, lambda span: F.format_string("<%s>", F.upper(span["kind"])))
+        return docs.withColumn("text", text)
 
 
 def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:

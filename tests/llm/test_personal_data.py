@@ -13,7 +13,8 @@ import pytest
 from tallywave.llm.label_model import estimate_reliabilities
 from tallywave.llm.personal_data import find_candidates, fit_span_classifier
 from tallywave.runtime import checkpointed
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, bag, documents
+from tests.llm.test_spans import plain_mask
 
 
 def digits(value):
@@ -85,6 +86,16 @@ def test_the_labelers_add_spans_and_leave_harmless_lookalikes(spark):
         assert [(span.kind, texts[at][span.start : span.end]) for span in spans] == expected[texts[at]]
 
 
+def test_masking_replaces_the_spans_and_nothing_else(spark):
+    texts = ["😀 Ask Dr. Maria Quill:\nmq@example.org, 10.0.0.1@host.example", "é 10.0.0.1 a@b.cd, " * 700]
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    classifier = fit_span_classifier(find_candidates(docs))
+    masked = classifier.masked(docs)
+    expected = ["😀 Ask Dr. <NAME>:\n<EMAIL>, <EMAIL>", plain_mask(texts[1], certain_spans(texts[1]))]
+    assert masked.columns == docs.columns and bag(masked) == bag(documents(spark, [*enumerate(expected), *ODD_ROWS]))
+    assert classifier.masked(documents(spark, [])).collect() == []
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_spans(spark, []) == []
 
