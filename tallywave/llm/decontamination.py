@@ -2,10 +2,12 @@
 
 Its patterns are all windows of consecutive words of the benchmark's questions and answers. Each text is scanned
 once, whatever the number of patterns, and every hit is mapped back to code points of the original text.
+A benchmark that is too large for one automaton is dealt into parts, whose findings are merged to the same result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,13 +18,17 @@ from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import binary_parts, list_array, offsets_of, owners, ranges, value_counts
 from tallywave.llm.automaton import ROOT, FailureAutomaton
+from tallywave.llm.spans import merged_spans
 from tallywave.llm.texts import Words, ids_and_texts, map_texts, split_words, text_or_empty
-from tallywave.runtime import shipped
+from tallywave.llm.workspace import workspace
+from tallywave.runtime import broadcast_if_small, collect_bounded, shipped, union_all
 
-MAX_BENCHMARK_BYTES = 6 << 20
+MAX_AUTOMATON_BYTES = 6 << 20
+MAX_PARTS = 10_000
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_FINDINGS = "struct<n_words: long, n_hit: long, item_ids: array<string>, spans: array<struct<start: long, end: long>>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {_SPANS}, word_spans: {_SPANS}>"
 
 
 def _build_automaton(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, n_symbols: int):
@@ -91,11 +97,13 @@ class _Scanner:
         firsts = np.minimum.accumulate((lasts - self.lengths[patterns] + 1)[::-1])[::-1]
         opens = firsts > np.concatenate([[-1], lasts])[:-1]
         firsts, lasts, passage_rows = firsts[opens], lasts[np.roll(opens, -1)], rows[opens]
+        origins = first_words[passage_rows]
         fields = {
             "n_words": words.counts,
             "n_hit": np.bincount(passage_rows, lasts - firsts + 1, len(texts)).astype(np.int64),
             "item_ids": self._items(rows, patterns, len(texts)),
             "spans": _spans(texts, words, passage_rows, firsts, lasts),
+            "word_spans": _span_lists(firsts - origins, lasts + 1 - origins, passage_rows, len(texts)),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -112,14 +120,62 @@ class _Scanner:
         return list_array(self.item_ids.take(cells & 0xFFFFFFFF), np.bincount(cells >> 32, minlength=n_rows))
 
 
+def _span_lists(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    spans = pa.record_batch({"start": starts, "end": ends}).to_struct_array()
+    return list_array(spans, np.bincount(rows, minlength=n_rows))
+
+
 def _spans(texts: pa.Array, words: Words, rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
     """Runs of words as code points of their texts: byte offsets less the UTF-8 continuation bytes before them."""
     data, offsets = binary_parts(texts)
     last_lengths = pc.binary_length(words.values.take(lasts)).to_numpy()
     in_bytes = np.stack([offsets[rows], words.starts[firsts], words.starts[lasts] + last_lengths])
     origins, starts, ends = in_bytes - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), in_bytes)
-    spans = pa.record_batch({"start": starts - origins, "end": ends - origins}).to_struct_array()
-    return list_array(spans, np.bincount(rows, minlength=len(texts)))
+    return _span_lists(starts - origins, ends - origins, rows, len(texts))
+
+
+def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """Distinct items dealt by their hash into at least one part, none of which has more than `max_bytes`."""
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    total, longest = (figure or 0 for figure in items.agg(F.sum(size), F.max(size)).first())
+    if longest > max_bytes:
+        raise ValueError(f"A benchmark text has {longest:,} bytes, but one automaton may take {max_bytes:,}.")
+    if total <= max_bytes:
+        return [items]
+    n_parts = math.ceil(total / max_bytes)
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        sizes = dict(collect_bounded(items.groupBy(part).agg(F.sum(size)), MAX_PARTS, "parts of the benchmark"))
+        if max(sizes.values()) <= max_bytes:
+            return [items.where(part == number) for number in sorted(sizes)]
+        n_parts = math.ceil(n_parts * max(sizes.values()) / max_bytes)
+
+
+def _findings(items: DataFrame, window: int) -> Column:
+    """What one automaton of the items finds in `text`."""
+    table = items.toArrow()
+    built = _Scanner(table["item_id"].combine_chunks(), table["text"].combine_chunks(), window)
+    scanner = shipped(items.sparkSession, built)
+    return map_texts(lambda texts: scanner().scan(texts), text_or_empty(), _FINDINGS, batch_bytes=8 << 20)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+
+def _combined(found: DataFrame, later_hits: DataFrame) -> DataFrame:
+    """The findings of all parts. A word that several of them hit counts once."""
+
+    def both(name: str) -> Column:
+        return F.concat(name, F.coalesce(f"later_{name}", F.array()))
+
+    passages = merged_spans(both("word_spans"))
+    merged = {
+        "n_hit": F.aggregate(passages, F.lit(0).cast("long"), lambda n_hit, span: n_hit + span["end"] - span["start"]),
+        "item_ids": F.array_sort(F.array_distinct(both("item_ids"))),
+        "spans": merged_spans(both("spans")),
+    }
+    return found.join(later_hits, "digest", "left").withColumns(merged)
 
 
 class BenchmarkMatcher:
@@ -128,9 +184,11 @@ class BenchmarkMatcher:
     Words are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. A pattern is
     any `window` consecutive words of one text, or all its words if it has fewer. A null text, or one without words,
     gives none. Rows with equal ids are one item; the words of a row without an id are hit, but name no item.
+    An empty benchmark finds nothing.
 
-    The automaton is built in one place and broadcast, so a benchmark of more than `max_bytes` is refused rather
-    than cut. Apply such a benchmark in parts. An empty one finds nothing.
+    An automaton is built in one place and broadcast, so it takes at most `max_bytes` of the benchmark, and a single
+    text of more is refused. If one automaton takes all, nothing is shuffled and the documents may be a stream.
+    Otherwise each further part costs one more pass over the texts, and the results are the same.
     """
 
     def __init__(
@@ -138,23 +196,26 @@ class BenchmarkMatcher:
         benchmark: DataFrame,
         window: int = 10,
         text_columns: Sequence[str] = ("text",),
-        max_bytes: int = MAX_BENCHMARK_BYTES,
+        max_bytes: int = MAX_AUTOMATON_BYTES,
     ):
         if window < 1:
             raise ValueError("A window needs at least one word.")
         text = F.explode(F.array(*map(text_or_empty, text_columns))).alias("text")
         items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text).distinct()
-        n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-        if n_bytes > max_bytes:
-            raise ValueError(f"The benchmark has {n_bytes:,} bytes, but one automaton may take {max_bytes:,}.")
-        table = items.toArrow()
-        scanner = _Scanner(table["item_id"].combine_chunks(), table["text"].combine_chunks(), window)
-        self._scanner = shipped(benchmark.sparkSession, scanner)
-
-    def findings(self, text: Column) -> Column:
-        """A struct of n_words, n_hit, item_ids and spans. It needs no shuffle and works on streams."""
-        scanner = self._scanner
-        return map_texts(lambda texts: scanner().scan(texts), text, _FINDINGS, batch_bytes=8 << 20)
+        first_part, *self._later_parts = _parts(items, max_bytes)
+        self._window, self._first_findings = window, _findings(first_part, window)
+
+    def _later_hits(self, docs: DataFrame) -> DataFrame:
+        """What the parts after the first find, by the text's digest. Tasks hold one automaton at a time."""
+
+        def hits(part: DataFrame) -> DataFrame:
+            found = docs.select(_digest(), _findings(part, self._window).alias("found")).select("digest", "found.*")
+            return work.store(found.where(F.col("n_hit") > 0).dropDuplicates(["digest"]))
+
+        names = ("item_ids", "spans", "word_spans")
+        lists = [F.flatten(F.collect_list(name)).alias(f"later_{name}") for name in names]
+        with workspace(docs.sparkSession) as work:
+            return work.deliver(union_all(map(hits, self._later_parts)).groupBy("digest").agg(*lists), "benchmark-hits")
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, n_words, n_hit, item_ids and spans.
@@ -163,9 +224,16 @@ class BenchmarkMatcher:
         sorted as strings. `spans` has the start and exclusive end of each passage of overlapping occurrences, in
         code points of the original text. A null text has no words.
         """
-        found = ids_and_texts(docs).select("doc_id", self.findings(F.col("text")).alias("found"))
-        return found.select("doc_id", "found.*")
+        rows = ids_and_texts(docs, _digest(), self._first_findings.alias("found"))
+        found = rows.select("doc_id", "digest", "found.*")
+        if self._later_parts:
+            found = _combined(found, self._later_hits(docs))
+        return found.select("doc_id", "n_words", "n_hit", "item_ids", "spans")
 
     def uncontaminated(self, docs: DataFrame) -> DataFrame:
         """The rows without any hit, with all their columns."""
-        return docs.where(self.findings(text_or_empty())["n_hit"] == 0)
+        kept = docs.where(self._first_findings["n_hit"] == 0)
+        if not self._later_parts:
+            return kept
+        hit = broadcast_if_small(self._later_hits(docs).select("digest"))
+        return kept.select(_digest(), F.struct("*").alias("row")).join(hit, "digest", "left_anti").select("row.*")

@@ -8,7 +8,7 @@ import pytest
 
 from tallywave.llm.decontamination import BenchmarkMatcher
 from tallywave.runtime import small_table
-from tests.llm.support import ODD_ROWS, bag, documents
+from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
@@ -66,7 +66,24 @@ def test_a_pattern_never_spans_two_texts(spark):
     assert kept.columns == docs.columns and bag(kept) == bag(docs.where("doc_id < 9"))
 
 
-def test_empty_tables_find_nothing_and_a_large_benchmark_is_refused(spark):
+def test_a_benchmark_in_parts_gives_what_one_automaton_gives(spark):
+    generator = random.Random(0)
+    words = [f"é{word}" for word in prose(generator, 60)]
+    items = [(at % 11, " ".join(words[3 * at : 3 * at + 2 + at % 5])) for at in range(18)]
+    items += [(None, "one id"), (30, None), (31, "comes twice"), (32, "row comes")]
+    rows = [(at, ", ".join(words[at : at + generator.randrange(30)] * (1 + at % 2))) for at in range(60)] + ODD_ROWS
+    docs, whole, parted = documents(spark, rows), *(matcher(spark, items, window=4, max_bytes=n) for n in (9999, 250))
+
+    def findings(scanner):
+        return Counter((*row[:3], tuple(row.item_ids), tuple(row.spans)) for row in scanner.scan(docs).collect())
+
+    found, expected = findings(parted), Counter((doc_id, *plain_scan(text, items, 4)) for doc_id, text in rows)
+    assert Counter(row[:4] for row in found.elements()) == expected and found == findings(whole)
+    assert bag(parted.uncontaminated(docs)) == bag(whole.uncontaminated(docs))
+    assert parted.scan(documents(spark, [])).collect() == []
+
+
+def test_empty_tables_find_nothing_and_a_text_too_long_for_an_automaton_is_refused(spark):
     assert set(bag(matcher(spark, []).scan(documents(spark, ODD_ROWS)), "n_hit")) == {(0,)}
     assert matcher(spark, [(1, "a")]).scan(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="one automaton"):
