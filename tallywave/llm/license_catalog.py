@@ -1,4 +1,4 @@
-"""Known licence texts by SPDX identifier: short licences in full, standard headers, and one-sentence notices."""
+"""Known licences by SPDX identifier: long ones by digest, short ones in full, standard headers and notices."""
 
 from __future__ import annotations
 
@@ -83,6 +83,32 @@ _TEXTS = {
     "MPL-2.0": [MPL_HEADER],
 }
 
+# The canonical_sha256 that `scan_licenses` reports for the published text of each long licence.
+LONG_LICENSES = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "072bf4c90ccc93c1f11a7e3286c57d8cf392ea99942ddb3816c299cfebbc6100",
+    "CC0-1.0": "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea",
+    "GFDL-1.2": "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",
+    "GFDL-1.3": "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+    "GPL-1.0": "d6dd2e2ef589da2bc59a536d1062318ee792c6c1a6dc55e518cec149a859d6a7",
+    "GPL-2.0": "d1b6f1ad9f103bb3e13064789167f83386f52867f64064a3c360e4b3fe2d172e",
+    "GPL-3.0": "b9f4844a90d43a00c24f2bd4fad39059ae8dc75f427cbe7c3a815f85e4f72ebf",
+    "LGPL-2.0": "23ea9e4eaaf4fc7e9f4e487ec5e40db438eb3506aad3c21bc596ee6d7b132056",
+    "LGPL-2.1": "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685",
+    "LGPL-3.0": "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59",
+    "MPL-1.1": "c202efd34f0ebad544d7f6488dd4d2419fb80f218fc3004e2f80f2976442138c",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+# The same without the advice that follows END OF TERMS AND CONDITIONS, which licence files often leave out.
+LONG_LICENSE_TERMS = {
+    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    "GPL-1.0": "e5ed0ce07ed9d3ff752c39b4bbce8d851742315fb9214264e26af27f77bc178b",
+    "GPL-2.0": "2a11f3c702bf3c671da9265de1409820da83b9d75424efe64a27cf55b5a23cc2",
+    "GPL-3.0": "526a01de97784f2b49c167dfefbec19a7f2ee390c39ec90e226afb0de5c369d0",
+    "LGPL-2.0": "d8cff56dd89207baf11140eb411994d37fa8b78d3d80297eb71d8da8b7e867bc",
+    "LGPL-2.1": "f1a17f49391f81a345d7b732a3fd42883522eabdf4d27701a0baf4ff968cda76",
+}
+
 # Licence families with their long names and versions.
 _FAMILIES = {
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
@@ -130,8 +156,10 @@ def _entries() -> Iterator[tuple[str, str]]:
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """A table of license_id and text. Its notices are all usual ways to say that a work is under a licence."""
-    return small_table(spark, _entries(), "license_id string, text string")
+    """A table of license_id with text or canonical_sha256. Its notices are the usual ways to name a work's licence."""
+    rows = [(license_id, text, None) for license_id, text in _entries()]
+    rows += [(license_id, None, digest) for license_id, digest in (*LONG_LICENSES.items(), *LONG_LICENSE_TERMS.items())]
+    return small_table(spark, rows, "license_id string, text string, canonical_sha256 string")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywave.llm.texts import ids_and_texts, text_or_empty
+from tallywave.operators.cleaning import with_absent_as_null
 from tallywave.runtime import broadcast_if_small
 
 SCOPES = ("document", "paragraph", "line")
@@ -53,8 +54,9 @@ def _digest(lines: Column) -> Column:
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
-    entries = catalog.select(F.col("license_id").cast("string"), _canonical_lines(text_or_empty()).alias("lines"))
-    digests = entries.select("license_id", _digest(F.col("lines")).alias("digest")).dropna().distinct()
+    entries = with_absent_as_null(catalog, ["canonical_sha256"], "string")
+    digest = F.coalesce(F.lower("canonical_sha256"), _digest(_canonical_lines(text_or_empty()))).alias("digest")
+    digests = entries.select(F.col("license_id").cast("string"), digest).dropna().distinct()
     return digests.where(F.col("digest") != _digest(F.lit("")))
 
 
@@ -64,7 +66,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     Returns doc_id, canonical_sha256 (of the whole text), licenses (all that were found, sorted), license_id and its
     scope. That one is the match with the widest of the `SCOPES`, and of equally wide ones the first by name. Both are
     null without a match, as for a null or empty text. Rows that agree in id and canonical text are reported once,
-    and other columns are ignored. So are catalogue rows without an id or without any canonical text.
+    and other columns are ignored. So are catalogue rows without an id or without any canonical text. In place of
+    its text, a catalogue row may have the `canonical_sha256` that an earlier scan reported for that text.
     """
     canonical = ids_and_texts(docs).select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
     units = F.array(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n"))

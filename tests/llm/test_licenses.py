@@ -1,12 +1,18 @@
 """Licence texts in the disguises that don't change them. The copyright holders are made up."""
 
+import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tallywave.llm.license_catalog import ALL_RIGHTS_RESERVED, BSD_3_CLAUSE, MIT, built_in_catalog, read_catalog
 from tallywave.llm.licenses import scan_licenses
 from tallywave.runtime import small_table
 from tests.llm.support import ODD_ROWS, bag, documents
 
+INSTALLED_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_equivalent_texts_match_and_altered_ones_do_not(spark):
     shouted = MIT.upper().replace("SUBLICENSE", "SUB-LICENCE")
@@ -27,6 +33,26 @@ def test_equivalent_texts_match_and_altered_ones_do_not(spark):
     assert [row[2:] for row in found.orderBy("doc_id").collect()] == list(expected.values())
 
 
+@pytest.mark.skipif(not INSTALLED_LICENSES.is_dir(), reason="The system has no folder of licence texts.")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    expected = {}
+    for name, license_id in {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}.items():
+        text = (INSTALLED_LICENSES / name).read_text()
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2020 Ann Other")
+        expected["".join(text.partition("END OF TERMS AND CONDITIONS")[:2])] = license_id
+        expected[textwrap.indent(filled_in.upper().replace("LICENSE", "LICENCE"), "# ")] = license_id
+        expected[text.replace(" may ", " may not ", 1)] = None
+    found = scan_licenses(documents(spark, list(enumerate(expected))), built_in_catalog(spark)).orderBy("doc_id")
+    assert [row.license_id if row.scope == "document" else None for row in found.collect()] == list(expected.values())
+
+
+def test_a_catalogue_row_may_give_a_digest_in_place_of_its_text(spark):
+    entry = ("Own-1.0", None, hashlib.sha256(b"useitasyoulike").hexdigest().upper())
+    catalog = small_table(spark, [entry], "license_id string, text string, canonical_sha256 string")
+    found = scan_licenses(documents(spark, [(1, "USE IT, as you like"), (2, "Use it")]), catalog)
+    assert set(bag(found, "doc_id", "license_id")) == {(1, "Own-1.0"), (2, None)}
+
+
 def test_odd_rows_match_nothing_even_in_an_odd_catalogue(spark):
     catalog = small_table(spark, [("Blank", " ."), ("Null", None), (None, "one")], "license_id string, text string")
     found = scan_licenses(documents(spark, ODD_ROWS), catalog)
