@@ -23,10 +23,13 @@ from tallywave.llm.texts import Words, ids_and_texts, map_texts, split_words, te
 from tallywave.llm.workspace import workspace
 from tallywave.runtime import broadcast_if_small, collect_bounded, shipped, union_all
 
-MAX_AUTOMATON_BYTES = 6 << 20
+MAX_AUTOMATON_BYTES = 128 << 20
 MAX_PARTS = 10_000
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_WORD = r"[0-9A-Za-z\P{ASCII}]++"
+_BYTES_PER_STATE = 20
+_BYTES_PER_PATTERN = 40
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {_SPANS}, word_spans: {_SPANS}>"
 
@@ -134,12 +137,15 @@ def _spans(texts: pa.Array, words: Words, rows: np.ndarray, firsts: np.ndarray,
     return _span_lists(starts - origins, ends - origins, rows, len(texts))
 
 
-def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Distinct items dealt by their hash into at least one part, none of which has more than `max_bytes`."""
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+def _parts(items: DataFrame, window: int, max_bytes: int) -> list[DataFrame]:
+    """Distinct items dealt by their hash into at least one part, so that no automaton has more than `max_bytes`."""
+    # A word starts one pattern at most, and that adds at most a state for each of its words.
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
+    text_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    size = text_bytes + n_words * (_BYTES_PER_PATTERN + window * _BYTES_PER_STATE)
     total, longest = (figure or 0 for figure in items.agg(F.sum(size), F.max(size)).first())
     if longest > max_bytes:
-        raise ValueError(f"A benchmark text has {longest:,} bytes, but one automaton may take {max_bytes:,}.")
+        raise ValueError(f"A benchmark text needs {longest:,} bytes, but one automaton may take {max_bytes:,}.")
     if total <= max_bytes:
         return [items]
     n_parts = math.ceil(total / max_bytes)
@@ -186,9 +192,10 @@ class BenchmarkMatcher:
     gives none. Rows with equal ids are one item; the words of a row without an id are hit, but name no item.
     An empty benchmark finds nothing.
 
-    An automaton is built in one place and broadcast, so it takes at most `max_bytes` of the benchmark, and a single
-    text of more is refused. If one automaton takes all, nothing is shuffled and the documents may be a stream.
-    Otherwise each further part costs one more pass over the texts, and the results are the same.
+    An automaton is built in one place and broadcast, so it may have at most `max_bytes`, which is about 240 per word
+    for windows of ten. A single text that needs more is refused. If one automaton takes the whole benchmark,
+    nothing is shuffled and the documents may be a stream. Otherwise each further part costs one more pass over the
+    texts, and the results are the same.
     """
 
     def __init__(
@@ -202,7 +209,7 @@ class BenchmarkMatcher:
             raise ValueError("A window needs at least one word.")
         text = F.explode(F.array(*map(text_or_empty, text_columns))).alias("text")
         items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text).distinct()
-        first_part, *self._later_parts = _parts(items, max_bytes)
+        first_part, *self._later_parts = _parts(items, window, max_bytes)
         self._window, self._first_findings = window, _findings(first_part, window)
 
     def _later_hits(self, docs: DataFrame) -> DataFrame:

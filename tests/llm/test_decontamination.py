@@ -1,5 +1,6 @@
 """The automaton against a search for every window at every word."""
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallywave.llm.decontamination import BenchmarkMatcher
-from tallywave.runtime import small_table
+from tallywave.runtime import shipped, small_table
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -72,7 +73,8 @@ def test_a_benchmark_in_parts_gives_what_one_automaton_gives(spark):
     items = [(at % 11, " ".join(words[3 * at : 3 * at + 2 + at % 5])) for at in range(18)]
     items += [(None, "one id"), (30, None), (31, "comes twice"), (32, "row comes")]
     rows = [(at, ", ".join(words[at : at + generator.randrange(30)] * (1 + at % 2))) for at in range(60)] + ODD_ROWS
-    docs, whole, parted = documents(spark, rows), *(matcher(spark, items, window=4, max_bytes=n) for n in (9999, 250))
+    docs = documents(spark, rows)
+    whole, parted = matcher(spark, items, window=4), matcher(spark, items, window=4, max_bytes=4000)
 
     def findings(scanner):
         return Counter((*row[:3], tuple(row.item_ids), tuple(row.spans)) for row in scanner.scan(docs).collect())
@@ -83,6 +85,18 @@ def test_a_benchmark_in_parts_gives_what_one_automaton_gives(spark):
     assert parted.scan(documents(spark, [])).collect() == []
 
 
+def test_short_words_and_long_windows_keep_every_automaton_within_its_size(spark, monkeypatch):
+    def measured(session, scanner):
+        sizes.append(len(pickle.dumps(scanner)))
+        return shipped(session, scanner)
+
+    generator, sizes = random.Random(0), []
+    monkeypatch.setattr("tallywave.llm.decontamination.shipped", measured)
+    items = [(at, " ".join(generator.choices("0123456789aZé😀", k=400))) for at in range(12)]
+    found = matcher(spark, items, window=30, max_bytes=1_500_000).scan(documents(spark, items))
+    assert set(bag(found, "n_hit")) == {(400,)} and max(sizes) <= 1_500_000 < sum(sizes)
+
+
 def test_empty_tables_find_nothing_and_a_text_too_long_for_an_automaton_is_refused(spark):
     assert set(bag(matcher(spark, []).scan(documents(spark, ODD_ROWS)), "n_hit")) == {(0,)}
     assert matcher(spark, [(1, "a")]).scan(documents(spark, [])).collect() == []
