@@ -54,7 +54,7 @@ def _digest(lines: Column) -> Column:
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
-    entries = with_absent_as_null(catalog, ["canonical_sha256"], "string")
+    entries = with_absent_as_null(catalog, ["text", "canonical_sha256"], "string")
     digest = F.coalesce(F.lower("canonical_sha256"), _digest(_canonical_lines(text_or_empty()))).alias("digest")
     digests = entries.select(F.col("license_id").cast("string"), digest).dropna().distinct()
     return digests.where(F.col("digest") != _digest(F.lit("")))

@@ -47,8 +47,8 @@ def test_long_licences_are_known_with_and_without_their_appendix(spark):
 
 
 def test_a_catalogue_row_may_give_a_digest_in_place_of_its_text(spark):
-    entry = ("Own-1.0", None, hashlib.sha256(b"useitasyoulike").hexdigest().upper())
-    catalog = small_table(spark, [entry], "license_id string, text string, canonical_sha256 string")
+    entry = ("Own-1.0", hashlib.sha256(b"useitasyoulike").hexdigest().upper())
+    catalog = small_table(spark, [entry], "license_id string, canonical_sha256 string")
     found = scan_licenses(documents(spark, [(1, "USE IT, as you like"), (2, "Use it")]), catalog)
     assert set(bag(found, "doc_id", "license_id")) == {(1, "Own-1.0"), (2, None)}
 
