@@ -1,5 +1,7 @@
 """How the work of a fit is spread when there are many rows."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +44,20 @@ def test_a_long_epoch_takes_few_passes_and_every_row(long_shards, monkeypatch):
     run = one_epoch(long_shards)
     fitted = [totals["rows"] for totals in passes if "state" in totals]
     assert (len(fitted), sum(fitted)) == (4, 2400) and np.isfinite(run.best_weights).all()
+
+
+def test_a_pass_of_a_long_epoch_collects_one_state_with_the_same_weights(long_shards, monkeypatch):
+    frame, n_states = type(long_shards.blocks), []
+    collect = frame.collect
+
+    def counted(self):
+        found = collect(self)
+        n_states.extend("state" in pickle.loads(row.total) for row in found if "total" in row)
+        return found
+
+    monkeypatch.setattr(frame, "collect", counted)
+    merged = one_epoch(long_shards)
+    assert sum(n_states) == 4
+    monkeypatch.setattr(training, "_STATES_COLLECTED_PER_EPOCH", 12)
+    np.testing.assert_array_equal(one_epoch(long_shards).best_weights, merged.best_weights)
+    assert sum(n_states) == 4 + 12
