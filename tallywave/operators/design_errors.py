@@ -1,12 +1,13 @@
 """Weighted means with standard errors that respect a stratified cluster sample (Taylor linearisation).
 
 A cluster's residual is a - rate * b, where a sums its weighted outcomes and b their weights. The variance is a
-quadratic in the rate, so its three coefficients are summed before the rate is known. The rows are therefore read
-once and shuffled once, by cluster, before they are repeated for each feature.
+quadratic in the rate, so its three coefficients are summed before the rate is known. So after a count of the
+strata, the answers are read once and shuffled once, in whole clusters, before they are repeated for each feature.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,14 @@ from pyspark.sql import functions as F
 from tallywave.codebook import WAVE, Design
 from tallywave.functions.weighted import answered_weight
 from tallywave.operators.cleaning import has_valid_design
+from tallywave.runtime import checkpointed
 
 GROUP = ["feature", "group_code"]
 
+# A task holds sums for each pair of a cluster and a group, so it gets rows for about this many pairs at most.
+PAIRS_PER_TASK = 500_000
+
+_PARTS_PER_TASK = 4
 _PRODUCTS = ("aa", "ab", "bb")
 _ROUNDING = 1e-13
 
@@ -49,6 +55,22 @@ def _estimate(outcome: str) -> Column:
     )
 
 
+def _dealt(sample: DataFrame, stratum: Sequence[str], cluster: str, task_rows: int) -> tuple[DataFrame, int]:
+    """The rows in partitions of about `task_rows` at most, and the number of these.
+
+    A stratum stays together, so its clusters are summed before the next shuffle. Only a large one is cut, between
+    clusters, into several parts (_part).
+    """
+    sizes = checkpointed(sample.groupBy(*stratum).agg(F.count("*").alias("_rows")))
+    (n_rows,) = sizes.agg(F.sum("_rows")).first()
+    n_tasks = max(sample.sparkSession.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / task_rows))
+    large = sizes.select(*stratum, F.ceil(F.col("_rows") * _PARTS_PER_TASK / task_rows).alias("_parts"))
+    # There are fewer large strata than parts in all tasks, however many strata there are.
+    marked = sample.join(F.broadcast(large.where(F.col("_parts") > 1)), list(stratum), "left")
+    marked = marked.withColumn("_part", F.pmod(F.xxhash64(cluster), F.coalesce("_parts", F.lit(1))))
+    return marked.repartition(n_tasks, *stratum, "_part"), n_tasks
+
+
 def survey_means(
     df: DataFrame, features: Sequence[str], outcomes: Sequence[str], design: Design, min_rows: int = 50
 ) -> DataFrame:
@@ -62,8 +84,9 @@ def survey_means(
     # Every row is also in the group of no feature, which therefore occurs in all clusters of a stratum.
     codes = {None: F.lit(0.0)} | {name: F.col(name).cast("double") for name in features}
     groups = (F.struct(F.lit(name).alias(GROUP[0]), code.alias(GROUP[1])) for name, code in codes.items())
-    sample = df.where(has_valid_design(design)).repartition(*stratum, design.cluster)
-    answers = sample.select(*stratum, design.cluster, design.weight, *outcomes, F.inline(F.array(*groups)))
+    task_rows = math.ceil(PAIRS_PER_TASK / len(codes))
+    sample, n_tasks = _dealt(df.where(has_valid_design(design)), stratum, design.cluster, task_rows)
+    answers = sample.select(*stratum, "_part", design.cluster, design.weight, *outcomes, F.inline(F.array(*groups)))
     sums, products = {}, {}
     for name in outcomes:
         sums[f"n_{name}"] = F.count(name)
@@ -72,11 +95,14 @@ def survey_means(
         products |= {f"{x}{y}_{name}": F.col(f"{x}_{name}") * F.col(f"{y}_{name}") for x, y in _PRODUCTS}
     by_stratum = (
         answers.where(F.col("group_code").isNotNull())
-        .groupBy(*GROUP, *stratum, design.cluster)
+        .groupBy(*GROUP, *stratum, "_part", design.cluster)
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumns(products)
-        .groupBy(*GROUP, *stratum)
+        .groupBy(*GROUP, *stratum, "_part")
         .agg(F.count("*").alias("n_seen"), *(F.sum(name).alias(name) for name in (*sums, *products)))
+        .repartition(n_tasks, *stratum)
+        .groupBy(*GROUP, *stratum)
+        .agg(*(F.sum(name).alias(name) for name in ("n_seen", *sums, *products)))
     )
     return (
         by_stratum.withColumn("n_clusters", F.max("n_seen").over(Window.partitionBy(*stratum)))
