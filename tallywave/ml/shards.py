@@ -25,6 +25,7 @@ FAN_IN = 32
 _BLOCKS = "number bigint, block binary"
 
 Totals = dict[str, np.ndarray | float]
+_Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 def _add(parts: Iterable[bytes]) -> Totals:
@@ -75,9 +76,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 class Shards:
     """Partitions of rows, each held as numbered blocks of at most `BLOCK_ROWS` that a task reads one by one."""
 
-    def __init__(self, blocks: DataFrame, count: int):
+    def __init__(self, blocks: DataFrame, count: int, read: _Reader = _unpack):
         self.blocks = blocks
         self.count = count
+        self._read = read
 
     @cached_property
     def n_blocks(self) -> int:
@@ -106,9 +108,10 @@ class Shards:
 
         With `merged`, the last sum is made by a task too, so a single result is collected, for one more stage.
         """
+        read = self._read
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_row(summarise(_unpack(batches), TaskContext.get().partitionId()))
+            yield _as_row(summarise(read(batches), TaskContext.get().partitionId()))
 
         schema = "shard bigint, total binary"
         parts, n_parts = self.blocks.mapInArrow(run, schema), self.count
@@ -119,8 +122,11 @@ class Shards:
 
 
 def shards_in_place(df: DataFrame, values: Column) -> Shards:
-    """The array `values` of a stored table, with its partitions as shards. Nothing is shuffled or cached."""
-    return Shards(df.select(values.alias("values")).mapInArrow(_pack, _BLOCKS), df.rdd.getNumPartitions())
+    """The array `values` of a stored table, with its partitions as shards to take a `total` of.
+
+    Nothing is shuffled or cached, and the Python worker that sums a shard's blocks makes them itself.
+    """
+    return Shards(df.select(values.alias("values")), df.rdd.getNumPartitions(), blocks_of)
 
 
 @contextmanager

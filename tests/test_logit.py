@@ -12,7 +12,7 @@ from tallywave.ml.logit import WeightedLogit, compare_nested
 from tallywave.plans import regression, relationships
 from tallywave.plans.features import dummy_design
 from tallywave.plans.inputs import model_rows, pooled_rows
-from tests.support import newton_logit, rows, values
+from tests.support import newton_logit, plan_nodes, rows, values
 
 SATURATED = [(0, 0, 1.4), (0, 0, 0.4), (0, 1, 0.6), (1, 0, 0.3), (1, 1, 2.2), (1, 1, 1.1)]
 
@@ -129,3 +129,16 @@ def test_design_based_tests_match_a_plain_sandwich(spark, small_dir, tmp_path):
         assert (n_rows, n_terms, statistic) == pytest.approx((len(frame), own.sum(), expected))
         if n_terms == 1:
             assert p_value == pytest.approx(max(math.erfc(math.sqrt(statistic / 2)), 0.001))
+
+
+def test_a_pass_over_the_likelihood_takes_one_python_worker_per_task(spark, monkeypatch):
+    train, workers = spark.range(40).selectExpr("double(id % 2) AS x", "int(id % 8 < 3) AS y", "1D AS w"), set()
+    collect = type(train).collect
+
+    def counted(self):
+        workers.add(len(plan_nodes(self, "MapInArrow")))
+        return collect(self)
+
+    monkeypatch.setattr(type(train), "collect", counted)
+    model = WeightedLogit(["x"], "y", "w").fit(train)
+    assert max(workers) == 1 and model.estimates["x"][0] == pytest.approx(-math.log(3))
