@@ -29,7 +29,9 @@ def composite_score(flags: Sequence[str]) -> Column:
 
 def count_present(names: Sequence[str]) -> Column:
     """How many of the columns are not null in a row."""
-    return F.expr(" + ".join(f"int({quote(name)} IS NOT NULL)" for name in names) or "0")
+    # A sum over a hundred columns is fused with their scan into a method too long for the JVM to compile.
+    tests = ", ".join(f"{quote(name)} IS NOT NULL" for name in names)
+    return F.expr(f"size(filter(array({tests or 'FALSE'}), is_present -> is_present))")
 
 
 def map_labels(value: str | Column, labels: Mapping, default=None, keep_unmapped: bool = False) -> Column:

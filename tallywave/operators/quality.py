@@ -28,9 +28,11 @@ def _count_by_column(df: DataFrame, names: Sequence[str], **counts: Sequence[str
     return totals.selectExpr("n_rows", f"inline(arrays_zip(column_name, {', '.join(counts)}))")
 
 
-def null_counts(cleaned: DataFrame) -> DataFrame:
-    """n_rows, column_name and n_null for every column of a table without NaN."""
-    counts = _count_by_column(cleaned, cleaned.columns, n_filled=[f"count({quote(name)})" for name in cleaned.columns])
+def null_counts(cleaned: DataFrame, known_nulls: Mapping[str, int] | None = None) -> DataFrame:
+    """n_rows, column_name and n_null for every column of a table without NaN. Those in `known_nulls` aren't scanned."""
+    known = {name: f"count(*) - {n_null}" for name, n_null in (known_nulls or {}).items()}
+    n_filled = [known.get(name, f"count({quote(name)})") for name in cleaned.columns]
+    counts = _count_by_column(cleaned, cleaned.columns, n_filled=n_filled)
     return counts.selectExpr("n_rows", "column_name", "n_rows - n_filled AS n_null")
 
 

@@ -131,10 +131,13 @@ def pooling_report(pooled: DataFrame, years: Sequence[int], weight: str) -> Data
     )
 
 
-def pool_report(pooled: DataFrame, years: Sequence[int], weight: str) -> DataFrame:
+def pool_report(
+    pooled: DataFrame, years: Sequence[int], weight: str, known_nulls: Mapping[str, int] | None = None
+) -> DataFrame:
     """A pool's waves section (rows and weight sums), its most missing columns and its shared columns."""
     waves = pooling_report(pooled, years, weight).withColumnRenamed("wave_name", "var_name")
-    missing = most_missing(null_counts(pooled), top=TOP_MISSING_POOLED).withColumnRenamed("column_name", "var_name")
+    nulls = null_counts(pooled, known_nulls)
+    missing = most_missing(nulls, top=TOP_MISSING_POOLED).withColumnRenamed("column_name", "var_name")
     shared = small_table(
         pooled.sparkSession,
         [(name, len(years)) for name in pooled.columns if name != POOLED_WEIGHT],

@@ -18,7 +18,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.codebook import Codebook
+from tallywave.codebook import WAVE, Codebook
 from tallywave.operators.cleaning import clean_wave, with_absent_as_null
 from tallywave.operators.pooling import POOLED_WEIGHT, modelling_table, pool_waves
 from tallywave.operators.reports import (
@@ -157,6 +157,14 @@ class WaveStore:
                 n_weights += summary["analysis"]["rows"] - summary["design"][self.codebook.design.weight]["n_null"]
         return total / max(n_weights, 1)
 
+    def _reported_nulls(self, sources: dict[int, str], columns: Sequence[str]) -> dict[str, int]:
+        """The nulls in the raw ones of some stored waves' shared `columns`, from the waves' reports."""
+        reports = self.spark.read.parquet(*(f"{folder}/quality" for folder in sources.values()))
+        sums = reports.where(F.col("section") == "missing").groupBy("var_name").sum("metric_value")
+        nulls = dict(collect_bounded(sums, _MAX_SUMMARY_FIGURES, "columns with nulls"))
+        derived = {WAVE, POOLED_WEIGHT, *(variable.name for variable in self.codebook.derived)}
+        return {name: int(nulls.get(name, 0)) for name in columns if name not in derived}
+
     def pool(self, years: Sequence[int]) -> dict:
         """Pool the stored waves of `years`, replacing any earlier pool, and return its summary."""
         started, weight = time.monotonic(), self.codebook.design.weight
@@ -166,10 +174,12 @@ class WaveStore:
         waves = in_parallel(self.spark, lambda year: self.spark.read.parquet(f"{sources[year]}/analysis"), years)
         pooled = pool_waves(dict(zip(years, waves)), weight)
         modelling = modelling_table(pooled, self.codebook, POOLED_WEIGHT, self._mean_weight(sources) / len(years))
+        nulls = self._reported_nulls(sources, pooled.columns)
         with self._versions(POOL).publish() as folder:
+            report = pool_report(pooled, years, weight, nulls)
             figures, _, _ = together(
                 self.spark,
-                lambda: _figures(write_table(pool_report(pooled, years, weight), f"{folder}/quality"), ["waves"]),
+                lambda: _figures(write_table(report, f"{folder}/quality"), ["waves"]),
                 lambda: write_by_wave(pooled, f"{folder}/analysis", years),
                 lambda: write_by_wave(modelling, f"{folder}/modelling", years),
             )

@@ -3,12 +3,15 @@
 import pytest
 
 from tallywave.__main__ import main
+from tallywave.functions.codes import count_present
+from tallywave.operators.reports import pool_report
+from tallywave.plans import wave_store
 from tallywave.plans.cleaning import cleaning_run_summary, pool_waves
 from tallywave.plans.quality import recode_audit, wave_inventory
 from tallywave.plans.wave_store import WaveStore
 from tallywave.sources.files import Versions
 from tallywave.sources.tables import MissingWaveError
-from tests.support import rows, values
+from tests.support import plan_nodes, rows, values
 from tests.transport import write_transport
 
 
@@ -122,3 +125,31 @@ def test_the_command_line_runs_jobs_and_merges_deliveries(spark, tiny_dir, tmp_p
     assert capsys.readouterr().out.endswith("merged\nnothing new\n")
     with pytest.raises(SystemExit):
         main(["run", "quality.nothing", tiny_dir])
+
+
+def test_the_pools_report_counts_nulls_without_scanning_every_column_again(spark, tmp_path, monkeypatch):
+    write_table, scans = wave_store.write_table, []
+
+    def recorded(df, path):
+        if "/pool/" in path and path.endswith("quality"):
+            scans.extend(plan_nodes(df, "Scan parquet"))
+        return write_table(df, path)
+
+    monkeypatch.setattr(wave_store, "write_table", recorded)
+    raw = wave(spark, 1.0, None, 3.0).selectExpr("*", "nullif(respondent_id, 1) AS side_question")
+    store = WaveStore(spark, str(tmp_path))
+    wave_store.raise_failures(store.run(lambda year: raw, [2020, 2021], pool=True))
+    assert scans and not any("side_question" in scan for scan in scans)
+    scanned = pool_report(store.table("pool", "analysis"), [2020, 2021], "_llcpwt")
+    stored = sorted(rows(store.table("pool", "quality").where("section = 'missing'")))
+    assert stored == sorted(rows(scanned.where("section = 'missing'")))
+    assert ("missing", "side_question", "n_null", 2) in stored
+
+
+def test_counting_a_wide_rows_values_stays_out_of_the_fused_scan(spark, tmp_path):
+    names = [f"c{place}" for place in range(90)]
+    columns = (f"nullif(id, {place % 3}) AS {name}" for place, name in enumerate(names))
+    spark.range(2, 4).selectExpr(*columns).write.parquet(str(tmp_path / "wide"))
+    counted = spark.read.parquet(str(tmp_path / "wide")).select(count_present(names).alias("n"))
+    [projection] = plan_nodes(counted, "Project")
+    assert "codegen id" not in projection and sorted(values(counted, "n")) == [60, 90]
