@@ -67,8 +67,9 @@ def _dealt(sample: DataFrame, stratum: Sequence[str], cluster: str, task_rows: i
     large = sizes.select(*stratum, F.ceil(F.col("_rows") * _PARTS_PER_TASK / task_rows).alias("_parts"))
     # There are fewer large strata than parts in all tasks, however many strata there are.
     marked = sample.join(F.broadcast(large.where(F.col("_parts") > 1)), list(stratum), "left")
-    marked = marked.withColumn("_part", F.pmod(F.xxhash64(cluster), F.coalesce("_parts", F.lit(1))))
-    return marked.repartition(n_tasks, *stratum, "_part"), n_tasks
+    # One key stands for all: Spark drops a constant year from a grouping, and would then shuffle the rows again.
+    part = F.xxhash64(*stratum, F.pmod(F.xxhash64(cluster), F.coalesce("_parts", F.lit(1))))
+    return marked.withColumn("_part", part).repartition(n_tasks, "_part"), n_tasks
 
 
 def survey_means(
