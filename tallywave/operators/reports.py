@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ TOP_MISSING_POOLED = 30
 
 _COLUMNS = "(section, var_name, metric, metric_value)"
 
+# Spark fuses a scan with its aggregates only up to a hundred columns, so a wide table is counted in slices of columns.
+_TALLIES_PER_SCAN = 56
+
 
 def _as_rows(df: DataFrame, figures: Mapping[tuple[str, str, str], str]) -> DataFrame:
     """Report rows from SQL expressions, aggregates among them, that make a single row of `df`."""
@@ -53,7 +57,8 @@ def wave_report(cleaned: DataFrame, raw_columns: Sequence[str], codebook: Codebo
             tallies["flags", flag, "n_one"] = f"count_if({quote(flag)} = 1)"
             tallies["flags", flag, "n_zero"] = f"count({quote(flag)}) - count_if({quote(flag)} = 1)"
             tallies["flags", flag, "n_null"] = f"count(*) - count({quote(flag)})"
-    sections = [_as_rows(cleaned, tallies).where("section != 'missing' OR metric_value > 0")]
+    counted = union_all(_as_rows(cleaned, dict(part)) for part in batched(tallies.items(), _TALLIES_PER_SCAN))
+    sections = [counted.where("section != 'missing' OR metric_value > 0")]
 
     weight = codebook.design.weight
     figures = {("weight", weight, name): f"weight_{name}" for name in ("min", "max", "mean", "median", "std", "sum")}

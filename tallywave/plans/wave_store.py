@@ -158,11 +158,14 @@ class WaveStore:
         return total / max(n_weights, 1)
 
     def _reported_nulls(self, sources: dict[int, str], columns: Sequence[str]) -> dict[str, int]:
-        """The nulls in the raw ones of some stored waves' shared `columns`, from the waves' reports."""
+        """The nulls in the raw ones and the flags among some stored waves' shared `columns`, from their reports."""
         reports = self.spark.read.parquet(*(f"{folder}/quality" for folder in sources.values()))
-        sums = reports.where(F.col("section") == "missing").groupBy("var_name").sum("metric_value")
+        flags = self.codebook.flags
+        section = F.when(F.col("var_name").isin(flags), "flags").otherwise("missing")
+        counts = reports.where((F.col("section") == section) & (F.col("metric") == "n_null"))
+        sums = counts.groupBy("var_name").sum("metric_value")
         nulls = dict(collect_bounded(sums, _MAX_SUMMARY_FIGURES, "columns with nulls"))
-        derived = {WAVE, POOLED_WEIGHT, *(variable.name for variable in self.codebook.derived)}
+        derived = {WAVE, POOLED_WEIGHT, *(variable.name for variable in self.codebook.derived)} - set(flags)
         return {name: int(nulls.get(name, 0)) for name in columns if name not in derived}
 
     def pool(self, years: Sequence[int]) -> dict:

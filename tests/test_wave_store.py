@@ -4,13 +4,14 @@ import pytest
 
 from tallywave.__main__ import main
 from tallywave.functions.codes import count_present
-from tallywave.operators.reports import pool_report
+from tallywave.operators.reports import pool_report, wave_report
 from tallywave.plans import wave_store
 from tallywave.plans.cleaning import cleaning_run_summary, pool_waves
 from tallywave.plans.quality import recode_audit, wave_inventory
 from tallywave.plans.wave_store import WaveStore
 from tallywave.sources.files import Versions
 from tallywave.sources.tables import MissingWaveError
+from tallywave.study import CODEBOOK
 from tests.support import plan_nodes, rows, values
 from tests.transport import write_transport
 
@@ -153,3 +154,13 @@ def test_counting_a_wide_rows_values_stays_out_of_the_fused_scan(spark, tmp_path
     counted = spark.read.parquet(str(tmp_path / "wide")).select(count_present(names).alias("n"))
     [projection] = plan_nodes(counted, "Project")
     assert "codegen id" not in projection and sorted(values(counted, "n")) == [60, 90]
+
+
+def test_a_wide_waves_nulls_are_counted_in_scans_narrow_enough_to_fuse(spark, tmp_path):
+    names = [f"c{place}" for place in range(130)]
+    columns = (f"IF(id < {place % 3}, NULL, id) AS {name}" for place, name in enumerate(names))
+    spark.range(0, 4, 1, 1).selectExpr(*columns).write.parquet(str(tmp_path / "wide"))
+    report = wave_report(spark.read.parquet(str(tmp_path / "wide")), names, CODEBOOK)
+    assert {"Batched: true" in scan for scan in plan_nodes(report, "Scan parquet")} == {True}
+    nulls = dict(rows(report.where("section = 'missing'").select("var_name", "metric_value")))
+    assert nulls == {name: place % 3 for place, name in enumerate(names) if place % 3}
