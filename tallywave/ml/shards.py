@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywave.ml.arrays import as_matrix
-from tallywave.runtime import cached
+from tallywave.runtime import cached, held_back
 
 BLOCK_ROWS = 16_384
 
@@ -65,8 +65,8 @@ def _restored(stored: pa.Buffer) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(blocks_of(batches)):
-        yield pa.record_batch({"number": [number], "block": [_stored(block)]})
+    for number, block in enumerate(held_back(map(_stored, blocks_of(batches)))):
+        yield pa.record_batch({"number": [number], "block": [block]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -97,8 +97,8 @@ class Shards:
         """`count` new shards of the numbered blocks that `deal` makes of each block. Equal numbers meet in one."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                numbers, parts = zip(*deal(block))
+            for dealt in held_back([*deal(block)] for block in _unpack(batches)):
+                numbers, parts = zip(*dealt)
                 yield pa.record_batch({"number": numbers, "block": [*map(_stored, parts)]})
 
         return Shards(self.blocks.mapInArrow(run, _BLOCKS).repartition(count, "number"), count)

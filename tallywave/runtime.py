@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +24,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 MAX_SHARD_ROWS = 4_000_000
 
 _USUAL_FIT_PARTITIONS = 8
+_HELD_IN_MEMORY = 128 << 20
 _SETUP_LOCK = threading.Lock()
 
 
@@ -112,6 +114,20 @@ def shipped[T](spark: SparkSession, model: T, limit: int = MAX_BROADCAST_BYTES)
     return fetch
 
 
+def held_back[T](results: Iterable[T]) -> Iterator[T]:
+    """A task's bulky results, given out only once all are made. Too many for memory wait in a file of the task's own.
+
+    A worker that sends them while it still receives rows fills its socket both ways, which can stall the task.
+    """
+    with SpooledTemporaryFile(_HELD_IN_MEMORY) as spool:
+        count = 0
+        for count, result in enumerate(results, 1):
+            pickle.dump(result, spool, pickle.HIGHEST_PROTOCOL)
+        spool.seek(0)
+        for _ in range(count):
+            yield pickle.load(spool)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,6 +3,7 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,12 @@ def test_a_pass_of_a_long_epoch_collects_one_state_with_the_same_weights(long_sh
     monkeypatch.setattr(training, "_STATES_COLLECTED_PER_EPOCH", 12)
     np.testing.assert_array_equal(one_epoch(long_shards).best_weights, merged.best_weights)
     assert sum(n_states) == 4 + 12
+
+
+def test_a_shard_is_read_to_its_end_before_its_first_block_is_sent(monkeypatch):
+    monkeypatch.setattr(shards, "BLOCK_ROWS", 2)
+    unread = (pa.record_batch({"values": [[number, 0.5]]}) for number in range(9))
+    packed = shards._pack(unread)
+    first = next(packed)
+    assert next(unread, None) is None
+    assert np.vstack([*shards._unpack([first, *packed])]).tolist() == [[number, 0.5] for number in range(9)]

@@ -49,3 +49,10 @@ def test_a_sibling_session_inherits_settings_and_leaves_the_callers_alone(spark)
     assert sibling.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
     assert sibling.conf.get("spark.checkpoint.dir") == "other" != spark.conf.get("spark.checkpoint.dir")
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (sibling, caller)] == ["3", "8"]
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_held_back_results_keep_their_order_whether_or_not_they_fit_in_memory(monkeypatch, count):
+    monkeypatch.setattr(runtime, "_HELD_IN_MEMORY", 1000)
+    results = [bytes([number]) * 100 for number in range(count)]
+    assert list(runtime.held_back(iter(results))) == results
