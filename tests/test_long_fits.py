@@ -71,3 +71,16 @@ def test_a_shard_is_read_to_its_end_before_its_first_block_is_sent(monkeypatch):
     first = next(packed)
     assert next(unread, None) is None
     assert np.vstack([*shards._unpack([first, *packed])]).tolist() == [[number, 0.5] for number in range(9)]
+
+
+def test_weights_that_the_penalty_wears_away_reach_zero_without_becoming_subnormal():
+    architecture = network.Architecture([network.Branch([], [0, 1], [4])], [], 0.0, 1e-4)
+    size = np.sin(np.arange(128))
+    block = np.column_stack([size, 0 * size, size > 0, np.ones(128)]).astype(np.float32)
+    weights = architecture.initial_weights(1)
+    start = np.stack([weights, 0 * weights, 0 * weights])
+    fitted = training._fit_shard(architecture, start, 0, 0.003, 8, (1,), [block] * 160, 0)
+    state = fitted["state"] / fitted["rows"]
+    used, unused = architecture.views(state[0])["kernel", (0, 0)]
+    assert used.all() and not unused.any()
+    assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
