@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywave.ml import network, shards, training
+from tallywave.ml.encoding import Measure
 
 ARCHITECTURE = network.Architecture([network.Branch([], [0], [4])], [4], 0.1, 0.0)
 
@@ -84,3 +85,16 @@ def test_weights_that_the_penalty_wears_away_reach_zero_without_becoming_subnorm
     used, unused = architecture.views(state[0])["kernel", (0, 0)]
     assert used.all() and not unused.any()
     assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
+
+
+def test_no_shard_of_a_network_waits_for_a_particular_executor(spark, monkeypatch):
+    monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
+    train = spark.range(300).selectExpr("id", "sin(id) AS size", "int(id % 2) AS y", "1D AS w")
+    settings = network.NetworkSettings([[4]], [4], 0.0, 0.0, training.Schedule())
+    classifier, n_rows = network.NetworkClassifier([[Measure("size", "size")]], "id", "y", "w", settings), []
+    with classifier.encoded(train) as rows:
+        for held in (rows.fit, rows.validation):
+            n_rows.append(held.total(lambda blocks, _: {"n": sum(map(len, blocks))})["n"])
+            context, blocks = spark.sparkContext._jsc.sc(), held.blocks.select("block")._jdf.rdd()
+            assert [context.getPreferredLocs(blocks, shard).size() for shard in range(held.count)] == [0] * held.count
+    assert n_rows == [270, 30]
